@@ -10,11 +10,16 @@ they wrote.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from clickreports.plans import reports
+from clickreports.jobs import read_report_folder, write_report_folder
+from clickreports.plans import launches, log_files, reports
+from clickreports.plans.report_lines import numbered_report_lines, report_lines
 from clickreports.sources.events import events_as_clicks as _events_as_clicks
-from clickreports.sources.tables import read_clicks, read_table
+from clickreports.sources.log_lines import clean_file_rows, file_verdicts
+from clickreports.sources.tables import read_clicks, read_log_line_table, read_table
+from clickreports.workspace import fresh_dir
 
 # Default range of ``top_complete_users_in_range``: the first week of the
 # log, 2018-09-01 00:00 UTC (included) to 2018-09-08 00:00 UTC (excluded).
@@ -98,3 +103,37 @@ def top_complete_users_in_range(spark: SparkSession, tables_dir: str) -> DataFra
 
 def events_as_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _events_as_clicks(read_table(spark, tables_dir, "events"))
+
+
+def validate_click_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return file_verdicts(read_log_line_table(spark, tables_dir))
+
+
+def scan_click_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = fresh_dir(spark, "scan_click_log")
+    return log_files.scan_click_log(
+        spark, read_log_line_table(spark, tables_dir), f"{out}/clicks", f"{out}/quarantine"
+    )
+
+
+def reports_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return log_files.reports_per_file(clean_file_rows(read_log_line_table(spark, tables_dir)))
+
+
+def reports_on_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    clicks = _events_as_clicks(read_table(spark, tables_dir, "events"))
+    return numbered_report_lines(report_lines(clicks))
+
+
+def reports_from_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = fresh_dir(spark, "reports_from_table")
+    clicks = read_clicks(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_report_folder(clicks, out)
+    finally:
+        clicks.unpersist()
+    return read_report_folder(spark, out)
+
+
+def check_run_arguments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return launches.check_run_arguments(read_table(spark, tables_dir, "job_runs"))

@@ -38,9 +38,10 @@ class ClickLogFormatError(ValueError):
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Classify every line and bind the fields of data lines.
 
-    Output columns: ``file_name``, ``line_no``, ``is_data`` (not header, not
-    empty), ``reason`` (null for good, header and empty lines), and the typed
-    ``date``, ``productId``, ``eventName``, ``userId`` (null unless good).
+    Output columns: ``file_name``, ``line_no``, ``line`` (as given),
+    ``is_data`` (not header, not empty), ``reason`` (null for good, header
+    and empty lines), and the typed ``date``, ``productId``, ``eventName``,
+    ``userId`` (null unless good).  Unused columns are pruned by Catalyst.
     """
     text = strip_one_cr(F.col("line"))
     fields = F.split(text, r"\|", -1)
@@ -58,6 +59,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return lines.select(
         "file_name",
         "line_no",
+        "line",
         is_data.alias("is_data"),
         reason.alias("reason"),
         F.when(good, strict_long(f_date)).alias("date"),
