@@ -36,8 +36,11 @@ ERROR_ARG_COUNT = "arg_count"
 ERROR_EMPTY_ARG = "empty_arg"
 ERROR_NO_DATA_DIR = "no_data_dir"
 
-# Ordering inside the written file; only q3's order is part of its report.
-_FILE_ORDER = {"q3": [F.col("userId").desc()]}
+
+
+def file_order(report: str) -> list:
+    """Ordering inside a written report file; only q3's order is part of its report."""
+    return [F.col("userId").desc()] if report == "q3" else []
 
 
 class LaunchError(ValueError):
@@ -117,7 +120,7 @@ def write_report_folder(
     check_delimitable(results)
     for name in REPORT_NAMES:
         files = 1 if name == "q3" else num_files
-        write_delimited(results[name], f"{out_dir}/{name}", files, _FILE_ORDER.get(name, ()))
+        write_delimited(results[name], f"{out_dir}/{name}", files, file_order(name))
 
 
 def read_report_folder(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -180,7 +183,7 @@ def run_sql_reports(
         for report, sink in sinks.items():
             sink.register(spark)
             files = 1 if report == "q3" else num_files
-            sink.insert_overwrite(spark, results[report], files, _FILE_ORDER.get(report, ()))
+            sink.insert_overwrite(spark, results[report], files, file_order(report))
     finally:
         clicks.unpersist()
     lines = [

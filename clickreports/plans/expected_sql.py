@@ -113,3 +113,104 @@ SELECT CAST(floor(epoch_us(ts) / 1000000) AS BIGINT) AS "date",
        user_id AS userId
 FROM events
 """
+
+# Raw log lines parsed by the log format: one trailing CR removed, line 1 and
+# empty lines skipped, four '|' fields, fields 1, 2 and 4 signed 64-bit
+# integers written as an optional '-' and ASCII digits.
+_PARSED_LINES = """
+WITH stripped AS (
+  SELECT file_name, line_no, line,
+         CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS t
+  FROM click_log_lines),
+split AS (
+  SELECT *, line_no <> 1 AND t <> '' AS is_data, string_split(t, '|') AS f FROM stripped),
+parsed AS (
+  SELECT *,
+         CASE WHEN NOT is_data THEN NULL
+              WHEN len(f) <> 4 THEN 'field_count'
+              WHEN NOT (regexp_full_match(f[1], '-?[0-9]+') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL
+                    AND regexp_full_match(f[2], '-?[0-9]+') AND TRY_CAST(f[2] AS BIGINT) IS NOT NULL
+                    AND regexp_full_match(f[4], '-?[0-9]+') AND TRY_CAST(f[4] AS BIGINT) IS NOT NULL)
+                THEN 'bad_number'
+         END AS reason
+  FROM split),
+clean AS (
+  SELECT file_name, line_no, CAST(f[1] AS BIGINT) AS "date", CAST(f[2] AS BIGINT) AS productId,
+         f[3] AS eventName, CAST(f[4] AS BIGINT) AS userId
+  FROM parsed
+  WHERE is_data AND file_name NOT IN (SELECT file_name FROM parsed WHERE reason IS NOT NULL))
+"""
+
+VALIDATE_CLICK_FILES_SQL = _PARSED_LINES + """
+SELECT file_name, count(*) AS n_lines, count(*) FILTER (WHERE is_data) AS n_rows,
+       count(reason) = 0 AS ok,
+       min(line_no) FILTER (WHERE reason IS NOT NULL) AS first_bad_line,
+       arg_min(reason, line_no) FILTER (WHERE reason IS NOT NULL) AS reason
+FROM parsed GROUP BY file_name
+"""
+
+SCAN_CLICK_LOG_SQL = _PARSED_LINES + """
+SELECT file_name, line_no, "date", productId, eventName, userId FROM clean
+"""
+
+# The five report lines of one click relation ``c`` (columns of the click
+# table plus a grouping column ``g``), numbered as the library numbers them:
+# q1 and q5 by product id, q2 and q4 by event name, q3 by rank.
+_REPORT_LINES_OF_C = """
+, views AS (SELECT g, productId, count(*) AS n FROM c WHERE eventName = 'view' GROUP BY ALL),
+names AS (SELECT g, eventName, count(*) AS n FROM c GROUP BY ALL),
+user47 AS (SELECT g, eventName, count(*) AS n FROM c WHERE userId = 47 GROUP BY ALL),
+kinds AS (SELECT g, userId FROM (SELECT DISTINCT g, userId, eventName FROM c)
+          GROUP BY ALL HAVING count(*) >= 4),
+top5 AS (SELECT g, userId, row_number() OVER (PARTITION BY g ORDER BY userId DESC) AS r FROM kinds
+         QUALIFY r <= 5),
+lines AS (
+  SELECT g, 'q1' AS report, concat(coalesce(CAST(productId AS VARCHAR), ''), '|', n) AS line,
+         row_number() OVER (PARTITION BY g ORDER BY productId NULLS FIRST) AS pos FROM views
+  UNION ALL
+  SELECT g, 'q2', concat(coalesce(eventName, ''), '|', n),
+         row_number() OVER (PARTITION BY g ORDER BY eventName NULLS FIRST) FROM names
+  UNION ALL
+  SELECT g, 'q3', CAST(userId AS VARCHAR), r FROM top5
+  UNION ALL
+  SELECT g, 'q4', concat(coalesce(eventName, ''), '|', n),
+         row_number() OVER (PARTITION BY g ORDER BY eventName NULLS FIRST) FROM user47
+  UNION ALL
+  SELECT g, 'q5', CAST(n AS VARCHAR),
+         row_number() OVER (PARTITION BY g ORDER BY productId NULLS FIRST) FROM views)
+"""
+
+REPORTS_PER_FILE_SQL = _PARSED_LINES + """
+, c AS (SELECT file_name AS g, * FROM clean)
+""" + _REPORT_LINES_OF_C + """
+SELECT g AS file_name, report, line, pos FROM lines
+"""
+
+REPORTS_ON_EVENTS_SQL = """
+WITH c AS (
+  SELECT 1 AS g, CAST(floor(epoch_us(ts) / 1000000) AS BIGINT) AS "date",
+         TRY_CAST(json_extract_string(props, '$.k') AS BIGINT) AS productId,
+         event_type AS eventName, user_id AS userId
+  FROM events)
+""" + _REPORT_LINES_OF_C + """
+SELECT report, line, pos FROM lines
+"""
+
+# Lines of the five report files over the whole click table.  Only q3's
+# order is fixed in a written file, so the comparison ignores the others' pos.
+REPORTS_FROM_TABLE_SQL = """
+WITH c AS (SELECT 1 AS g, * FROM click_events)
+""" + _REPORT_LINES_OF_C + """
+SELECT report, line, pos FROM lines
+"""
+
+CHECK_RUN_ARGUMENTS_SQL = """
+SELECT run_id, variant,
+       CASE WHEN err IS NULL THEN concat(data_dir, '/input/', args[1]) END AS input_path,
+       CASE WHEN err IS NULL THEN concat(data_dir, '/output_', variant) END AS output_dir,
+       err AS error
+FROM (SELECT *, CASE WHEN args IS NULL OR len(args) <> 1 THEN 'arg_count'
+                     WHEN args[1] = '' THEN 'empty_arg'
+                     WHEN data_dir IS NULL OR data_dir = '' THEN 'no_data_dir' END AS err
+      FROM job_runs)
+"""
