@@ -214,3 +214,33 @@ FROM (SELECT *, CASE WHEN args IS NULL OR len(args) <> 1 THEN 'arg_count'
                      WHEN data_dir IS NULL OR data_dir = '' THEN 'no_data_dir' END AS err
       FROM job_runs)
 """
+
+MERGE_PRODUCT_VIEW_TOTALS_SQL = _PARSED_LINES + """
+SELECT productId, count(*) AS countProductView, count(DISTINCT file_name) AS n_files
+FROM clean WHERE eventName = 'view' GROUP BY productId
+"""
+
+MERGE_EVENT_COUNT_TOTALS_SQL = _PARSED_LINES + """
+SELECT eventName, count(*) AS countEvent, count(DISTINCT file_name) AS n_files
+FROM clean GROUP BY eventName
+"""
+
+# The folder state after all launches: per (data_dir, variant) the last
+# successful launch in (requested_at, run_id) order, with its file's lines.
+REPLAY_JOB_RUNS_SQL = _PARSED_LINES + """
+, c AS (SELECT file_name AS g, * FROM clean)
+""" + _REPORT_LINES_OF_C + """
+, clean_files AS (
+  SELECT DISTINCT file_name FROM click_log_lines
+  WHERE file_name NOT IN (SELECT file_name FROM parsed WHERE reason IS NOT NULL)),
+ok AS (
+  SELECT r.run_id, r.requested_at, r.variant, r.data_dir, r.args[1] AS file_name
+  FROM job_runs r JOIN clean_files f ON f.file_name = r.args[1]
+  WHERE len(r.args) = 1 AND r.args[1] <> '' AND r.data_dir IS NOT NULL AND r.data_dir <> ''),
+winners AS (
+  SELECT data_dir, variant, arg_max(run_id, (requested_at, run_id)) AS run_id,
+         arg_max(file_name, (requested_at, run_id)) AS file_name
+  FROM ok GROUP BY data_dir, variant)
+SELECT w.data_dir, w.variant, l.report, l.line, w.run_id
+FROM winners w JOIN lines l ON l.g = w.file_name
+"""

@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from clickreports.jobs import read_report_folder, write_report_folder
-from clickreports.plans import launches, log_files, reports
+from clickreports.plans import launches, log_files, replay, reports, totals
 from clickreports.plans.report_lines import numbered_report_lines, report_lines
 from clickreports.sources.events import events_as_clicks as _events_as_clicks
 from clickreports.sources.log_lines import clean_file_rows, file_verdicts
@@ -137,3 +137,24 @@ def reports_from_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_run_arguments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return launches.check_run_arguments(read_table(spark, tables_dir, "job_runs"))
+
+
+def merge_product_view_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return totals.merge_product_view_totals(
+        spark, read_log_line_table(spark, tables_dir), fresh_dir(spark, "product_view_totals")
+    )
+
+
+def merge_event_count_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return totals.merge_event_count_totals(
+        spark, read_log_line_table(spark, tables_dir), fresh_dir(spark, "event_count_totals")
+    )
+
+
+def replay_job_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return replay.replay_job_runs(
+        spark,
+        read_table(spark, tables_dir, "job_runs"),
+        read_log_line_table(spark, tables_dir),
+        fresh_dir(spark, "replay_job_runs"),
+    )
