@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickreports.functions.columns import epoch_day
+from clickreports.operators import approx
 from clickreports.operators.relational import (
     count_by_key,
     distinct_pairs,
@@ -172,3 +173,33 @@ def top_complete_users_in_range(
 ) -> DataFrame:
     """q3 over the rows of a half-open epoch-seconds range ``[start, end)``."""
     return top_complete_users(clicks_in_range(clicks, start, end), min_kinds, k)
+
+
+VIEW_COUNT_PROBABILITIES = (0.5, 0.9, 0.99, 1.0)
+
+
+def approx_distinct_viewers_per_product(clicks: DataFrame, event_name: str = "view") -> DataFrame:
+    """Estimated distinct viewers per product: ``productId, approx_viewers``."""
+    return approx.approx_distinct_by(filter_event(clicks, event_name), ["productId"], "userId", "approx_viewers")
+
+
+def approx_distinct_users_per_event(clicks: DataFrame) -> DataFrame:
+    """Estimated distinct users per event name: ``eventName, approx_users``."""
+    return approx.approx_distinct_by(clicks, ["eventName"], "userId", "approx_users")
+
+
+def approx_view_count_quantiles(
+    clicks: DataFrame, probabilities=VIEW_COUNT_PROBABILITIES, event_name: str = "view"
+) -> DataFrame:
+    """Approximate quantiles of the per-product view counts (q5's bag): ``p, value``."""
+    return approx.approx_quantiles(product_views(clicks, event_name), "countProductView", probabilities)
+
+
+def approx_top_viewed_products(clicks: DataFrame, share: float = 0.01, event_name: str = "view") -> DataFrame:
+    """Products holding at least ``share`` of the view rows, found in one pass.
+
+    ``productId, approx_views``; see ``operators.approx.heavy_hitters`` for
+    the guarantees.
+    """
+    views = filter_event(clicks, event_name).select("productId")
+    return approx.heavy_hitters(views, "productId", share, "approx_views")

@@ -158,3 +158,19 @@ def replay_job_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_log_line_table(spark, tables_dir),
         fresh_dir(spark, "replay_job_runs"),
     )
+
+
+def approx_distinct_viewers_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.approx_distinct_viewers_per_product(read_clicks(spark, tables_dir))
+
+
+def approx_distinct_users_per_event(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.approx_distinct_users_per_event(read_clicks(spark, tables_dir))
+
+
+def approx_view_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.approx_view_count_quantiles(read_clicks(spark, tables_dir))
+
+
+def approx_top_viewed_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.approx_top_viewed_products(read_clicks(spark, tables_dir))
