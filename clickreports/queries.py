@@ -19,6 +19,7 @@ from clickreports.plans.report_lines import numbered_report_lines, report_lines
 from clickreports.sources.events import events_as_clicks as _events_as_clicks
 from clickreports.sources.log_lines import clean_file_rows, file_verdicts
 from clickreports.sources.tables import read_clicks, read_log_line_table, read_table
+from clickreports.streaming import reports as streams
 from clickreports.workspace import fresh_dir
 
 # Default range of ``top_complete_users_in_range``: the first week of the
@@ -174,3 +175,43 @@ def approx_view_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
 
 def approx_top_viewed_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.approx_top_viewed_products(read_clicks(spark, tables_dir))
+
+
+def _click_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streams.read_click_stream(spark, tables_dir, "click_events.parquet")
+
+
+def stream_product_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streams.run_product_views(
+        spark, _click_stream(spark, tables_dir), fresh_dir(spark, "stream_product_views")
+    )
+
+
+def stream_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streams.run_event_counts(
+        spark, _click_stream(spark, tables_dir), fresh_dir(spark, "stream_event_counts")
+    )
+
+
+def stream_user_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streams.run_user_event_counts(
+        spark, _click_stream(spark, tables_dir), fresh_dir(spark, "stream_user_event_counts")
+    )
+
+
+def stream_complete_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streams.run_complete_users(
+        spark, _click_stream(spark, tables_dir), fresh_dir(spark, "stream_complete_users")
+    )
+
+
+def stream_hourly_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streams.run_hourly_event_counts(
+        spark, _click_stream(spark, tables_dir), fresh_dir(spark, "stream_hourly_event_counts")
+    )
+
+
+def stream_windowed_counts_with_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streams.run_windowed_counts_with_watermark(
+        spark, _click_stream(spark, tables_dir), fresh_dir(spark, "stream_windowed_counts")
+    )
