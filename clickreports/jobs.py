@@ -39,8 +39,21 @@ ERROR_NO_DATA_DIR = "no_data_dir"
 
 
 def file_order(report: str) -> list:
-    """Ordering inside a written report file; only q3's order is part of its report."""
-    return [F.col("userId").desc()] if report == "q3" else []
+    """Order of the lines inside a written report file.
+
+    Only q3's order belongs to its report (highest id first).  The others are
+    sorted by their key too, so that a rerun writes identical files and a
+    line's place is well defined: q1 by product id, q2 and q4 by event name,
+    q5 by count.
+    """
+    keys = {
+        "q1": [F.col("productId").asc_nulls_first()],
+        "q2": [F.col("eventName").asc_nulls_first()],
+        "q3": [F.col("userId").desc()],
+        "q4": [F.col("eventName").asc_nulls_first()],
+        "q5": [F.col("countProductView").asc()],
+    }
+    return keys[report]
 
 
 class LaunchError(ValueError):

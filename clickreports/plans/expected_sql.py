@@ -155,7 +155,7 @@ SELECT file_name, line_no, "date", productId, eventName, userId FROM clean
 
 # The five report lines of one click relation ``c`` (columns of the click
 # table plus a grouping column ``g``), numbered as the library numbers them:
-# q1 and q5 by product id, q2 and q4 by event name, q3 by rank.
+# q1 by product id, q2 and q4 by event name, q3 by rank, q5 by count.
 _REPORT_LINES_OF_C = """
 , views AS (SELECT g, productId, count(*) AS n FROM c WHERE eventName = 'view' GROUP BY ALL),
 names AS (SELECT g, eventName, count(*) AS n FROM c GROUP BY ALL),
@@ -177,7 +177,7 @@ lines AS (
          row_number() OVER (PARTITION BY g ORDER BY eventName NULLS FIRST) FROM user47
   UNION ALL
   SELECT g, 'q5', CAST(n AS VARCHAR),
-         row_number() OVER (PARTITION BY g ORDER BY productId NULLS FIRST) FROM views)
+         row_number() OVER (PARTITION BY g ORDER BY n) FROM views)
 """
 
 REPORTS_PER_FILE_SQL = _PARSED_LINES + """
@@ -196,8 +196,8 @@ WITH c AS (
 SELECT report, line, pos FROM lines
 """
 
-# Lines of the five report files over the whole click table.  Only q3's
-# order is fixed in a written file, so the comparison ignores the others' pos.
+# Lines of the five report files over the whole click table, with their
+# places in the written files.
 REPORTS_FROM_TABLE_SQL = """
 WITH c AS (SELECT 1 AS g, * FROM click_events)
 """ + _REPORT_LINES_OF_C + """
@@ -244,3 +244,51 @@ winners AS (
 SELECT w.data_dir, w.variant, l.report, l.line, w.run_id
 FROM winners w JOIN lines l ON l.g = w.file_name
 """
+
+FILTER_EVENT_SQL = """
+SELECT "date", productId, eventName, userId FROM click_events WHERE eventName = 'view'
+"""
+
+FILTER_USER_SQL = USER_ACTIVITY_SQL
+
+PROJECT_ALIAS_SQL = """
+SELECT userId, eventName AS event FROM click_events
+"""
+
+COUNT_BY_KEY_SQL = PRODUCT_EVENT_COUNTS_SQL
+
+DISTINCT_PAIRS_SQL = DISTINCT_USER_EVENTS_SQL
+
+KINDS_PER_USER_SQL = USER_EVENT_KINDS_SQL
+
+HAVING_MIN_KINDS_SQL = USERS_WITH_MIN_KINDS_SQL
+
+TOP_K_SQL = """
+SELECT DISTINCT userId FROM click_events ORDER BY userId DESC LIMIT 5
+"""
+
+SQL_ON_VIEW_SQL = USER_EVENT_COUNTS_SQL
+
+TYPED_RESULT_SQL = """
+SELECT eventName AS event, count(*) AS n FROM click_events GROUP BY eventName
+"""
+
+SINK_DELIMITED_SQL = """
+SELECT concat(coalesce(CAST(productId AS VARCHAR), ''), '|', count(*)) AS line
+FROM click_events WHERE eventName = 'view' GROUP BY productId
+"""
+
+SINK_TABLE_INSERT_SQL = """
+SELECT concat(coalesce(eventName, ''), '|', count(*)) AS line FROM click_events GROUP BY eventName
+"""
+
+BIND_EVENT_SCHEMA_SQL = _PARSED_LINES + """
+SELECT "date", productId, eventName, userId FROM clean
+"""
+
+
+HOURLY_EVENT_COUNTS_SQL = """
+SELECT to_timestamp("date" - ("date" % 3600 + 3600) % 3600) AS window_start, eventName,
+       count(*) AS countEvent
+FROM click_events GROUP BY ALL
+"""

@@ -41,9 +41,10 @@ def report_lines(
 ) -> DataFrame:
     """All five reports as ``*group, report, line, order_num, order_text`` rows.
 
-    ``order_num``/``order_text`` give each line's place: product id for q1
-    and q5, event name for q2 and q4, and the rank (1 = highest user id) for
-    q3, whose order is part of the report.
+    ``order_num``/``order_text`` give each line's place, as in the files the
+    report job writes: product id for q1, event name for q2 and q4, the
+    count for q5 and the rank (1 = highest user id) for q3, whose order is
+    part of the report.
     """
     group = list(group)
     views = count_by_key(filter_event(clicks, event_name), [*group, "productId"], "countProductView")
@@ -73,7 +74,7 @@ def report_lines(
     q3 = shaped(best, "q3", join_fields(F.col("userId")), F.col("rank"), no_text)
     user_names = count_by_key(filter_user(clicks, user_id), [*group, "eventName"], "countEvent")
     q4 = shaped(user_names, "q4", join_fields(F.col("eventName"), F.col("countEvent")), no_num, F.col("eventName"))
-    q5 = shaped(views, "q5", join_fields(F.col("countProductView")), F.col("productId"), no_text)
+    q5 = shaped(views, "q5", join_fields(F.col("countProductView")), F.col("countProductView"), no_text)
     return q1.unionByName(q2).unionByName(q3).unionByName(q4).unionByName(q5)
 
 

@@ -12,8 +12,16 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-
-from clickreports.jobs import read_report_folder, write_report_folder
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from clickreports import schema
+from clickreports.functions.columns import strip_one_cr
+from clickreports.jobs import file_order, read_report_folder, write_report_folder
+from clickreports.operators import relational
+from clickreports.plans.report_sql import CLICK_VIEW
+from clickreports.sinks.delimited import SinkTable, write_delimited
+from clickreports.sources.delimited import read_log_lines
 from clickreports.plans import launches, log_files, replay, reports, totals
 from clickreports.plans.report_lines import numbered_report_lines, report_lines
 from clickreports.sources.events import events_as_clicks as _events_as_clicks
@@ -215,3 +223,96 @@ def stream_windowed_counts_with_watermark(spark: SparkSession, tables_dir: str)
     return streams.run_windowed_counts_with_watermark(
         spark, _click_stream(spark, tables_dir), fresh_dir(spark, "stream_windowed_counts")
     )
+
+
+# Building blocks of the reports, each runnable on its own over the click
+# table: filters, projection, counts, distinct pairs, top-k, SQL over a
+# view, declared result types and the delimited writers.
+
+
+def filter_event(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return relational.filter_event(read_clicks(spark, tables_dir), "view")
+
+
+def filter_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return relational.filter_user(read_clicks(spark, tables_dir), 47)
+
+
+def project_alias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return relational.project_alias(read_clicks(spark, tables_dir), {"userId": "userId", "event": "eventName"})
+
+
+def count_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return relational.count_by_key(read_clicks(spark, tables_dir), ["productId", "eventName"], "n")
+
+
+def distinct_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return relational.distinct_pairs(read_clicks(spark, tables_dir), "userId", "eventName")
+
+
+def kinds_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return relational.kinds_per_user(read_clicks(spark, tables_dir))
+
+
+def having_min_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return relational.having_min_kinds(relational.kinds_per_user(read_clicks(spark, tables_dir)), 4)
+
+
+def top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five highest distinct user ids."""
+    users = read_clicks(spark, tables_dir).select("userId").distinct()
+    return relational.top_k(users, [F.col("userId").desc()], 5)
+
+
+def sql_on_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report q4's SQL text over a view of the click table, the user as a named parameter."""
+    read_clicks(spark, tables_dir).createOrReplaceTempView(CLICK_VIEW)
+    return spark.sql(
+        f"SELECT eventName, count(*) AS countEvent FROM {CLICK_VIEW} "
+        "WHERE userId = :user_id GROUP BY eventName",
+        args={"user_id": 47},
+    )
+
+
+def typed_result(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report q2 declared as ``event string, n bigint``, checked by position."""
+    return schema.typed_result(
+        reports.event_counts(read_clicks(spark, tables_dir)), ["event", "n"], [T.StringType(), T.LongType()]
+    )
+
+
+def sink_delimited(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report q1 written twice to a delimited folder (the second write replaces the
+    first), read back as lines."""
+    out = fresh_dir(spark, "sink_delimited")
+    views = reports.product_views(read_clicks(spark, tables_dir))
+    for _ in range(2):
+        write_delimited(views, out, 1, file_order("q1"))
+    return read_log_lines(spark, out).select("line")
+
+
+def sink_table_insert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report q2 inserted twice into a named delimited sink, read back as lines."""
+    out = fresh_dir(spark, "sink_table_insert")
+    sink = SinkTable(
+        f"event_counts_sink_{out.rsplit('-', 1)[-1]}", out, ("eventName", "countEvent"),
+        (T.StringType(), T.LongType()),
+    )
+    sink.register(spark)
+    counts = reports.event_counts(read_clicks(spark, tables_dir))
+    for _ in range(2):
+        sink.insert_overwrite(spark, counts, 1, file_order("q2"))
+    return sink.lines(spark).select(F.col("value").alias("line"))
+
+
+def bind_event_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields of the clean log files bound by position to the click columns."""
+    fields = F.split(strip_one_cr(F.col("line")), r"\|", -1)
+    clean_lines = read_log_line_table(spark, tables_dir).join(
+        clean_file_rows(read_log_line_table(spark, tables_dir)).select("file_name", "line_no"),
+        ["file_name", "line_no"],
+        "left_semi",
+    )
+    return schema.bind_click_columns(
+        clean_lines, fields.getItem(0), fields.getItem(1), fields.getItem(2), fields.getItem(3)
+    )

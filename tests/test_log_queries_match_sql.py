@@ -26,17 +26,8 @@ def test_query_matches_sql(spark, request, folder, query, statement):
 
 @pytest.mark.parametrize("folder", ["tables_small", "tables_odd"])
 def test_reports_from_table_lines(spark, request, folder):
-    """Written lines equal the statement's; q3 keeps its order, the others any order."""
+    """Written lines and their places in the files equal the statement's."""
     tables = request.getfixturevalue(folder)
     actual = spark_rows(q.reports_from_table(spark, tables))
     expected = duckdb_rows(tables, sql.REPORTS_FROM_TABLE_SQL)
-
-    def lines(rows, keep_pos_for_q3=True):
-        return [
-            (r, line, pos if (r == "q3" and keep_pos_for_q3) else None) for r, line, pos in rows
-        ]
-
-    assert_same_bag(lines(actual), lines(expected))
-    for report in ("q1", "q2", "q4", "q5"):
-        positions = sorted(pos for r, _, pos in actual if r == report)
-        assert positions == list(range(1, len(positions) + 1))
+    assert_same_bag(actual, expected)
