@@ -96,7 +96,7 @@ def read_checked_log(spark: SparkSession, path: str) -> DataFrame:
     """
     parsed = parse_lines(read_log_lines(spark, path)).persist(StorageLevel.MEMORY_AND_DISK)
     first_bad = (
-        parsed.where(F.col("reason").isNotNull())
+        parsed.where(F.col("reason_code").isNotNull())
         .orderBy("file_name", "line_no")
         .select("file_name", "line_no", "reason")
         .limit(1)
@@ -130,7 +130,11 @@ def write_report_folder(
     earlier outputs as they were.
     """
     results = typed_reports(clicks, user_id)
-    check_delimitable(results)
+    # Event names are the only strings the reports write, and every name of
+    # the input appears in q2, so checking the input's names is exactly the
+    # check of all five results, at the cost of one scan instead of five
+    # report computations.
+    check_delimitable({"eventName": clicks.select("eventName")})
     for name in REPORT_NAMES:
         files = 1 if name == "q3" else num_files
         write_delimited(results[name], f"{out_dir}/{name}", files, file_order(name))

@@ -17,7 +17,7 @@ def launch_error(args: Column, data_dir: Column) -> Column:
     """The first failed entry check of a launch, or null: the job's own rules as a column."""
     return (
         F.when(args.isNull() | (F.size(args) != F.lit(1)), F.lit(ERROR_ARG_COUNT))
-        .when(args.getItem(0) == F.lit(""), F.lit(ERROR_EMPTY_ARG))
+        .when(F.get(args, 0) == F.lit(""), F.lit(ERROR_EMPTY_ARG))
         .when(data_dir.isNull() | (data_dir == F.lit("")), F.lit(ERROR_NO_DATA_DIR))
     )
 
@@ -35,7 +35,7 @@ def check_run_arguments(job_runs: DataFrame) -> DataFrame:
     return job_runs.select(
         "run_id",
         "variant",
-        F.when(accepted, F.concat(F.col("data_dir"), F.lit("/input/"), F.col("args").getItem(0))).alias(
+        F.when(accepted, F.concat(F.col("data_dir"), F.lit("/input/"), F.get(F.col("args"), 0))).alias(
             "input_path"
         ),
         F.when(accepted, F.concat(F.col("data_dir"), F.lit("/output_"), F.col("variant"))).alias(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickreports.plans.report_lines import numbered_report_lines, report_lines
-from clickreports.sources.log_lines import TYPED_LINE_COLUMNS, parse_lines, typed_lines
+from clickreports.sources.log_lines import TYPED_LINE_COLUMNS, file_verdicts, typed_lines
 
 QUARANTINE_COLUMNS = ("file_name", "n_lines", "first_bad_line", "reason", "line")
 
@@ -21,22 +21,13 @@ QUARANTINE_COLUMNS = ("file_name", "n_lines", "first_bad_line", "reason", "line"
 def rejected_files(lines: DataFrame) -> DataFrame:
     """One row per file with a bad line: ``file_name, n_lines, first_bad_line, reason, line``.
 
-    ``line`` is the first bad line's raw text, carriage return included.
+    ``line`` is the first bad line's raw text, carriage return included.  The
+    verdicts are one hash aggregate; the text of each rejected file's first
+    bad line is then joined back (one row per rejected file).
     """
-    parsed = parse_lines(lines)
-    bad = F.when(F.col("reason").isNotNull(), F.struct("line_no", "reason", "line"))
-    return (
-        parsed.groupBy("file_name")
-        .agg(F.count(F.lit(1)).alias("n_lines"), F.min(bad).alias("first_bad"))
-        .where(F.col("first_bad").isNotNull())
-        .select(
-            "file_name",
-            "n_lines",
-            F.col("first_bad.line_no").alias("first_bad_line"),
-            F.col("first_bad.reason").alias("reason"),
-            F.col("first_bad.line").alias("line"),
-        )
-    )
+    verdicts = file_verdicts(lines).where(~F.col("ok"))
+    texts = lines.select("file_name", F.col("line_no").alias("first_bad_line"), "line")
+    return verdicts.join(texts, ["file_name", "first_bad_line"], "left").select(*QUARANTINE_COLUMNS)
 
 
 def scan_click_log(

@@ -42,7 +42,7 @@ def launch_outcomes(job_runs: DataFrame, lines: DataFrame) -> DataFrame:
         F.unix_micros(F.col("requested_at")).alias("at"),
         "variant",
         "data_dir",
-        F.when(launch_error(F.col("args"), F.col("data_dir")).isNull(), F.col("args").getItem(0)).alias(
+        F.when(launch_error(F.col("args"), F.col("data_dir")).isNull(), F.get(F.col("args"), 0)).alias(
             "file_name"
         ),
     )

@@ -314,5 +314,5 @@ def bind_event_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
         "left_semi",
     )
     return schema.bind_click_columns(
-        clean_lines, fields.getItem(0), fields.getItem(1), fields.getItem(2), fields.getItem(3)
+        clean_lines, F.get(fields, 0), F.get(fields, 1), F.get(fields, 2), F.get(fields, 3)
     )

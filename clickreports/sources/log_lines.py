@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickreports.functions.columns import is_long_text, strip_one_cr, strict_long
+from clickreports.functions.columns import strict_long, strip_one_cr
 
 REASON_FIELD_COUNT = "field_count"
 REASON_BAD_NUMBER = "bad_number"
@@ -35,78 +35,128 @@ class ClickLogFormatError(ValueError):
     """A log file holds a line that does not follow the log format."""
 
 
+# Reasons are coded as small integers inside the plan so that "first bad
+# line and its reason" is one fixed-width minimum per file.
+_REASON_CODES = {REASON_FIELD_COUNT: 1, REASON_BAD_NUMBER: 2}
+_CODE_BITS = 2
+
+
+def _reason_name(code):
+    return F.when(code == F.lit(_REASON_CODES[REASON_FIELD_COUNT]), F.lit(REASON_FIELD_COUNT)).when(
+        code == F.lit(_REASON_CODES[REASON_BAD_NUMBER]), F.lit(REASON_BAD_NUMBER)
+    )
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Classify every line and bind the fields of data lines.
 
     Output columns: ``file_name``, ``line_no``, ``line`` (as given),
-    ``is_data`` (not header, not empty), ``reason`` (null for good, header
-    and empty lines), and the typed ``date``, ``productId``, ``eventName``,
-    ``userId`` (null unless good).  Unused columns are pruned by Catalyst.
+    ``is_data`` (not header, not empty), ``reason_code`` and ``reason``
+    (null for good, header and empty lines), and the typed ``date``,
+    ``productId``, ``eventName``, ``userId`` (null unless good).  Unused
+    columns are pruned by Catalyst.
+
+    The stripped text and its fields are computed once in a first
+    projection; the checks refer to those columns, which keeps the plan
+    small enough for whole-stage code generation.
     """
-    text = strip_one_cr(F.col("line"))
-    fields = F.split(text, r"\|", -1)
-    f_date, f_product, f_event, f_user = (fields.getItem(i) for i in range(4))
-    is_data = (F.col("line_no") != F.lit(1)) & (text != F.lit(""))
-    reason = (
-        F.when(~is_data, F.lit(None).cast("string"))
-        .when(F.size(fields) != F.lit(4), F.lit(REASON_FIELD_COUNT))
-        .when(
-            ~(is_long_text(f_date) & is_long_text(f_product) & is_long_text(f_user)),
-            F.lit(REASON_BAD_NUMBER),
-        )
+    split = lines.select(
+        "file_name",
+        "line_no",
+        "line",
+        F.split(strip_one_cr(F.col("line")), r"\|", -1).alias("_fields"),
+        ((F.col("line_no") != F.lit(1)) & (strip_one_cr(F.col("line")) != F.lit(""))).alias("is_data"),
     )
-    good = is_data & reason.isNull()
-    return lines.select(
+    fields = F.col("_fields")
+    # ``get`` yields null past the end of a short line; ``getItem`` would raise.
+    f_date, f_product, f_event, f_user = (F.get(fields, i) for i in range(4))
+    typed = split.select(
         "file_name",
         "line_no",
         "line",
-        is_data.alias("is_data"),
-        reason.alias("reason"),
-        F.when(good, strict_long(f_date)).alias("date"),
-        F.when(good, strict_long(f_product)).alias("productId"),
-        F.when(good, f_event).alias("eventName"),
-        F.when(good, strict_long(f_user)).alias("userId"),
+        "is_data",
+        F.when(F.size(fields) == F.lit(4), strict_long(f_date)).alias("_date"),
+        F.when(F.size(fields) == F.lit(4), strict_long(f_product)).alias("_product"),
+        F.when(F.size(fields) == F.lit(4), f_event).alias("_event"),
+        F.when(F.size(fields) == F.lit(4), strict_long(f_user)).alias("_user"),
+        (F.size(fields) == F.lit(4)).alias("_four"),
+    )
+    numbers_ok = F.col("_date").isNotNull() & F.col("_product").isNotNull() & F.col("_user").isNotNull()
+    code = (
+        F.when(~F.col("is_data"), F.lit(None).cast("int"))
+        .when(~F.col("_four"), F.lit(_REASON_CODES[REASON_FIELD_COUNT]))
+        .when(~numbers_ok, F.lit(_REASON_CODES[REASON_BAD_NUMBER]))
+    )
+    coded = typed.withColumn("reason_code", code)
+    good = F.col("is_data") & F.col("reason_code").isNull()
+    return coded.select(
+        "file_name",
+        "line_no",
+        "line",
+        "is_data",
+        "reason_code",
+        _reason_name(F.col("reason_code")).alias("reason"),
+        F.when(good, F.col("_date")).alias("date"),
+        F.when(good, F.col("_product")).alias("productId"),
+        F.when(good, F.col("_event")).alias("eventName"),
+        F.when(good, F.col("_user")).alias("userId"),
+    )
+
+
+def first_bad_key(parsed: DataFrame):
+    """Per line, ``line_no * 4 + reason_code`` for bad lines, else null (line numbers are positive).
+
+    Its minimum over a file is the file's first bad line and reason, with a
+    fixed-width hash aggregate.
+    """
+    return F.when(
+        parsed["reason_code"].isNotNull(),
+        F.shiftleft(parsed["line_no"], _CODE_BITS) + parsed["reason_code"],
     )
 
 
+def decode_first_bad(key):
+    """``(first_bad_line, reason)`` columns from the minimum of ``first_bad_key``."""
+    line_no = F.shiftright(key, _CODE_BITS)
+    return line_no, _reason_name(key.bitwiseAND(F.lit((1 << _CODE_BITS) - 1)).cast("int"))
+
+
 def file_verdicts(lines: DataFrame) -> DataFrame:
     """One row per file: whether the report job accepts it and where it fails.
 
     Columns: ``file_name``, ``n_lines`` (all lines), ``n_rows`` (non-empty
     lines after the header), ``ok``, ``first_bad_line`` and ``reason`` (both
-    null when ok).  A single aggregate keyed by file with map-side partial
-    aggregation, so a very large file costs no more than many small ones.
+    null when ok).  A single hash aggregate keyed by file with map-side
+    partial aggregation, so a very large file costs no more than many small
+    ones.
     """
     parsed = parse_lines(lines)
-    first_bad = F.min(F.when(F.col("reason").isNotNull(), F.struct("line_no", "reason")))
-    return (
-        parsed.groupBy("file_name")
-        .agg(
-            F.count(F.lit(1)).alias("n_lines"),
-            F.count(F.when(F.col("is_data"), F.lit(1))).alias("n_rows"),
-            first_bad.alias("first_bad"),
-        )
-        .select(
-            "file_name",
-            "n_lines",
-            "n_rows",
-            F.col("first_bad").isNull().alias("ok"),
-            F.col("first_bad.line_no").alias("first_bad_line"),
-            F.col("first_bad.reason").alias("reason"),
-        )
+    per_file = parsed.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count(F.when(F.col("is_data"), F.lit(1))).alias("n_rows"),
+        F.min(first_bad_key(parsed)).alias("_first_bad"),
+    )
+    first_line, reason = decode_first_bad(F.col("_first_bad"))
+    return per_file.select(
+        "file_name",
+        "n_lines",
+        "n_rows",
+        F.col("_first_bad").isNull().alias("ok"),
+        first_line.alias("first_bad_line"),
+        reason.alias("reason"),
     )
 
 
 def bad_files(lines: DataFrame) -> DataFrame:
     """File names holding at least one bad line, each once."""
-    return parse_lines(lines).where(F.col("reason").isNotNull()).select("file_name").distinct()
+    return parse_lines(lines).where(F.col("reason_code").isNotNull()).select("file_name").distinct()
 
 
 def typed_lines(lines: DataFrame) -> DataFrame:
     """Typed rows of every good data line, whatever the rest of its file holds."""
     return (
         parse_lines(lines)
-        .where(F.col("is_data") & F.col("reason").isNull())
+        .where(F.col("is_data") & F.col("reason_code").isNull())
         .select(*TYPED_LINE_COLUMNS)
     )
 
