@@ -19,7 +19,8 @@ everything from the unchanged input, so it ends with the same outputs.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,7 @@ from clickreports.plans.report_sql import CLICK_VIEW, report_statements
 from clickreports.schema import CLICK_COLUMNS, REPORT_NAMES, typed_report, typed_result
 from clickreports.sinks.delimited import SinkTable, check_delimitable, write_delimited
 from clickreports.sources.delimited import read_log_lines
-from clickreports.sources.log_lines import ClickLogFormatError, parse_lines
+from clickreports.sources.log_lines import ClickLogFormatError, parse_lines, typed_lines
 
 ERROR_ARG_COUNT = "arg_count"
 ERROR_EMPTY_ARG = "empty_arg"
@@ -87,26 +88,31 @@ def output_dir(data_dir: str, variant: str) -> str:
     return f"{data_dir}/output_{variant}"
 
 
-def read_checked_log(spark: SparkSession, path: str) -> DataFrame:
-    """Typed click rows of one log, persisted, after checking every line.
+@contextmanager
+def checked_log(spark: SparkSession, path: str) -> Iterator[DataFrame]:
+    """Typed click rows of one log, available only after every line is checked.
 
-    Raises ``ClickLogFormatError`` naming the first bad line.  The parsed
-    lines are persisted so that the check and all five reports share one
-    read of the input; the caller unpersists.
+    Raises ``ClickLogFormatError`` naming the first bad line, before the
+    caller can write anything.  The numbered lines are persisted so that the
+    check and all five reports share one read of the input, and released
+    when the block ends.
     """
-    parsed = parse_lines(read_log_lines(spark, path)).persist(StorageLevel.MEMORY_AND_DISK)
-    first_bad = (
-        parsed.where(F.col("reason_code").isNotNull())
-        .orderBy("file_name", "line_no")
-        .select("file_name", "line_no", "reason")
-        .limit(1)
-        .collect()
-    )
-    if first_bad:
-        parsed.unpersist()
-        bad = first_bad[0]
-        raise ClickLogFormatError(f"{bad['file_name']}: line {bad['line_no']} has {bad['reason']}")
-    return parsed.where(F.col("is_data")).select(*CLICK_COLUMNS)
+    lines = read_log_lines(spark, path).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        first_bad = (
+            parse_lines(lines)
+            .where(F.col("reason_code").isNotNull())
+            .orderBy("file_name", "line_no")
+            .select("file_name", "line_no", "reason")
+            .limit(1)
+            .collect()
+        )
+        if first_bad:
+            bad = first_bad[0]
+            raise ClickLogFormatError(f"{bad['file_name']}: line {bad['line_no']} has {bad['reason']}")
+        yield typed_lines(lines).select(*CLICK_COLUMNS)
+    finally:
+        lines.unpersist()
 
 
 def typed_reports(clicks: DataFrame, user_id: int = 47, event_name: str = "view") -> dict[str, DataFrame]:
@@ -159,12 +165,9 @@ def run_typed_reports(
 ) -> DataFrame:
     """The typed report job: write ``output_v2`` and return its lines with places."""
     name = check_launch(args, data_dir)
-    clicks = read_checked_log(spark, input_path(data_dir, name))
     out = output_dir(data_dir, "v2")
-    try:
+    with checked_log(spark, input_path(data_dir, name)) as clicks:
         write_report_folder(clicks, out, num_files, user_id)
-    finally:
-        clicks.unpersist()
     return read_report_folder(spark, out)
 
 
@@ -184,15 +187,16 @@ def run_sql_reports(
     replaced.
     """
     name = check_launch(args, data_dir)
-    clicks = read_checked_log(spark, input_path(data_dir, name))
     out = output_dir(data_dir, "v1")
-    try:
+    with checked_log(spark, input_path(data_dir, name)) as clicks:
         clicks.createOrReplaceTempView(CLICK_VIEW)
         statements = report_statements(CLICK_VIEW, user_id=user_id)
         results = {
             s.name: typed_result(spark.sql(s.sql), s.names, s.types) for s in statements
         }
-        check_delimitable(results)
+        # Every event name of the input appears in q2: checking the input's
+        # names checks every value the sinks would receive.
+        check_delimitable({"eventName": clicks.select("eventName")})
         sinks = {
             s.name: SinkTable(f"{sink_prefix}{s.name}", f"{out}/{s.name}", s.names, s.types)
             for s in statements
@@ -201,8 +205,6 @@ def run_sql_reports(
             sink.register(spark)
             files = 1 if report == "q3" else num_files
             sink.insert_overwrite(spark, results[report], files, file_order(report))
-    finally:
-        clicks.unpersist()
     lines = [
         sink.lines(spark).select(F.lit(report).alias("report"), F.col("value").alias("line"))
         for report, sink in sinks.items()

@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from clickreports.plans.launches import launch_error
 from clickreports.plans.log_files import reports_per_file
 from clickreports.plans.versioned import VersionedState
-from clickreports.sources.log_lines import bad_files, typed_lines
+from clickreports.sources.log_lines import file_verdicts, typed_lines
+from clickreports.workspace import checkpoint_root
 
 FOLDER_COLUMNS = ("data_dir", "variant", "report", "line", "run_id")
 _FOLDER_SCHEMA = "data_dir string, variant string, report string, line string, run_id bigint"
@@ -35,8 +36,7 @@ _FOLDER_SCHEMA = "data_dir string, variant string, report string, line string, r
 
 def launch_outcomes(job_runs: DataFrame, lines: DataFrame) -> DataFrame:
     """Every launch with ``at`` (microseconds), its file name and ``ok``."""
-    files = lines.select("file_name").distinct()
-    clean = files.join(bad_files(lines), "file_name", "left_anti").withColumn("_clean", F.lit(True))
+    clean = file_verdicts(lines).where("ok").select("file_name", F.lit(True).alias("_clean"))
     launches = job_runs.select(
         "run_id",
         F.unix_micros(F.col("requested_at")).alias("at"),
@@ -66,7 +66,10 @@ def replay_job_runs(
     the line).  ``max_steps`` stops early; calling again resumes.
     """
     state = VersionedState(spark, state_root)
-    outcomes = launch_outcomes(job_runs, lines)
+    checkpoint_root(spark)
+    # One row per launch, computed once (it needs every file's verdict) and
+    # checkpointed so the steps below never re-read the lines.
+    outcomes = launch_outcomes(job_runs, lines).checkpoint()
     record = state.current()
     if record is None:
         reports_folder = state.new_folder(0) + "-file-reports"

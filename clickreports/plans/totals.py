@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from clickreports.operators.relational import filter_event
 from clickreports.plans.versioned import VersionedState
-from clickreports.sources.log_lines import bad_files, typed_lines
+from clickreports.sources.log_lines import file_verdicts, typed_lines
+from clickreports.workspace import checkpoint_root
 
 
 def product_view_counts_per_file(rows: DataFrame) -> DataFrame:
@@ -48,10 +49,17 @@ def merge_clean_files(
     ``max_steps`` stops early, leaving a state a later call resumes from.
     """
     state = VersionedState(spark, state_root)
-    rows = typed_lines(lines)
-    clean = lines.select("file_name").distinct().join(bad_files(lines), "file_name", "left_anti")
+    checkpoint_root(spark)
+    # One pass over the lines for the file verdicts and one for the counts;
+    # both results are small (per file, per file and key) and checkpointed,
+    # so every merge step below touches only them.
+    clean = file_verdicts(lines).where("ok").select("file_name").checkpoint()
+    counts = (
+        counts_per_file(typed_lines(lines).join(clean, "file_name", "left_semi"))
+        .checkpoint()
+    )
     totals_schema = ", ".join(
-        [f"{k} {t}" for k, t in _key_types(counts_per_file(rows), keys)]
+        [f"{k} {t}" for k, t in _key_types(counts, keys)]
         + [f"{count_name} bigint", "n_files bigint"]
     )
     steps = 0
@@ -69,7 +77,7 @@ def merge_clean_files(
         )
         if batch.isEmpty():
             break
-        new_counts = counts_per_file(rows.join(batch, "file_name", "left_semi"))
+        new_counts = counts.join(batch, "file_name", "left_semi")
         delta = new_counts.groupBy(*keys).agg(
             F.sum("n").alias("_add"), F.count(F.lit(1)).alias("_add_files")
         )

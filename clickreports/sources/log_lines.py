@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickreports.functions.columns import strict_long, strip_one_cr
+from clickreports.functions.columns import strip_one_cr
 
 REASON_FIELD_COUNT = "field_count"
 REASON_BAD_NUMBER = "bad_number"
@@ -47,59 +47,64 @@ def _reason_name(code):
     )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Classify every line and bind the fields of data lines.
+# A data line whose three number fields have the right shape: an optional
+# '-' and ASCII digits, '|' between four fields, the third free of '|'.
+# The optional carriage return at the end is the one the format strips.
+DATA_LINE_PATTERN = r"^-?[0-9]+\|-?[0-9]+\|[^|]*\|-?[0-9]+\r?\z"
+
 
-    Output columns: ``file_name``, ``line_no``, ``line`` (as given),
-    ``is_data`` (not header, not empty), ``reason_code`` and ``reason``
-    (null for good, header and empty lines), and the typed ``date``,
-    ``productId``, ``eventName``, ``userId`` (null unless good).  Unused
-    columns are pruned by Catalyst.
+def _field(text, position: int):
+    """Field ``position`` (1 to 4) of a line holding exactly three '|'.
 
-    The stripped text and its fields are computed once in a first
-    projection; the checks refer to those columns, which keeps the plan
-    small enough for whole-stage code generation.
+    ``substring_index`` scans the text without building an array.
     """
-    split = lines.select(
-        "file_name",
-        "line_no",
-        "line",
-        F.split(strip_one_cr(F.col("line")), r"\|", -1).alias("_fields"),
-        ((F.col("line_no") != F.lit(1)) & (strip_one_cr(F.col("line")) != F.lit(""))).alias("is_data"),
-    )
-    fields = F.col("_fields")
-    # ``get`` yields null past the end of a short line; ``getItem`` would raise.
-    f_date, f_product, f_event, f_user = (F.get(fields, i) for i in range(4))
-    typed = split.select(
-        "file_name",
-        "line_no",
-        "line",
-        "is_data",
-        F.when(F.size(fields) == F.lit(4), strict_long(f_date)).alias("_date"),
-        F.when(F.size(fields) == F.lit(4), strict_long(f_product)).alias("_product"),
-        F.when(F.size(fields) == F.lit(4), f_event).alias("_event"),
-        F.when(F.size(fields) == F.lit(4), strict_long(f_user)).alias("_user"),
-        (F.size(fields) == F.lit(4)).alias("_four"),
+    if position == 1:
+        return F.substring_index(text, "|", 1)
+    if position == 4:
+        return F.substring_index(text, "|", -1)
+    return F.substring_index(F.substring_index(text, "|", position), "|", -1)
+
+
+def _line_checks(line):
+    """``(is_data, four_fields, numbers_ok)`` for a raw line, as short column expressions.
+
+    The field count is the number of '|' (a carriage return never changes
+    it); the number shapes are one anchored pattern and their range a
+    ``try_cast`` each.
+    """
+    text = strip_one_cr(line)
+    is_data = (F.col("line_no") != F.lit(1)) & (line != F.lit("")) & (line != F.lit("\r"))
+    four_fields = (F.length(line) - F.length(F.replace(line, F.lit("|"), F.lit("")))) == F.lit(3)
+    in_range = (
+        _field(text, 1).try_cast("bigint").isNotNull()
+        & _field(text, 2).try_cast("bigint").isNotNull()
+        & _field(text, 4).try_cast("bigint").isNotNull()
     )
-    numbers_ok = F.col("_date").isNotNull() & F.col("_product").isNotNull() & F.col("_user").isNotNull()
+    numbers_ok = line.rlike(DATA_LINE_PATTERN) & in_range
+    return is_data, four_fields, numbers_ok
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Classify every line: ``file_name, line_no, line, is_data, reason_code, reason``.
+
+    ``is_data`` is false for the header and empty lines; ``reason_code`` and
+    ``reason`` are null for good lines, the header and empty lines.  Filters
+    on these columns are pushed into the scan with the checks inlined, so
+    the checks are kept to a few short expressions over the raw line.
+    """
+    is_data, four_fields, numbers_ok = _line_checks(F.col("line"))
     code = (
-        F.when(~F.col("is_data"), F.lit(None).cast("int"))
-        .when(~F.col("_four"), F.lit(_REASON_CODES[REASON_FIELD_COUNT]))
+        F.when(~is_data, F.lit(None).cast("int"))
+        .when(~four_fields, F.lit(_REASON_CODES[REASON_FIELD_COUNT]))
         .when(~numbers_ok, F.lit(_REASON_CODES[REASON_BAD_NUMBER]))
     )
-    coded = typed.withColumn("reason_code", code)
-    good = F.col("is_data") & F.col("reason_code").isNull()
-    return coded.select(
+    return lines.select(
         "file_name",
         "line_no",
         "line",
-        "is_data",
-        "reason_code",
-        _reason_name(F.col("reason_code")).alias("reason"),
-        F.when(good, F.col("_date")).alias("date"),
-        F.when(good, F.col("_product")).alias("productId"),
-        F.when(good, F.col("_event")).alias("eventName"),
-        F.when(good, F.col("_user")).alias("userId"),
+        is_data.alias("is_data"),
+        code.alias("reason_code"),
+        _reason_name(code).alias("reason"),
     )
 
 
@@ -153,11 +158,21 @@ def bad_files(lines: DataFrame) -> DataFrame:
 
 
 def typed_lines(lines: DataFrame) -> DataFrame:
-    """Typed rows of every good data line, whatever the rest of its file holds."""
-    return (
-        parse_lines(lines)
-        .where(F.col("is_data") & F.col("reason_code").isNull())
-        .select(*TYPED_LINE_COLUMNS)
+    """Typed rows of every good data line, whatever the rest of its file holds.
+
+    One filter with the line checks, then the four fields bound by position:
+    ``file_name, line_no, date, productId, eventName, userId``.  The event
+    name is kept verbatim; an empty field stays the empty string.
+    """
+    is_data, four_fields, numbers_ok = _line_checks(F.col("line"))
+    text = strip_one_cr(F.col("line"))
+    return lines.where(is_data & four_fields & numbers_ok).select(
+        "file_name",
+        "line_no",
+        _field(text, 1).cast("bigint").alias("date"),
+        _field(text, 2).cast("bigint").alias("productId"),
+        _field(text, 3).alias("eventName"),
+        _field(text, 4).cast("bigint").alias("userId"),
     )
 
 
