@@ -77,13 +77,23 @@ def write_delimited(
 
 @dataclass(frozen=True)
 class SinkTable:
-    """A named delimited sink: a location plus declared column names and types."""
+    """A named delimited sink: a folder plus declared column names and types.
+
+    ``register`` makes the name a session view over the folder with the
+    declared columns, read with '|' between fields, so SQL can query the
+    sink by name.  ``insert_overwrite`` checks a result against the declared
+    columns and replaces the folder's rows through the exact text writer,
+    then refreshes the view's file listing.
+    """
 
     name: str
     path: str
     names: tuple[str, ...]
     types: tuple[T.DataType, ...]
 
+    def ddl_columns(self) -> str:
+        return ", ".join(f"`{n}` {t.simpleString()}" for n, t in zip(self.names, self.types, strict=True))
+
     def register(self, spark: SparkSession) -> None:
         """Create the sink as a session view over its folder (made if missing)."""
         fs, hpath = hadoop_fs(spark, self.path)
@@ -91,8 +101,8 @@ class SinkTable:
             fs.mkdirs(hpath)
         escaped = self.path.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(
-            f"CREATE OR REPLACE TEMPORARY VIEW `{self.name}` USING text "
-            f"OPTIONS (path '{escaped}', lineSep '\\n')"
+            f"CREATE OR REPLACE TEMPORARY VIEW `{self.name}` ({self.ddl_columns()}) USING csv "
+            f"OPTIONS (path '{escaped}', sep '|', header 'false', lineSep '\\n', mode 'FAILFAST')"
         )
 
     def insert_overwrite(
@@ -100,11 +110,13 @@ class SinkTable:
     ) -> None:
         """Replace the sink's rows with ``result`` after checking its declared shape."""
         typed = typed_result(result, self.names, self.types)
-        out = typed.repartition(num_files)
-        if order:
-            out = out.sortWithinPartitions(*order)
-        as_lines(out).write.insertInto(self.name, overwrite=True)
+        write_delimited(typed, self.path, num_files, order)
+        spark.catalog.refreshTable(self.name)
 
-    def lines(self, spark: SparkSession) -> DataFrame:
-        """The sink's rows as written, one ``value`` line each."""
+    def rows(self, spark: SparkSession) -> DataFrame:
+        """The sink's rows read back with the declared columns."""
         return spark.table(f"`{self.name}`")
+
+    def lines(self, spark: SparkSession) -> DataFrame:
+        """The sink's rows exactly as written, one ``value`` line each."""
+        return spark.read.option("lineSep", "\n").text(self.path)

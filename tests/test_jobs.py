@@ -162,3 +162,12 @@ def test_typed_result_checks_count_and_types(spark):
         typed_result(frame, ["n", "event"], [T.LongType(), T.StringType()])
     with pytest.raises(ResultShapeError):
         typed_result(frame, ["event"], [T.StringType()])
+
+
+def test_sql_job_sinks_are_named_with_declared_columns(spark, scratch_dir):
+    write_log(scratch_dir, "log.csv", HEADER + "\n" + "\n".join(GOOD_ROWS))
+    run_sql_reports(spark, scratch_dir, ["log.csv"], sink_prefix="t_")
+    q1 = spark.table("t_q1")
+    assert q1.schema.simpleString() == "struct<productId:bigint,countProductView:bigint>"
+    assert sorted(tuple(r) for r in q1.collect()) == [(10, 2), (13, 1)]
+    assert spark.sql("SELECT userId FROM t_q3").collect() == [(3,)]
