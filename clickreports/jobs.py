@@ -20,6 +20,7 @@ everything from the unchanged input, so it ends with the same outputs.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
@@ -31,7 +32,7 @@ from clickreports.plans.report_sql import CLICK_VIEW, report_statements
 from clickreports.schema import CLICK_COLUMNS, REPORT_NAMES, typed_report, typed_result
 from clickreports.sinks.delimited import SinkTable, check_delimitable, write_delimited
 from clickreports.sources.delimited import read_log_lines
-from clickreports.sources.log_lines import ClickLogFormatError, parse_lines, typed_lines
+from clickreports.sources.log_lines import ClickLogFormatError, good_rows, parse_lines
 
 ERROR_ARG_COUNT = "arg_count"
 ERROR_EMPTY_ARG = "empty_arg"
@@ -97,11 +98,10 @@ def checked_log(spark: SparkSession, path: str) -> Iterator[DataFrame]:
     check and all five reports share one read of the input, and released
     when the block ends.
     """
-    lines = read_log_lines(spark, path).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = parse_lines(read_log_lines(spark, path)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         first_bad = (
-            parse_lines(lines)
-            .where(F.col("reason_code").isNotNull())
+            parsed.where(F.col("reason_code").isNotNull())
             .orderBy("file_name", "line_no")
             .select("file_name", "line_no", "reason")
             .limit(1)
@@ -110,9 +110,9 @@ def checked_log(spark: SparkSession, path: str) -> Iterator[DataFrame]:
         if first_bad:
             bad = first_bad[0]
             raise ClickLogFormatError(f"{bad['file_name']}: line {bad['line_no']} has {bad['reason']}")
-        yield typed_lines(lines).select(*CLICK_COLUMNS)
+        yield good_rows(parsed).select(*CLICK_COLUMNS)
     finally:
-        lines.unpersist()
+        parsed.unpersist()
 
 
 def typed_reports(clicks: DataFrame, user_id: int = 47, event_name: str = "view") -> dict[str, DataFrame]:
@@ -141,10 +141,24 @@ def write_report_folder(
     # check of all five results, at the cost of one scan instead of five
     # report computations.
     check_delimitable({"eventName": clicks.select("eventName")})
-    for name in REPORT_NAMES:
+
+    def write(name: str) -> None:
         files = 1 if name == "q3" else num_files
         write_delimited(results[name], f"{out_dir}/{name}", files, file_order(name))
 
+    run_concurrently(write, REPORT_NAMES)
+
+
+def run_concurrently(action, names: Sequence[str]) -> None:
+    """Run ``action(name)`` for every name from its own thread; Spark runs the jobs side by side.
+
+    Every action runs to its end before the first error, if any, is raised.
+    """
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        futures = [pool.submit(action, name) for name in names]
+    for future in futures:
+        future.result()
+
 
 def read_report_folder(spark: SparkSession, out_dir: str) -> DataFrame:
     """The lines of a report folder: ``report``, ``line``, ``pos`` (place in its file)."""
@@ -201,10 +215,14 @@ def run_sql_reports(
             s.name: SinkTable(f"{sink_prefix}{s.name}", f"{out}/{s.name}", s.names, s.types)
             for s in statements
         }
-        for report, sink in sinks.items():
+        for sink in sinks.values():
             sink.register(spark)
+
+        def insert(report: str) -> None:
             files = 1 if report == "q3" else num_files
-            sink.insert_overwrite(spark, results[report], files, file_order(report))
+            sinks[report].insert_overwrite(spark, results[report], files, file_order(report))
+
+        run_concurrently(insert, list(sinks))
     lines = [
         sink.lines(spark).select(F.lit(report).alias("report"), F.col("value").alias("line"))
         for report, sink in sinks.items()

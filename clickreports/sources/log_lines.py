@@ -85,14 +85,21 @@ def _line_checks(line):
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Classify every line: ``file_name, line_no, line, is_data, reason_code, reason``.
-
-    ``is_data`` is false for the header and empty lines; ``reason_code`` and
-    ``reason`` are null for good lines, the header and empty lines.  Filters
-    on these columns are pushed into the scan with the checks inlined, so
-    the checks are kept to a few short expressions over the raw line.
+    """Classify every line and split out its fields.
+
+    Columns: ``file_name, line_no, line, is_data, reason_code, reason`` and
+    ``date, productId, eventName, userId``.  ``is_data`` is false for the
+    header and empty lines; ``reason_code`` and ``reason`` are null for good
+    lines, the header and empty lines.  The four field columns are only
+    meaningful on good data lines (``is_data`` and no reason); elsewhere
+    they hold whatever the line has in those places, or null.
+
+    Filters on these columns are pushed into the scan with the checks
+    inlined, so the checks are kept to a few short expressions over the raw
+    line; persist the result when several consumers read it.
     """
     is_data, four_fields, numbers_ok = _line_checks(F.col("line"))
+    text = strip_one_cr(F.col("line"))
     code = (
         F.when(~is_data, F.lit(None).cast("int"))
         .when(~four_fields, F.lit(_REASON_CODES[REASON_FIELD_COUNT]))
@@ -105,9 +112,18 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         is_data.alias("is_data"),
         code.alias("reason_code"),
         _reason_name(code).alias("reason"),
+        _field(text, 1).try_cast("bigint").alias("date"),
+        _field(text, 2).try_cast("bigint").alias("productId"),
+        _field(text, 3).alias("eventName"),
+        _field(text, 4).try_cast("bigint").alias("userId"),
     )
 
 
+def good_rows(parsed: DataFrame) -> DataFrame:
+    """Typed rows of the good data lines of an already parsed (and usually persisted) table."""
+    return parsed.where(F.col("is_data") & F.col("reason_code").isNull()).select(*TYPED_LINE_COLUMNS)
+
+
 def first_bad_key(parsed: DataFrame):
     """Per line, ``line_no * 4 + reason_code`` for bad lines, else null (line numbers are positive).
 
