@@ -27,7 +27,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickreports.plans import reports
+from clickreports.plans.five_reports import click_summary, summary_reports
 from clickreports.plans.report_sql import CLICK_VIEW, report_statements
 from clickreports.schema import CLICK_COLUMNS, REPORT_NAMES, typed_report, typed_result
 from clickreports.sinks.delimited import SinkTable, check_delimitable, write_delimited
@@ -115,16 +115,17 @@ def checked_log(spark: SparkSession, path: str) -> Iterator[DataFrame]:
         parsed.unpersist()
 
 
-def typed_reports(clicks: DataFrame, user_id: int = 47, event_name: str = "view") -> dict[str, DataFrame]:
-    """The five reports with their declared column types, keyed q1 to q5."""
-    results = {
-        "q1": reports.product_views(clicks, event_name),
-        "q2": reports.event_counts(clicks),
-        "q3": reports.top_complete_users(clicks),
-        "q4": reports.user_event_counts(clicks, user_id),
-        "q5": reports.product_view_counts(clicks, event_name),
+def typed_reports(summary: DataFrame, user_id: int = 47, event_name: str = "view") -> dict[str, DataFrame]:
+    """The five reports of a ``click_summary`` with their declared column types, keyed q1 to q5."""
+    results = summary_reports(summary, event_name=event_name, user_id=user_id)
+    shaped = {
+        "q1": results["q1"],
+        "q2": results["q2"],
+        "q3": results["q3"].select("userId"),
+        "q4": results["q4"],
+        "q5": results["q5"].select("countProductView"),
     }
-    return {name: typed_report(df, name) for name, df in results.items()}
+    return {name: typed_report(df, name) for name, df in shaped.items()}
 
 
 def write_report_folder(
@@ -132,21 +133,26 @@ def write_report_folder(
 ) -> None:
     """Write the five reports of ``clicks`` to ``out_dir/q1`` .. ``q5``.
 
-    Every result is checked before the first write, so a failure leaves all
-    earlier outputs as they were.
+    The clicks are read once, into a persisted ``click_summary`` (rows per
+    user, event name and viewed product), and the five reports are written
+    from it by concurrent jobs.  Every value is checked before the first
+    write, so a failure leaves all earlier outputs as they were.
     """
-    results = typed_reports(clicks, user_id)
-    # Event names are the only strings the reports write, and every name of
-    # the input appears in q2, so checking the input's names is exactly the
-    # check of all five results, at the cost of one scan instead of five
-    # report computations.
-    check_delimitable({"eventName": clicks.select("eventName")})
-
-    def write(name: str) -> None:
-        files = 1 if name == "q3" else num_files
-        write_delimited(results[name], f"{out_dir}/{name}", files, file_order(name))
-
-    run_concurrently(write, REPORT_NAMES)
+    summary = click_summary(clicks).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        results = typed_reports(summary, user_id)
+        # Event names are the only strings the reports write, and every name
+        # of the input appears in q2, so checking the summary's names is
+        # exactly the check of all five results.
+        check_delimitable({"eventName": summary.select("eventName")})
+
+        def write(name: str) -> None:
+            files = 1 if name == "q3" else num_files
+            write_delimited(results[name], f"{out_dir}/{name}", files, file_order(name))
+
+        run_concurrently(write, REPORT_NAMES)
+    finally:
+        summary.unpersist()
 
 
 def run_concurrently(action, names: Sequence[str]) -> None:

@@ -14,21 +14,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickreports.functions.columns import join_fields
-from clickreports.operators.relational import (
-    count_by_key,
-    filter_event,
-    filter_user,
-    number_rows,
-    top_k,
-    top_k_per_group,
-)
-from clickreports.plans.reports import users_with_min_kinds
-
-LINE_ORDER_COLUMNS = ("order_num", "order_text")
+from clickreports.operators.relational import number_rows
+from clickreports.plans.five_reports import click_summary, summary_reports
+from clickreports.workspace import checkpoint_root
 
 
 def report_lines(
@@ -44,47 +36,38 @@ def report_lines(
     ``order_num``/``order_text`` give each line's place, as in the files the
     report job writes: product id for q1, event name for q2 and q4, the
     count for q5 and the rank (1 = highest user id) for q3, whose order is
-    part of the report.
+    part of the report.  All five come from one ``click_summary``, which is
+    checkpointed (eagerly, to the session's checkpoint folder) so that the
+    clicks are read once: the report branches filter the summary
+    differently, which would otherwise give each branch its own scan.
     """
     group = list(group)
-    views = count_by_key(filter_event(clicks, event_name), [*group, "productId"], "countProductView")
-
-    def shaped(df: DataFrame, report: str, line, order_num, order_text) -> DataFrame:
-        return df.select(
+    checkpoint_root(clicks.sparkSession)
+    summary = click_summary(clicks, group, event_name).checkpoint(eager=True)
+    results = summary_reports(summary, group, event_name, user_id, min_kinds, k)
+    no_text = F.lit(None).cast("string")
+    no_num = F.lit(None).cast("long")
+    shapes = {
+        "q1": (join_fields(F.col("productId"), F.col("countProductView")), F.col("productId"), no_text),
+        "q2": (join_fields(F.col("eventName"), F.col("countEvent")), no_num, F.col("eventName")),
+        "q3": (join_fields(F.col("userId")), F.col("rank"), no_text),
+        "q4": (join_fields(F.col("eventName"), F.col("countEvent")), no_num, F.col("eventName")),
+        "q5": (join_fields(F.col("countProductView")), F.col("countProductView"), no_text),
+    }
+    shaped = [
+        results[report].select(
             *group,
             F.lit(report).alias("report"),
             line.alias("line"),
             order_num.cast("long").alias("order_num"),
             order_text.cast("string").alias("order_text"),
         )
-
-    no_text = F.lit(None).cast("string")
-    no_num = F.lit(None).cast("long")
-    q1 = shaped(views, "q1", join_fields(F.col("productId"), F.col("countProductView")), F.col("productId"), no_text)
-    names = count_by_key(clicks, [*group, "eventName"], "countEvent")
-    q2 = shaped(names, "q2", join_fields(F.col("eventName"), F.col("countEvent")), no_num, F.col("eventName"))
-    qualified = users_with_min_kinds_grouped(clicks, group, min_kinds)
-    if group:
-        best = top_k_per_group(qualified, group, [F.col("userId").desc()], k, "rank")
-    else:
-        # The window runs over the k rows kept by the top-k only.
-        best = top_k(qualified, [F.col("userId").desc()], k).withColumn(
-            "rank", F.row_number().over(Window.orderBy(F.col("userId").desc()))
-        )
-    q3 = shaped(best, "q3", join_fields(F.col("userId")), F.col("rank"), no_text)
-    user_names = count_by_key(filter_user(clicks, user_id), [*group, "eventName"], "countEvent")
-    q4 = shaped(user_names, "q4", join_fields(F.col("eventName"), F.col("countEvent")), no_num, F.col("eventName"))
-    q5 = shaped(views, "q5", join_fields(F.col("countProductView")), F.col("countProductView"), no_text)
-    return q1.unionByName(q2).unionByName(q3).unionByName(q4).unionByName(q5)
-
-
-def users_with_min_kinds_grouped(clicks: DataFrame, group: Sequence[str], min_kinds: int) -> DataFrame:
-    """``users_with_min_kinds`` computed separately within every group."""
-    if not group:
-        return users_with_min_kinds(clicks, min_kinds)
-    pairs = clicks.select(*group, "userId", "eventName").distinct()
-    kinds = pairs.groupBy(*group, "userId").agg(F.count(F.lit(1)).alias("eventKinds"))
-    return kinds.where(F.col("eventKinds") >= F.lit(min_kinds))
+        for report, (line, order_num, order_text) in shapes.items()
+    ]
+    union = shaped[0]
+    for more in shaped[1:]:
+        union = union.unionByName(more)
+    return union
 
 
 def numbered_report_lines(lines: DataFrame, group: Sequence[str] = ()) -> DataFrame:

@@ -10,7 +10,6 @@ they wrote.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -136,11 +135,7 @@ def reports_on_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reports_from_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fresh_dir(spark, "reports_from_table")
-    clicks = read_clicks(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_report_folder(clicks, out)
-    finally:
-        clicks.unpersist()
+    write_report_folder(read_clicks(spark, tables_dir), out)
     return read_report_folder(spark, out)
 
 
