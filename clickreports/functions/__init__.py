@@ -1,23 +1,5 @@
 """Column expressions shared by the readers, reports and writers."""
 
-from clickreports.functions.columns import (
-    LONG_TEXT_PATTERN,
-    epoch_day,
-    epoch_hour_start,
-    field_text,
-    is_long_text,
-    join_fields,
-    strict_long,
-    strip_one_cr,
-)
+from clickreports.functions.columns import epoch_day, field_text, join_fields, strip_one_cr
 
-__all__ = [
-    "LONG_TEXT_PATTERN",
-    "epoch_day",
-    "epoch_hour_start",
-    "field_text",
-    "is_long_text",
-    "join_fields",
-    "strict_long",
-    "strip_one_cr",
-]
+__all__ = ["epoch_day", "field_text", "join_fields", "strip_one_cr"]

@@ -1,4 +1,4 @@
-"""Built-in column expressions for strict parsing and plain text output.
+"""Built-in column expressions for log lines, report lines and time buckets.
 
 Everything here is a composition of ``pyspark.sql.functions``, so it stays
 inside whole-stage code generation; no Python runs per row.
@@ -9,34 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An optional minus sign, then one or more ASCII digits, and nothing else.
-# ``\z`` anchors at the very end: Java's ``$`` would also accept a trailing
-# line terminator such as a second carriage return.
-LONG_TEXT_PATTERN = r"^-?[0-9]+\z"
-
 
 def strip_one_cr(line: Column) -> Column:
     """The line without one trailing carriage return, if it has one."""
     return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
-def is_long_text(text: Column) -> Column:
-    """True when ``text`` is an optional '-' and ASCII digits within signed 64-bit.
-
-    Padding, a '+' sign, a decimal point, an empty string and values beyond
-    64 bits are all rejected.  ``try_cast`` alone would accept padded
-    numbers, since Spark trims white space before casting.
-    """
-    return F.coalesce(
-        text.rlike(LONG_TEXT_PATTERN) & text.try_cast("bigint").isNotNull(), F.lit(False)
-    )
-
-
-def strict_long(text: Column) -> Column:
-    """``text`` as a bigint when ``is_long_text`` holds, else null."""
-    return F.when(is_long_text(text), text.try_cast("bigint"))
-
-
 def field_text(value: Column) -> Column:
     """A value as written in a delimited line: plain decimal, null as empty."""
     return F.coalesce(value.cast("string"), F.lit(""))
@@ -65,12 +43,3 @@ def epoch_day(seconds: Column) -> Column:
     return F.date_from_unix_date(
         F.floor((seconds - F.pmod(seconds, F.lit(86400))) / F.lit(86400)).cast("int")
     )
-
-
-def epoch_hour_start(seconds: Column) -> Column:
-    """Start of the UTC hour holding an epoch-seconds value, as a timestamp.
-
-    Flooring on the integer seconds keeps the result independent of the
-    session time zone, and the result is converted to a timestamp at the end.
-    """
-    return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))

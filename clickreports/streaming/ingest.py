@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickreports.plans.log_files import rejected_files
 from clickreports.sources.delimited import number_scanned_lines, scan_text_lines
