@@ -292,3 +292,16 @@ SELECT to_timestamp("date" - ("date" % 3600 + 3600) % 3600) AS window_start, eve
        count(*) AS countEvent
 FROM click_events GROUP BY ALL
 """
+
+PRODUCT_FUNNEL_SQL = """
+SELECT productId,
+       count(*) FILTER (WHERE eventName = 'view') AS views,
+       count(*) FILTER (WHERE eventName = 'add') AS adds,
+       count(*) FILTER (WHERE eventName = 'remove') AS removes,
+       count(*) FILTER (WHERE eventName = 'click') AS clicks,
+       count(*) FILTER (WHERE eventName IS NULL OR eventName NOT IN ('view', 'add', 'remove', 'click')) AS other,
+       CASE WHEN count(*) FILTER (WHERE eventName = 'view') > 0
+            THEN CAST(count(*) FILTER (WHERE eventName = 'add') AS DOUBLE)
+                 / count(*) FILTER (WHERE eventName = 'view') END AS add_per_view
+FROM click_events GROUP BY productId
+"""

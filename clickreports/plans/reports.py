@@ -203,3 +203,29 @@ def approx_top_viewed_products(clicks: DataFrame, share: float = 0.01, event_nam
     """
     views = filter_event(clicks, event_name).select("productId")
     return approx.heavy_hitters(views, "productId", share, "approx_views")
+
+
+def product_funnel(clicks: DataFrame) -> DataFrame:
+    """Per product, rows of each usual event name side by side and adds per view.
+
+    ``productId, views, adds, removes, clicks, other, add_per_view``: names
+    compare exactly, ``other`` counts every other name (null included) and
+    ``add_per_view`` is ``adds / views``, null for products never viewed.
+    One aggregate with conditional counts, partial before the shuffle.
+    """
+
+    def rows_named(name: str) -> Column:
+        return F.count(F.when(F.col("eventName") == F.lit(name), F.lit(1)))
+
+    usual = F.col("eventName").isin(*COMPLETE_EVENTS)
+    per_product = clicks.groupBy("productId").agg(
+        rows_named("view").alias("views"),
+        rows_named("add").alias("adds"),
+        rows_named("remove").alias("removes"),
+        rows_named("click").alias("clicks"),
+        F.count(F.when(usual.isNull() | ~usual, F.lit(1))).alias("other"),
+    )
+    return per_product.withColumn(
+        "add_per_view",
+        F.when(F.col("views") > 0, F.col("adds").cast("double") / F.col("views")),
+    )

@@ -311,3 +311,7 @@ def bind_event_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     return schema.bind_click_columns(
         clean_lines, F.get(fields, 0), F.get(fields, 1), F.get(fields, 2), F.get(fields, 3)
     )
+
+
+def product_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.product_funnel(read_clicks(spark, tables_dir))

@@ -29,6 +29,7 @@ CASES = [
     (q.daily_event_counts, sql.DAILY_EVENT_COUNTS_SQL, False),
     (q.top_complete_users_in_range, sql.TOP_COMPLETE_USERS_IN_RANGE_SQL, True),
     (q.events_as_clicks, sql.EVENTS_AS_CLICKS_SQL, False),
+    (q.product_funnel, sql.PRODUCT_FUNNEL_SQL, False),
 ]
 
 

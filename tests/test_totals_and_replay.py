@@ -46,3 +46,50 @@ def test_replay_survives_a_stop(spark, tables_small, scratch_dir):
     resumed = spark_rows(replay_job_runs(spark, runs, lines, state, launches_per_step=2))
     assert_same_bag(resumed, whole)
     assert_same_bag(spark_rows(replay_job_runs(spark, runs, lines, state)), whole)
+
+
+def _launches(spark, rows):
+    import datetime as dt
+
+    base = dt.datetime(2018, 9, 20, tzinfo=dt.timezone.utc)
+    return spark.createDataFrame(
+        [(run_id, base + dt.timedelta(minutes=minute), variant, args, data_dir)
+         for run_id, minute, variant, args, data_dir in rows],
+        "run_id bigint, requested_at timestamp, variant string, args array<string>, data_dir string",
+    )
+
+
+def test_replay_keeps_the_last_successful_launch_per_folder(spark, scratch_dir):
+    # Log files and launches made up for the test.
+    lines = spark.createDataFrame(
+        [
+            ("a.csv", 1, "h"), ("a.csv", 2, "1|10|view|1"),
+            ("b.csv", 1, "h"), ("b.csv", 2, "1|20|view|2"), ("b.csv", 3, "1|20|add|2"),
+            ("bad.csv", 1, "h"), ("bad.csv", 2, "1|x|view|2"),
+        ],
+        "file_name string, line_no bigint, line string",
+    )
+    runs = _launches(
+        spark,
+        [
+            (1, 0, "v2", ["a.csv"], "/d1"),
+            (2, 1, "v2", ["b.csv"], "/d1"),
+            (3, 2, "v2", ["bad.csv"], "/d1"),
+            (4, 3, "v2", ["a.csv", "x"], "/d1"),
+            (5, 4, "v1", ["a.csv"], "/d1"),
+            (6, 5, "v1", ["missing.csv"], "/d1"),
+            (8, 6, "v2", ["a.csv"], "/d2"),
+            (7, 6, "v2", ["b.csv"], "/d2"),
+            (9, 7, "v2", ["a.csv"], ""),
+            (10, 8, "v2", [" a.csv"], "/d1"),
+        ],
+    )
+    expected = {
+        ("/d1", "v2", "q1", "20|1", 2), ("/d1", "v2", "q2", "add|1", 2), ("/d1", "v2", "q2", "view|1", 2),
+        ("/d1", "v2", "q5", "1", 2),
+        ("/d1", "v1", "q1", "10|1", 5), ("/d1", "v1", "q2", "view|1", 5), ("/d1", "v1", "q5", "1", 5),
+        ("/d2", "v2", "q1", "10|1", 8), ("/d2", "v2", "q2", "view|1", 8), ("/d2", "v2", "q5", "1", 8),
+    }
+    for per_step in (1, 16):
+        result = replay_job_runs(spark, runs, lines, f"{scratch_dir}/s{per_step}", launches_per_step=per_step)
+        assert {tuple(r) for r in result.collect()} == expected
