@@ -31,20 +31,25 @@ def rejected_files(lines: DataFrame) -> DataFrame:
 
 
 def scan_click_log(
-    spark: SparkSession, lines: DataFrame, table_path: str, quarantine_path: str
+    spark: SparkSession,
+    lines: DataFrame,
+    table_path: str,
+    quarantine_path: str,
+    mode: str = "errorifexists",
 ) -> DataFrame:
     """Write clean files' typed rows to ``table_path`` and rejected files to ``quarantine_path``.
 
     The quarantine table is written first; the typed rows then leave out its
     files with an anti join against that small written table instead of
     recomputing the verdicts.  A header-only file is clean and adds no rows.
-    Both writes replace the folders.  Returns the typed table as written:
+    ``mode`` is the write mode of both tables; by default neither may exist
+    yet.  Returns the typed table as written:
     ``file_name, line_no, date, productId, eventName, userId``.
     """
-    rejected_files(lines).write.mode("overwrite").parquet(quarantine_path)
+    rejected_files(lines).write.mode(mode).parquet(quarantine_path)
     rejected = spark.read.parquet(quarantine_path).select("file_name")
     clean = typed_lines(lines).join(rejected, "file_name", "left_anti")
-    clean.select(*TYPED_LINE_COLUMNS).write.mode("overwrite").parquet(table_path)
+    clean.select(*TYPED_LINE_COLUMNS).write.mode(mode).parquet(table_path)
     return spark.read.parquet(table_path).select(*TYPED_LINE_COLUMNS)
 
 

@@ -76,8 +76,8 @@ def replay_job_runs(
         wanted = outcomes.where("ok").select("file_name").distinct()
         file_rows = typed_lines(lines).join(wanted, "file_name", "left_semi")
         reports_per_file(file_rows).select("file_name", "report", "line").write.parquet(reports_folder)
-        record = {"step": 0, "folder": None, "reports": reports_folder, "at": None, "run_id": None}
-        state.publish(record)
+        record = {"folder": None, "reports": reports_folder, "at": None, "run_id": None}
+        state.publish(0, record)
     file_reports = spark.read.parquet(record["reports"])
     steps = 0
     while max_steps is None or steps < max_steps:
@@ -113,8 +113,8 @@ def replay_job_runs(
         folder = state.new_folder(record["step"] + 1)
         kept.select(*FOLDER_COLUMNS).unionByName(written).write.parquet(folder)
         state.publish(
+            record["step"] + 1,
             {
-                "step": record["step"] + 1,
                 "folder": folder,
                 "reports": record["reports"],
                 "at": int(last["at"]),

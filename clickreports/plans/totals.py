@@ -94,7 +94,7 @@ def merge_clean_files(
         folder = state.new_folder(step)
         upserted.write.parquet(f"{folder}/totals")
         merged.unionByName(batch).write.parquet(f"{folder}/merged_files")
-        state.publish({"step": step, "folder": folder})
+        state.publish(step, {"folder": folder})
         steps += 1
     record = state.current()
     if record is None:

@@ -4,9 +4,9 @@ The file source hands every micro-batch whole files (a file is never split
 across batches).  In ``foreachBatch`` the batch's lines are numbered, every
 file is checked against the log format, the typed rows of clean files are
 written to the click table and rejected files, with their first bad line,
-to the quarantine table.  Both writes go to the batch's own partition
-``batch_id=<id>``, so a batch replayed after a restart replaces its own
-output: the checkpointed file log means no file is skipped or repeated.
+to the quarantine table.  Both are written once per batch through
+``BatchOutputs``, so a batch replayed after a restart is written once, and
+the checkpointed file log means no file is skipped or repeated.
 """
 
 from __future__ import annotations
@@ -17,25 +17,28 @@ from pyspark.sql import DataFrame, SparkSession
 from clickreports.plans.log_files import rejected_files
 from clickreports.sources.delimited import number_scanned_lines, scan_text_lines
 from clickreports.sources.log_lines import TYPED_LINE_COLUMNS, typed_lines
-from clickreports.workspace import path_exists
+from clickreports.streaming.batch_outputs import BatchOutputs
 
 TYPED_SCHEMA = (
     "file_name string, line_no bigint, date bigint, productId bigint, eventName string, userId bigint"
 )
 
 
-def ingest_batch_writer(table_path: str, quarantine_path: str):
+def ingest_batch_writer(spark: SparkSession, table_path: str, quarantine_path: str):
     """``foreachBatch`` function for one micro-batch of raw log lines."""
+    table = BatchOutputs(spark, table_path)
+    quarantine = BatchOutputs(spark, quarantine_path)
 
     def write(scanned: DataFrame, batch_id: int) -> None:
+        if table.is_committed(batch_id):
+            return
         lines = number_scanned_lines(scanned).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            rejected = rejected_files(lines)
-            rejected.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
+            rejected = rejected_files(lines).persist(StorageLevel.MEMORY_AND_DISK)
+            quarantine.write(rejected, batch_id)
             clean = typed_lines(lines).join(rejected.select("file_name"), "file_name", "left_anti")
-            clean.select(*TYPED_LINE_COLUMNS).write.mode("overwrite").parquet(
-                f"{table_path}/batch_id={batch_id}"
-            )
+            table.write(clean.select(*TYPED_LINE_COLUMNS), batch_id)
+            rejected.unpersist()
         finally:
             lines.unpersist()
 
@@ -59,7 +62,7 @@ def start_log_ingest(
     writer = (
         scan_text_lines(reader, input_dir)
         .writeStream.option("checkpointLocation", checkpoint_path)
-        .foreachBatch(ingest_batch_writer(table_path, quarantine_path))
+        .foreachBatch(ingest_batch_writer(spark, table_path, quarantine_path))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time
@@ -68,10 +71,8 @@ def start_log_ingest(
 
 
 def ingested_rows(spark: SparkSession, table_path: str) -> DataFrame:
-    """The typed click table written so far, without its batch column."""
-    if not path_exists(spark, table_path):
-        return spark.createDataFrame([], TYPED_SCHEMA)
-    return spark.read.parquet(table_path).select(*TYPED_LINE_COLUMNS)
+    """The typed click table written so far, without its batch columns."""
+    return BatchOutputs(spark, table_path).read(TYPED_SCHEMA).select(*TYPED_LINE_COLUMNS)
 
 
 def run_log_ingest(

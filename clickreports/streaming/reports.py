@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickreports.operators.relational import filter_event, filter_user
 from clickreports.schema import CLICK_SCHEMA
 from clickreports.streaming.result_table import current_rows, start_update_stream
-from clickreports.workspace import path_exists
+from clickreports.streaming.batch_outputs import BatchOutputs
 
 
 def read_click_stream(
@@ -125,19 +125,20 @@ def top_users_writer(spark: SparkSession, table_path: str, min_kinds: int, k: in
     Qualification only ever grows (kinds never decrease), so the new top
     ``k`` is the top ``k`` of the previous one together with the users whose
     kind count changed in this batch and now reaches ``min_kinds``.  Each
-    batch writes its complete top ``k`` as its own partition.
+    batch records its complete top ``k``.
     """
+    outputs = BatchOutputs(spark, table_path)
 
     def write(changed: DataFrame, batch_id: int) -> None:
+        if outputs.is_committed(batch_id):
+            return
         candidates = changed.where(F.col("kinds") >= F.lit(min_kinds)).select("userId")
-        if path_exists(spark, table_path):
-            earlier = spark.read.parquet(table_path).where(F.col("batch_id") < F.lit(batch_id))
-            latest = earlier.agg(F.max("batch_id")).first()[0]
-            if latest is not None:
-                previous = earlier.where(F.col("batch_id") == F.lit(latest)).select("userId")
-                candidates = candidates.unionByName(previous)
+        earlier = [b for b, _ in outputs.committed() if b < batch_id]
+        if earlier:
+            previous = outputs.read("userId bigint", [earlier[-1]]).select("userId")
+            candidates = candidates.unionByName(previous)
         best = candidates.distinct().orderBy(F.col("userId").desc()).limit(k)
-        best.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+        outputs.write(best, batch_id)
 
     return write
 
@@ -156,11 +157,11 @@ def run_complete_users(
         .start()
     )
     query.awaitTermination()
-    if not path_exists(spark, table):
+    outputs = BatchOutputs(spark, table)
+    latest = outputs.last_batch()
+    if latest is None:
         return spark.createDataFrame([], "userId bigint")
-    written = spark.read.parquet(table)
-    latest = written.agg(F.max("batch_id")).first()[0]
-    return written.where(F.col("batch_id") == F.lit(latest)).select("userId").orderBy(F.col("userId").desc())
+    return outputs.read("userId bigint", [latest]).select("userId").distinct().orderBy(F.col("userId").desc())
 
 
 def run_windowed_counts_with_watermark(

@@ -1,12 +1,10 @@
 """A result table that a streaming query keeps current, batch after batch.
 
 A stateful aggregation in update mode emits, per micro-batch, the keys whose
-value changed.  ``foreachBatch`` writes those rows into the partition
-``batch_id=<id>`` of the table.  Writing a partition replaces only that
-batch's own earlier output, so a batch retried after a restart (Spark
-replays it with the same id and the same rows) leaves one copy.  The
-current result is, per key, the row of the highest batch: one aggregate
-over the table, which a later compaction could fold into a snapshot.
+value changed.  ``foreachBatch`` writes those rows once per batch through
+``BatchOutputs``, so a batch Spark replays after a restart is written once.
+The current result is, per key, the row of the highest batch: one aggregate
+over the committed batches.
 
 Progress and aggregation state live in the query's checkpoint folder, so a
 restart resumes after the last committed batch without counting any row
@@ -21,14 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickreports.workspace import path_exists
+from clickreports.streaming.batch_outputs import BatchOutputs
 
 
-def changes_writer(table_path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function appending one batch's changed rows as its own partition."""
+def changes_writer(spark: SparkSession, table_path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function recording one batch's changed rows."""
+    outputs = BatchOutputs(spark, table_path)
 
     def write(changes: DataFrame, batch_id: int) -> None:
-        changes.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+        outputs.write(changes, batch_id)
 
     return write
 
@@ -50,7 +49,7 @@ def start_update_stream(
     writer = (
         aggregated.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(changes_writer(table_path))
+        .foreachBatch(changes_writer(aggregated.sparkSession, table_path))
     )
     if query_name:
         writer = writer.queryName(query_name)
@@ -65,11 +64,9 @@ def current_rows(
     spark: SparkSession, table_path: str, keys: Sequence[str], schema: str
 ) -> DataFrame:
     """Per key, the row written by the latest batch (all columns of ``schema``)."""
-    if not path_exists(spark, table_path):
-        return spark.createDataFrame([], schema)
     names = [part.strip().split(" ")[0] for part in schema.split(",")]
     values = [n for n in names if n not in keys]
-    changes = spark.read.parquet(table_path)
+    changes = BatchOutputs(spark, table_path).read(schema)
     latest = changes.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("_latest")
     )

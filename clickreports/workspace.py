@@ -76,21 +76,27 @@ def read_small_text(spark: SparkSession, path: str) -> str | None:
 
 
 def write_small_text(spark: SparkSession, path: str, text: str) -> None:
-    """Atomically replace a small marker file: write a sibling, then rename it.
+    """Create a small file at ``path`` atomically; it must not exist yet.
 
-    The temporary sibling is made by this call and renamed over the target,
-    so a reader sees either the old or the new contents, never a torn file.
+    The text goes to a temporary sibling made by this call, which is then
+    renamed to ``path``: readers see the whole file or none.  Nothing is
+    ever overwritten or deleted.
     """
     fs, hpath = hadoop_fs(spark, path)
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex[:8]}.tmp")
-    out = fs.create(tmp, True)
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(hpath):
-        # FileSystem.rename does not replace; the marker is this library's own file.
-        fs.delete(hpath, False)
-    if not fs.rename(tmp, hpath):
-        raise OSError(f"could not publish {path}")
+    if fs.exists(hpath) or not fs.rename(tmp, hpath):
+        raise FileExistsError(f"{path} already exists")
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries of a folder (none if it does not exist)."""
+    fs, hpath = hadoop_fs(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
