@@ -55,7 +55,8 @@ class BatchOutputs:
 
     def read(self, schema: str, batches: list[int] | None = None) -> DataFrame:
         """Rows of the committed batches (all, or those listed) with their ``batch_id``."""
-        folders = [f for b, f in self.committed() if batches is None or b in batches]
+        wanted = None if batches is None else set(batches)
+        folders = [f for b, f in self.committed() if wanted is None or b in wanted]
         if not folders:
             return self.spark.createDataFrame([], f"{schema}, batch_id int")
         return (

@@ -87,33 +87,38 @@ def windowed_counts_with_watermark_stream(clicks: DataFrame, delay: str = "1 hou
     )
 
 
-def _run(aggregated: DataFrame, state_root: str) -> None:
-    query = start_update_stream(aggregated, f"{state_root}/result", f"{state_root}/checkpoint")
+def _run_to_result(spark, aggregated: DataFrame, state_root: str, keys: list[str], schema: str) -> DataFrame:
+    table = f"{state_root}/result"
+    query = start_update_stream(aggregated, table, f"{state_root}/checkpoint", keys, schema)
     query.awaitTermination()
+    return current_rows(spark, table, keys, schema)
 
 
 def run_product_views(spark, clicks: DataFrame, state_root: str) -> DataFrame:
-    _run(product_views_stream(clicks), state_root)
-    return current_rows(
-        spark, f"{state_root}/result", ["productId"], "productId bigint, countProductView bigint"
+    return _run_to_result(
+        spark, product_views_stream(clicks), state_root, ["productId"],
+        "productId bigint, countProductView bigint",
     )
 
 
 def run_event_counts(spark, clicks: DataFrame, state_root: str) -> DataFrame:
-    _run(event_counts_stream(clicks), state_root)
-    return current_rows(spark, f"{state_root}/result", ["eventName"], "eventName string, countEvent bigint")
+    return _run_to_result(
+        spark, event_counts_stream(clicks), state_root, ["eventName"], "eventName string, countEvent bigint"
+    )
 
 
 def run_user_event_counts(spark, clicks: DataFrame, state_root: str, user_id: int = 47) -> DataFrame:
-    _run(user_event_counts_stream(clicks, user_id), state_root)
-    return current_rows(spark, f"{state_root}/result", ["eventName"], "eventName string, countEvent bigint")
+    return _run_to_result(
+        spark, user_event_counts_stream(clicks, user_id), state_root, ["eventName"],
+        "eventName string, countEvent bigint",
+    )
 
 
 def run_hourly_event_counts(spark, clicks: DataFrame, state_root: str) -> DataFrame:
-    _run(hourly_event_counts_stream(clicks), state_root)
-    return current_rows(
+    return _run_to_result(
         spark,
-        f"{state_root}/result",
+        hourly_event_counts_stream(clicks),
+        state_root,
         ["window_start", "eventName"],
         "window_start timestamp, eventName string, countEvent bigint",
     )

@@ -30,3 +30,20 @@ def test_a_replayed_batch_is_kept_once(spark, scratch_dir):
     assert sorted(tuple(r) for r in read.collect()) == [(1, "a", 0), (1, "a", 1), (2, "b", 0)]
     assert outputs.last_batch() == 2
     assert [b for b, _ in outputs.committed()] == [0, 1, 2]
+
+
+def test_snapshots_fold_earlier_batches(spark, scratch_dir):
+    from clickreports.streaming.result_table import changes_writer, current_rows
+
+    table = f"{scratch_dir}/table"
+    write = changes_writer(spark, table, ["k"], "k string, n bigint", compact_every=2)
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 1)], [("b", 5)], [("a", 3)]]
+    for batch_id, rows in enumerate(batches):
+        write(spark.createDataFrame(rows, "k string, n bigint"), batch_id)
+    write(spark.createDataFrame([("a", 99)], "k string, n bigint"), 1)
+    assert sorted(tuple(r) for r in current_rows(spark, table, ["k"], "k string, n bigint").collect()) == [
+        ("a", 3), ("b", 5), ("c", 1)
+    ]
+    assert sorted(
+        tuple(r) for r in current_rows(spark, table, ["k"], "k string, n bigint", up_to=2).collect()
+    ) == [("a", 2), ("b", 1), ("c", 1)]
