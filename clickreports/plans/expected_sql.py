@@ -305,3 +305,18 @@ SELECT productId,
                  / count(*) FILTER (WHERE eventName = 'view') END AS add_per_view
 FROM click_events GROUP BY productId
 """
+
+USER_SESSIONS_SQL = """
+WITH gaps AS (
+  SELECT userId, "date", eventName,
+         CASE WHEN "date" - lag("date") OVER (PARTITION BY userId ORDER BY "date") > 1800
+              THEN 1 ELSE 0 END AS starts
+  FROM click_events),
+numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY userId ORDER BY "date"
+                              RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
+  FROM gaps)
+SELECT userId, min("date") AS session_start, max("date") AS session_end, count(*) AS n_events,
+       count(*) FILTER (WHERE eventName = 'view') AS n_views
+FROM numbered GROUP BY userId, session
+"""

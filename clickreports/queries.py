@@ -21,7 +21,7 @@ from clickreports.operators import relational
 from clickreports.plans.report_sql import CLICK_VIEW
 from clickreports.sinks.delimited import SinkTable, write_delimited
 from clickreports.sources.delimited import read_log_lines
-from clickreports.plans import launches, log_files, replay, reports, totals
+from clickreports.plans import launches, log_files, replay, reports, sessions, totals
 from clickreports.plans.report_lines import numbered_report_lines, report_lines
 from clickreports.sources.events import events_as_clicks as _events_as_clicks
 from clickreports.sources.log_lines import clean_file_rows, file_verdicts
@@ -315,3 +315,7 @@ def bind_event_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.product_funnel(read_clicks(spark, tables_dir))
+
+
+def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sessions.user_sessions(read_clicks(spark, tables_dir))

@@ -30,6 +30,7 @@ CASES = [
     (q.top_complete_users_in_range, sql.TOP_COMPLETE_USERS_IN_RANGE_SQL, True),
     (q.events_as_clicks, sql.EVENTS_AS_CLICKS_SQL, False),
     (q.product_funnel, sql.PRODUCT_FUNNEL_SQL, False),
+    (q.user_sessions, sql.USER_SESSIONS_SQL, False),
 ]
 
 
