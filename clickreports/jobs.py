@@ -74,7 +74,7 @@ def check_launch(args: Sequence[str] | None, data_dir: str | None) -> str:
     """
     if args is None or len(args) != 1:
         raise LaunchError(ERROR_ARG_COUNT, "expected exactly one argument, the input file name")
-    if args[0] == "":
+    if not args[0]:
         raise LaunchError(ERROR_EMPTY_ARG, "the input file name is empty")
     if not data_dir:
         raise LaunchError(ERROR_NO_DATA_DIR, "the data folder (DATA_DIR) is not set")

@@ -210,7 +210,7 @@ SELECT run_id, variant,
        CASE WHEN err IS NULL THEN concat(data_dir, '/output_', variant) END AS output_dir,
        err AS error
 FROM (SELECT *, CASE WHEN args IS NULL OR len(args) <> 1 THEN 'arg_count'
-                     WHEN args[1] = '' THEN 'empty_arg'
+                     WHEN coalesce(args[1], '') = '' THEN 'empty_arg'
                      WHEN data_dir IS NULL OR data_dir = '' THEN 'no_data_dir' END AS err
       FROM job_runs)
 """

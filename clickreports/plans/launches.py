@@ -14,10 +14,14 @@ from clickreports.jobs import ERROR_ARG_COUNT, ERROR_EMPTY_ARG, ERROR_NO_DATA_DI
 
 
 def launch_error(args: Column, data_dir: Column) -> Column:
-    """The first failed entry check of a launch, or null: the job's own rules as a column."""
+    """The first failed entry check of a launch, or null: the job's own rules as a column.
+
+    A null argument cannot come from a command line; it is rejected like an
+    empty one.
+    """
     return (
         F.when(args.isNull() | (F.size(args) != F.lit(1)), F.lit(ERROR_ARG_COUNT))
-        .when(F.get(args, 0) == F.lit(""), F.lit(ERROR_EMPTY_ARG))
+        .when(F.coalesce(F.get(args, 0), F.lit("")) == F.lit(""), F.lit(ERROR_EMPTY_ARG))
         .when(data_dir.isNull() | (data_dir == F.lit("")), F.lit(ERROR_NO_DATA_DIR))
     )
 

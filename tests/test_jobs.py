@@ -132,6 +132,7 @@ def test_negative_and_zero_padded_numbers_are_numbers(spark, scratch_dir):
         (["a"], None, "no_data_dir"),
         (["a"], "", "no_data_dir"),
         ([""], None, "empty_arg"),
+        ([None], "/data", "empty_arg"),
     ],
 )
 def test_launch_checks_in_order(args, data_dir, code):
