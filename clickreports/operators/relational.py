@@ -12,6 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickreports.workspace import checkpoint_root
+
 
 def filter_event(clicks: DataFrame, event_name: str = "view") -> DataFrame:
     """Rows whose ``eventName`` equals ``event_name`` exactly (pushed to the scan)."""
@@ -104,6 +106,7 @@ def number_rows(
     per partition (and per group) gives every partition's starting number.
     Neither the whole result nor a whole group ever meets in one task.
     """
+    checkpoint_root(df.sparkSession)
     ordered = df.orderBy(*[F.col(g) for g in group], *order).checkpoint(eager=True)
     with_id = ordered.withColumn("_row_id", F.monotonically_increasing_id()).withColumn(
         "_part", F.shiftright(F.col("_row_id"), 33)
