@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickreports.plans.launches import launch_error
-from clickreports.plans.log_files import reports_per_file
+from clickreports.plans.report_lines import report_lines
 from clickreports.plans.versioned import VersionedState
 from clickreports.sources.log_lines import file_verdicts, typed_lines
 from clickreports.workspace import checkpoint_root
@@ -73,9 +73,13 @@ def replay_job_runs(
     record = state.current()
     if record is None:
         reports_folder = state.new_folder(0) + "-file-reports"
+        # Launched files are clean by definition of "ok", so their good lines
+        # are all their rows.
         wanted = outcomes.where("ok").select("file_name").distinct()
         file_rows = typed_lines(lines).join(wanted, "file_name", "left_semi")
-        reports_per_file(file_rows).select("file_name", "report", "line").write.parquet(reports_folder)
+        report_lines(file_rows, group=["file_name"]).select("file_name", "report", "line").write.parquet(
+            reports_folder
+        )
         record = {"folder": None, "reports": reports_folder, "at": None, "run_id": None}
         state.publish(0, record)
     file_reports = spark.read.parquet(record["reports"])
