@@ -320,3 +320,21 @@ SELECT userId, min("date") AS session_start, max("date") AS session_end, count(*
        count(*) FILTER (WHERE eventName = 'view') AS n_views
 FROM numbered GROUP BY userId, session
 """
+
+CONVERSION_BY_DAY_SQL = """
+WITH known AS (
+  SELECT userId, productId, CAST(to_timestamp("date") AT TIME ZONE 'UTC' AS DATE) AS day,
+         eventName, "date"
+  FROM click_events WHERE productId IS NOT NULL),
+per_user AS (
+  SELECT v.userId, v.day,
+         bool_or(EXISTS (SELECT 1 FROM known a
+                         WHERE a.userId = v.userId AND a.productId = v.productId AND a.day = v.day
+                           AND a.eventName = 'add' AND a."date" >= v.first_view)) AS converted
+  FROM (SELECT userId, productId, day, min("date") AS first_view FROM known
+        WHERE eventName = 'view' GROUP BY ALL) v
+  GROUP BY v.userId, v.day)
+SELECT day, count(*) AS viewers, count(*) FILTER (WHERE converted) AS converters,
+       CAST(count(*) FILTER (WHERE converted) AS DOUBLE) / count(*) AS conversion
+FROM per_user GROUP BY day
+"""

@@ -229,3 +229,37 @@ def product_funnel(clicks: DataFrame) -> DataFrame:
         "add_per_view",
         F.when(F.col("views") > 0, F.col("adds").cast("double") / F.col("views")),
     )
+
+
+def conversion_by_day(clicks: DataFrame) -> DataFrame:
+    """Per UTC day, users who viewed a product and users who then added one they viewed.
+
+    ``day, viewers, converters, conversion``: a user converts on a day when
+    they add a product at or after their first view of that same product on
+    that day.  Only rows with a product id count; names compare exactly.
+    ``conversion`` is ``converters / viewers``.
+
+    Three grouped aggregates, each partial before its shuffle: first view
+    and last add per (user, product, day), then per (user, day), then per
+    day; no join and no per-user ordering.
+    """
+    known = clicks.where(F.col("productId").isNotNull()).select(
+        "userId",
+        "productId",
+        epoch_day(F.col("date")).alias("day"),
+        F.when(F.col("eventName") == F.lit("view"), F.col("date")).alias("_view_at"),
+        F.when(F.col("eventName") == F.lit("add"), F.col("date")).alias("_add_at"),
+    )
+    per_product = known.groupBy("userId", "productId", "day").agg(
+        F.min("_view_at").alias("_first_view"), F.max("_add_at").alias("_last_add")
+    )
+    per_user = (
+        per_product.where(F.col("_first_view").isNotNull())
+        .groupBy("userId", "day")
+        .agg(F.max((F.col("_last_add") >= F.col("_first_view")).cast("int")).alias("_converted"))
+    )
+    per_day = per_user.groupBy("day").agg(
+        F.count(F.lit(1)).alias("viewers"),
+        F.sum(F.coalesce(F.col("_converted"), F.lit(0))).cast("long").alias("converters"),
+    )
+    return per_day.withColumn("conversion", F.col("converters").cast("double") / F.col("viewers"))

@@ -319,3 +319,7 @@ def product_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.user_sessions(read_clicks(spark, tables_dir))
+
+
+def conversion_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.conversion_by_day(read_clicks(spark, tables_dir))

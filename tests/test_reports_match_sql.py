@@ -31,6 +31,7 @@ CASES = [
     (q.events_as_clicks, sql.EVENTS_AS_CLICKS_SQL, False),
     (q.product_funnel, sql.PRODUCT_FUNNEL_SQL, False),
     (q.user_sessions, sql.USER_SESSIONS_SQL, False),
+    (q.conversion_by_day, sql.CONVERSION_BY_DAY_SQL, False),
 ]
 
 
