@@ -39,7 +39,6 @@ ERROR_EMPTY_ARG = "empty_arg"
 ERROR_NO_DATA_DIR = "no_data_dir"
 
 
-
 def file_order(report: str) -> list:
     """Order of the lines inside a written report file.
 
@@ -167,7 +166,11 @@ def run_concurrently(action, names: Sequence[str]) -> None:
 
 
 def read_report_folder(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The lines of a report folder: ``report``, ``line``, ``pos`` (place in its file)."""
+    """The lines of a report folder: ``report``, ``line``, ``pos``.
+
+    ``pos`` is the line's place in its file; with one file per report (the
+    default) that is its place in the report.
+    """
     lines = read_log_lines(spark, [f"{out_dir}/{name}" for name in REPORT_NAMES], with_path=True)
     return lines.select(
         F.regexp_extract("file_path", r"/(q[1-5])/[^/]+$", 1).alias("report"),
