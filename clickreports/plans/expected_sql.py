@@ -338,3 +338,9 @@ SELECT day, count(*) AS viewers, count(*) FILTER (WHERE converted) AS converters
        CAST(count(*) FILTER (WHERE converted) AS DOUBLE) / count(*) AS conversion
 FROM per_user GROUP BY day
 """
+
+ACTIVE_USERS_BY_HOUR_SQL = """
+SELECT to_timestamp("date" - (("date" % 3600) + 3600) % 3600) AS hour_start,
+       count(DISTINCT userId) AS users
+FROM click_events GROUP BY 1
+"""

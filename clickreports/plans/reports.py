@@ -263,3 +263,16 @@ def conversion_by_day(clicks: DataFrame) -> DataFrame:
         F.sum(F.coalesce(F.col("_converted"), F.lit(0))).cast("long").alias("converters"),
     )
     return per_day.withColumn("conversion", F.col("converters").cast("double") / F.col("viewers"))
+
+
+def active_users_by_hour(clicks: DataFrame) -> DataFrame:
+    """Distinct users per UTC hour of event time: ``hour_start, users``.
+
+    Late rows count in the hour of their own time.  The (hour, user) pairs
+    are de-duplicated on the map side first, then counted per hour.
+    """
+    seconds = F.col("date") - F.pmod(F.col("date"), F.lit(3600))
+    pairs = clicks.select(seconds.alias("_hour"), "userId").distinct()
+    return pairs.groupBy("_hour").agg(F.count(F.lit(1)).alias("users")).select(
+        F.timestamp_seconds("_hour").alias("hour_start"), "users"
+    )

@@ -323,3 +323,7 @@ def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def conversion_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.conversion_by_day(read_clicks(spark, tables_dir))
+
+
+def active_users_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.active_users_by_hour(read_clicks(spark, tables_dir))

@@ -32,6 +32,7 @@ CASES = [
     (q.product_funnel, sql.PRODUCT_FUNNEL_SQL, False),
     (q.user_sessions, sql.USER_SESSIONS_SQL, False),
     (q.conversion_by_day, sql.CONVERSION_BY_DAY_SQL, False),
+    (q.active_users_by_hour, sql.ACTIVE_USERS_BY_HOUR_SQL, False),
 ]
 
 
