@@ -344,3 +344,13 @@ SELECT to_timestamp("date" - (("date" % 3600) + 3600) % 3600) AS hour_start,
        count(DISTINCT userId) AS users
 FROM click_events GROUP BY 1
 """
+
+TOP_PRODUCTS_PER_DAY_SQL = """
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY countProductView DESC, productId)
+                 AS INTEGER) AS rank,
+       productId, countProductView
+FROM (SELECT CAST(to_timestamp("date") AT TIME ZONE 'UTC' AS DATE) AS day, productId,
+             count(*) AS countProductView
+      FROM click_events WHERE eventName = 'view' AND productId IS NOT NULL GROUP BY ALL)
+QUALIFY rank <= 5
+"""

@@ -33,6 +33,7 @@ from clickreports.operators.relational import (
     having_min_kinds,
     kinds_per_user,
     top_k,
+    top_k_per_group,
 )
 
 COMPLETE_EVENTS = ("view", "add", "remove", "click")
@@ -276,3 +277,24 @@ def active_users_by_hour(clicks: DataFrame) -> DataFrame:
     return pairs.groupBy("_hour").agg(F.count(F.lit(1)).alias("users")).select(
         F.timestamp_seconds("_hour").alias("hour_start"), "users"
     )
+
+
+def top_products_per_day(clicks: DataFrame, k: int = 5, event_name: str = "view") -> DataFrame:
+    """The ``k`` most viewed products of each UTC day: ``day, rank, productId, countProductView``.
+
+    Ties go to the lower product id; rows without a product id are left
+    out.  The per-day ranking keeps at most ``k`` rows per day in every task
+    before its shuffle, so a day or product holding much of the log does
+    not gather in one task.
+    """
+    views = count_by_key(
+        filter_event(clicks, event_name)
+        .where(F.col("productId").isNotNull())
+        .select(epoch_day(F.col("date")).alias("day"), "productId"),
+        ["day", "productId"],
+        "countProductView",
+    )
+    order = [F.col("countProductView").desc(), F.col("productId").asc()]
+    return top_k_per_group(views, ["day"], order, k, "rank").select(
+        "day", "rank", "productId", "countProductView"
+    )

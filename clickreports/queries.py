@@ -327,3 +327,7 @@ def conversion_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def active_users_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.active_users_by_hour(read_clicks(spark, tables_dir))
+
+
+def top_products_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.top_products_per_day(read_clicks(spark, tables_dir))

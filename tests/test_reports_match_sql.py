@@ -33,6 +33,7 @@ CASES = [
     (q.user_sessions, sql.USER_SESSIONS_SQL, False),
     (q.conversion_by_day, sql.CONVERSION_BY_DAY_SQL, False),
     (q.active_users_by_hour, sql.ACTIVE_USERS_BY_HOUR_SQL, False),
+    (q.top_products_per_day, sql.TOP_PRODUCTS_PER_DAY_SQL, False),
 ]
 
 
