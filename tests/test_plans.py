@@ -49,3 +49,10 @@ def test_no_python_in_report_plans(spark, tables_small):
         plan = physical(query(spark, tables_small))
         for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas"):
             assert marker not in plan
+
+
+def test_sessions_never_window_rows_by_user_alone(spark, tables_small):
+    plan = physical(q.user_sessions(spark, tables_small))
+    row_windows = [line for line in plan.split("\n") if "Window [" in line and "date#" in line]
+    assert row_windows
+    assert all("_piece" in line for line in row_windows)
