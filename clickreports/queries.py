@@ -25,9 +25,9 @@ from clickreports.sinks.delimited import SinkTable, write_delimited
 from clickreports.sources.delimited import read_log_lines
 from clickreports.sources.events import events_as_clicks as _events_as_clicks
 from clickreports.sources.log_lines import clean_file_rows, file_verdicts
-from clickreports.sources.tables import read_clicks, read_log_line_table, read_table
+from clickreports.sources.tables import read_clicks, read_log_line_table, read_table, table_path
 from clickreports.streaming import reports as streams
-from clickreports.workspace import fresh_dir
+from clickreports.workspace import fresh_dir, is_folder
 
 # Default range of ``top_complete_users_in_range``: the first week of the
 # log, 2018-09-01 00:00 UTC (included) to 2018-09-08 00:00 UTC (excluded).
@@ -181,6 +181,10 @@ def approx_top_viewed_products(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def _click_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The click table as a stream, whether it is one file or a folder of files."""
+    table = table_path(tables_dir, "click_events")
+    if is_folder(spark, table):
+        return streams.read_click_stream(spark, table, "*")
     return streams.read_click_stream(spark, tables_dir, "click_events.parquet")
 
 

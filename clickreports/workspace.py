@@ -2,14 +2,12 @@
 
 Everything a job writes for itself goes under the shared folder the cluster
 names in ``spark.checkpoint.dir``, so that it survives the loss of any
-executor and every executor can read it.  Only when the setting is absent,
-as in a local session, a fresh local folder is set as the checkpoint
-directory.
+executor and every executor can read it.  Without that setting, it goes under
+the user's home folder in the cluster's default file system.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,7 +16,11 @@ _CONF_KEY = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, setting a local one only if none is set."""
+    """The session's checkpoint folder; one in the home folder if none is set.
+
+    On a cluster whose default file system is local, executors could not read
+    each other's files, so the setting is required there.
+    """
     configured = spark.conf.get(_CONF_KEY, None)
     if configured:
         _ensure_context_checkpoint(spark, configured)
@@ -26,10 +28,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return str(current.get()).rstrip("/")
-    local = tempfile.mkdtemp(prefix="clickreports-")
-    spark.conf.set(_CONF_KEY, local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    jvm = spark.sparkContext._jvm
+    fs = jvm.org.apache.hadoop.fs.FileSystem.get(spark.sparkContext._jsc.hadoopConfiguration())
+    is_one_machine = spark.sparkContext.master.split("[")[0] == "local"
+    if fs.getScheme() == "file" and not is_one_machine:
+        raise ValueError(f"{_CONF_KEY} must name a folder that all executors share")
+    folder = f"{fs.getHomeDirectory().toString().rstrip('/')}/.clickreports"
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
 
 
 def _ensure_context_checkpoint(spark: SparkSession, folder: str) -> None:
@@ -50,9 +56,9 @@ def hadoop_fs(spark: SparkSession, path: str):
     return fs, hpath
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+def is_folder(spark: SparkSession, path: str) -> bool:
     fs, hpath = hadoop_fs(spark, path)
-    return bool(fs.exists(hpath))
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
 def read_small_text(spark: SparkSession, path: str) -> str | None:
