@@ -1,5 +1,5 @@
 """Column expressions shared by the readers, reports and writers."""
 
-from clickreports.functions.columns import epoch_day, field_text, join_fields, strip_one_cr
+from clickreports.functions.columns import calendar_seconds, epoch_day, field_text, join_fields, strip_one_cr
 
-__all__ = ["epoch_day", "field_text", "join_fields", "strip_one_cr"]
+__all__ = ["calendar_seconds", "epoch_day", "field_text", "join_fields", "strip_one_cr"]

@@ -34,12 +34,18 @@ def join_fields(*values: Column) -> Column:
     return F.concat(*parts)
 
 
+# Epoch seconds of 0001-01-01 and of 10000-01-01.
+FIRST_SECOND, END_SECOND = -62135596800, 253402300800
+
+
+def calendar_seconds(seconds: Column) -> Column:
+    """Epoch seconds within the years 1 to 9999, else null: no date stands for them."""
+    return F.when((seconds >= FIRST_SECOND) & (seconds < END_SECOND), seconds)
+
+
 def epoch_day(seconds: Column) -> Column:
     """UTC calendar date of an epoch-seconds value (negative: days before 1970).
 
-    Computed with integer floor division, so the session time zone plays no
-    part.
+    Null outside the years 1 to 9999.  The session time zone plays no part.
     """
-    return F.date_from_unix_date(
-        F.floor((seconds - F.pmod(seconds, F.lit(86400))) / F.lit(86400)).cast("int")
-    )
+    return F.date_from_unix_date(F.floor(calendar_seconds(seconds) / F.lit(86400)).cast("int"))

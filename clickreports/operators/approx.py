@@ -23,7 +23,10 @@ from pyspark.sql import functions as F
 
 DISTINCT_LG_K = 14
 QUANTILE_ACCURACY = 10_000
-TOP_ITEMS_TRACKED = 10_000
+#: Items a heavy-hitter sketch tracks for every value that it may report.
+TRACKED_PER_ITEM = 50
+#: The most items that a sketch can track; enough for shares from 0.00002 on.
+MOST_TRACKED = 1_000_000
 
 
 def approx_distinct(column: str, lg_config_k: int = DISTINCT_LG_K) -> Column:
@@ -57,13 +60,12 @@ def approx_quantiles(
 
 def heavy_hitters(
     df: DataFrame, column: str, share: float, count_name: str = "approx_count",
-    items_tracked: int = TOP_ITEMS_TRACKED,
 ) -> DataFrame:
     """Values of ``column`` holding at least ``share`` of the non-null rows, in one pass.
 
     Let T be the number of non-null values and c(v) each value's count.  The
     sketch's count error is far below ``share * T / 4`` (it tracks
-    ``items_tracked`` items), so reporting values whose estimate reaches
+    ``100 / share`` items), so reporting values whose estimate reaches
     ``3/4 * share * T`` returns every value with c(v) >= share*T and none
     with c(v) < share*T/2.  At most ``1 / (3/4 * share)`` values can reach
     that, and the sketch is asked for ``ceil(2 / share)`` of them.  T is
@@ -71,7 +73,7 @@ def heavy_hitters(
     """
     k = math.ceil(2 / share)
     top = df.where(F.col(column).isNotNull()).agg(
-        F.expr(f"approx_top_k(`{column}`, {k}, {int(items_tracked)})").alias("top"),
+        F.expr(f"approx_top_k(`{column}`, {k}, {min(k * TRACKED_PER_ITEM, MOST_TRACKED)})").alias("top"),
         F.count(F.lit(1)).alias("total"),
     )
     items = top.select(F.explode("top").alias("t"), "total")

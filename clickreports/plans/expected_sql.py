@@ -354,3 +354,33 @@ FROM (SELECT CAST(to_timestamp("date") AT TIME ZONE 'UTC' AS DATE) AS day, produ
       FROM click_events WHERE eventName = 'view' AND productId IS NOT NULL GROUP BY ALL)
 QUALIFY rank <= 5
 """
+
+_ACTIVE_DAYS = """
+WITH days AS (
+  SELECT DISTINCT userId, CAST(to_timestamp("date") AT TIME ZONE 'UTC' AS DATE) AS day
+  FROM click_events WHERE "date" >= -62135596800 AND "date" < 253402300800),
+cohorts AS (SELECT userId, day, min(day) OVER (PARTITION BY userId) AS cohort_day FROM days)
+"""
+
+RETURNING_USERS_BY_DAY_SQL = _ACTIVE_DAYS + """
+SELECT day, count(*) FILTER (WHERE day > cohort_day) AS returning_users FROM cohorts GROUP BY day
+"""
+
+RETENTION_BY_COHORT_SQL = _ACTIVE_DAYS + """
+SELECT cohort_day, CAST(day - cohort_day AS INTEGER) AS days_later, count(*) AS users,
+       count(*) / (SELECT count(*) FROM cohorts s WHERE s.day = c.cohort_day AND s.cohort_day = s.day) AS rate
+FROM cohorts c GROUP BY cohort_day, day
+"""
+
+NEXT_EVENT_COUNTS_SQL = """
+SELECT eventName, nextEventName, count(*) AS n
+FROM (SELECT eventName, lead(eventName) OVER own AS nextEventName, lead("date") OVER own AS next_date
+      FROM click_events WINDOW own AS (PARTITION BY userId ORDER BY "date", eventName NULLS FIRST))
+WHERE next_date IS NOT NULL GROUP BY ALL
+"""
+
+OPEN_CARTS_SQL = """
+SELECT userId, productId, max("date") FILTER (WHERE eventName = 'add') AS lastAdded
+FROM click_events WHERE productId IS NOT NULL GROUP BY userId, productId
+HAVING lastAdded > coalesce(max("date") FILTER (WHERE eventName = 'remove'), lastAdded - 1)
+"""

@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickreports.functions.columns import epoch_day
+from clickreports.functions.columns import calendar_seconds, epoch_day
 from clickreports.operators import approx
 from clickreports.operators.relational import (
     count_by_key,
@@ -269,10 +269,12 @@ def conversion_by_day(clicks: DataFrame) -> DataFrame:
 def active_users_by_hour(clicks: DataFrame) -> DataFrame:
     """Distinct users per UTC hour of event time: ``hour_start, users``.
 
-    Late rows count in the hour of their own time.  The (hour, user) pairs
+    Late rows count in the hour of their own time, and rows outside the years 1 to
+    9999 under a null hour.  The (hour, user) pairs
     are de-duplicated on the map side first, then counted per hour.
     """
-    seconds = F.col("date") - F.pmod(F.col("date"), F.lit(3600))
+    date = calendar_seconds(F.col("date"))
+    seconds = date - F.pmod(date, F.lit(3600))
     pairs = clicks.select(seconds.alias("_hour"), "userId").distinct()
     return pairs.groupBy("_hour").agg(F.count(F.lit(1)).alias("users")).select(
         F.timestamp_seconds("_hour").alias("hour_start"), "users"

@@ -7,24 +7,15 @@ session: ``userId, session_start, session_end`` (epoch seconds),
 
 A window over each user's rows would sort all of one user's rows in one
 task; one user may hold a large share of the log.  The rows are therefore
-cut into (user, time bucket) pieces of ``bucket`` seconds:
-
-1. within a piece, a row starts a session when the previous row of the piece
-   is more than ``gap`` seconds earlier;
-2. a small table with one row per piece (first and last time, number of
-   starts inside) decides whether each piece's first row starts a session,
-   by comparing with the last time of the user's previous piece, and sums
-   the starts of earlier pieces into a session-number offset;
-3. rows get ``offset + starts so far in the piece`` as their session number
-   and are aggregated per (user, session), partially before the shuffle, so
-   a long session spread over many pieces is combined like any count.
-
-The per-piece table grows with the time span, not with the rows of a user.
+cut into (user, time bucket) pieces of ``bucket`` seconds.  Each piece is
+split into sessions of its own, and those that continue across the edge of a
+piece are merged afterwards, from one row per piece and session.  The clicks
+are shuffled once, and what is ordered by user grows with the time span only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -33,41 +24,37 @@ def user_sessions(clicks: DataFrame, gap: int = 1800, bucket: int = 3600) -> Dat
     rows = clicks.select(
         "userId",
         "date",
-        F.coalesce(F.col("eventName") == F.lit("view"), F.lit(False)).cast("int").alias("_view"),
+        F.coalesce(F.col("eventName") == F.lit("view"), F.lit(False)).cast("long").alias("_view"),
         F.floor(F.col("date") / F.lit(bucket)).cast("long").alias("_piece"),
     )
-    in_piece = Window.partitionBy("userId", "_piece").orderBy("date")
-    previous = F.lag("date").over(in_piece)
-    marked = rows.withColumn(
-        "_starts_inside", (previous.isNotNull() & (F.col("date") - previous > F.lit(gap))).cast("int")
-    ).withColumn(
-        "_starts_so_far",
-        # A range frame gives rows with equal times the same count, whatever
-        # order the sort leaves them in.
-        F.sum("_starts_inside").over(in_piece.rangeBetween(Window.unboundedPreceding, Window.currentRow)),
-    )
-    pieces = marked.groupBy("userId", "_piece").agg(
-        F.min("date").alias("_first"), F.max("date").alias("_last"), F.sum("_starts_inside").alias("_inside")
+    parts = _numbered(rows, ["userId", "_piece"], "date", "date", gap).groupBy(
+        "userId", "_piece", "_session"
+    ).agg(
+        F.min("date").alias("_start"),
+        F.max("date").alias("_end"),
+        F.count(F.lit(1)).alias("_events"),
+        F.sum("_view").alias("_views"),
     )
-    by_user = Window.partitionBy("userId").orderBy("_piece")
-    earlier_last = F.lag("_last").over(by_user)
-    pieces = pieces.withColumn(
-        "_opens", (earlier_last.isNull() | (F.col("_first") - earlier_last > F.lit(gap))).cast("int")
-    ).withColumn(
-        "_offset",
-        F.sum(F.col("_opens") + F.col("_inside")).over(
-            by_user.rowsBetween(Window.unboundedPreceding, -1)
-        ),
+    return (
+        _numbered(parts.drop("_session"), ["userId"], "_start", "_end", gap)
+        .groupBy("userId", "_session")
+        .agg(
+            F.min("_start").alias("session_start"),
+            F.max("_end").alias("session_end"),
+            F.sum("_events").alias("n_events"),
+            F.sum("_views").alias("n_views"),
+        )
+        .drop("_session")
     )
-    numbered = marked.join(
-        pieces.select("userId", "_piece", "_opens", "_offset"), ["userId", "_piece"]
-    ).withColumn(
-        "_session",
-        F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_opens") + F.col("_starts_so_far"),
-    )
-    return numbered.groupBy("userId", "_session").agg(
-        F.min("date").alias("session_start"),
-        F.max("date").alias("session_end"),
-        F.count(F.lit(1)).alias("n_events"),
-        F.sum("_view").cast("long").alias("n_views"),
-    ).select("userId", "session_start", "session_end", "n_events", "n_views")
+
+
+def _numbered(rows: DataFrame, group: list[str], start: str, end: str, gap: int) -> DataFrame:
+    """``rows`` with ``_session``, which counts the idle gaps before a row in its group."""
+    in_order = Window.partitionBy(*group).orderBy(start)
+    idle: Column = F.try_subtract(F.col(start), F.lag(end).over(in_order))
+    is_first = F.row_number().over(in_order) == 1
+    # A difference too large for 64 bits is a gap as well.
+    opens = (~is_first & F.coalesce(idle > gap, F.lit(True))).cast("int")
+    # A range frame gives rows with equal times the same number.
+    so_far = in_order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumn("_opens", opens).withColumn("_session", F.sum("_opens").over(so_far)).drop("_opens")

@@ -18,7 +18,7 @@ from clickreports import schema
 from clickreports.functions.columns import strip_one_cr
 from clickreports.jobs import file_order, read_report_folder, write_report_folder
 from clickreports.operators import relational
-from clickreports.plans import launches, log_files, replay, reports, sessions, totals
+from clickreports.plans import behaviour, launches, log_files, replay, reports, sessions, totals
 from clickreports.plans.report_lines import numbered_report_lines, report_lines
 from clickreports.plans.report_sql import CLICK_VIEW
 from clickreports.sinks.delimited import SinkTable, write_delimited
@@ -335,3 +335,19 @@ def active_users_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_products_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_products_per_day(read_clicks(spark, tables_dir))
+
+
+def returning_users_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.returning_users_by_day(read_clicks(spark, tables_dir))
+
+
+def retention_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.retention_by_cohort(read_clicks(spark, tables_dir))
+
+
+def next_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.next_event_counts(read_clicks(spark, tables_dir))
+
+
+def open_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.open_carts(read_clicks(spark, tables_dir))

@@ -37,9 +37,12 @@ def json_integer_k(props: Column) -> Column:
     """The integer under key ``k`` of a JSON object text, else null.
 
     ``from_json`` with a bigint field rejects strings, decimals, booleans and
-    numbers beyond 64 bits, and yields null for text that is not JSON.
+    numbers beyond 64 bits.  It also reads an object with other text after it,
+    so the text must stand as the one element of an array, too.
     """
-    return F.from_json(props, "k BIGINT").getField("k")
+    number = F.from_json(props, "k BIGINT", {"allowSingleQuotes": "false"}).getField("k")
+    elements = F.json_array_length(F.concat(F.lit("["), props, F.lit("]")))
+    return F.when(elements == 1, number)
 
 
 def events_as_clicks(events: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clickreports.functions.columns import calendar_seconds
 from clickreports.operators.relational import filter_event, filter_user
 from clickreports.schema import CLICK_SCHEMA
 from clickreports.streaming.batch_outputs import BatchOutputs
@@ -38,7 +39,7 @@ def read_click_stream(
 
 def event_time(clicks: DataFrame) -> DataFrame:
     """Add ``event_time``, the ``date`` seconds as a timestamp."""
-    return clicks.withColumn("event_time", F.timestamp_seconds(F.col("date")))
+    return clicks.withColumn("event_time", F.timestamp_seconds(calendar_seconds(F.col("date"))))
 
 
 def product_views_stream(clicks: DataFrame, event_name: str = "view") -> DataFrame:

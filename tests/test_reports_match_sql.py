@@ -34,6 +34,10 @@ CASES = [
     (q.conversion_by_day, sql.CONVERSION_BY_DAY_SQL, False),
     (q.active_users_by_hour, sql.ACTIVE_USERS_BY_HOUR_SQL, False),
     (q.top_products_per_day, sql.TOP_PRODUCTS_PER_DAY_SQL, False),
+    (q.returning_users_by_day, sql.RETURNING_USERS_BY_DAY_SQL, False),
+    (q.retention_by_cohort, sql.RETENTION_BY_COHORT_SQL, False),
+    (q.next_event_counts, sql.NEXT_EVENT_COUNTS_SQL, False),
+    (q.open_carts, sql.OPEN_CARTS_SQL, False),
 ]
 
 

@@ -102,6 +102,8 @@ def test_events_adapter(spark):
         (5, dt.datetime(2024, 1, 2), 9, "click", None),
         (6, dt.datetime(2024, 1, 2), 9, "click", '{"j": 1}'),
         (7, dt.datetime(2024, 1, 2), 9, "click", '{"k": 99999999999999999999}'),
+        (8, dt.datetime(2024, 1, 2), 9, "click", '{"k": 5} xyz'),
+        (9, dt.datetime(2024, 1, 2), 9, "click", "{'k': 5}"),
     ]
     events = spark.createDataFrame(
         rows, "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, props string"
@@ -115,4 +117,6 @@ def test_events_adapter(spark):
         (1704153600, None, "click", 9),
         (1704153600, None, "click", 9),
         (1704153600, None, "click", 9),
+        (1704153600, None, "click", 9),
+        (1704153600, None, "click", 9),
     ]
