@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickreports.operators.joins import measured
 from clickreports.plans.report_lines import numbered_report_lines, report_lines
-from clickreports.sources.log_lines import TYPED_LINE_COLUMNS, file_verdicts, typed_lines
+from clickreports.sources.log_lines import TYPED_LINE_COLUMNS, file_verdicts, parse_lines, typed_lines
 
 QUARANTINE_COLUMNS = ("file_name", "n_lines", "first_bad_line", "reason", "line")
 
@@ -21,13 +22,13 @@ QUARANTINE_COLUMNS = ("file_name", "n_lines", "first_bad_line", "reason", "line"
 def rejected_files(lines: DataFrame) -> DataFrame:
     """One row per file with a bad line: ``file_name, n_lines, first_bad_line, reason, line``.
 
-    ``line`` is the first bad line's raw text, carriage return included.  The
-    verdicts are one hash aggregate; the text of each rejected file's first
-    bad line is then joined back (one row per rejected file).
+    ``line`` is the first bad line's raw text, carriage return included.  Only bad
+    lines' texts are looked at for it, and both sides of the join have one row per file.
     """
     verdicts = file_verdicts(lines).where(~F.col("ok"))
-    texts = lines.select("file_name", F.col("line_no").alias("first_bad_line"), "line")
-    return verdicts.join(texts, ["file_name", "first_bad_line"], "left").select(*QUARANTINE_COLUMNS)
+    bad_lines = parse_lines(lines).where(F.col("reason_code").isNotNull())
+    texts = bad_lines.groupBy("file_name").agg(F.min_by("line", "line_no").alias("line"))
+    return verdicts.join(texts, "file_name").select(*QUARANTINE_COLUMNS)
 
 
 def scan_click_log(
@@ -47,7 +48,7 @@ def scan_click_log(
     ``file_name, line_no, date, productId, eventName, userId``.
     """
     rejected_files(lines).write.mode(mode).parquet(quarantine_path)
-    rejected = spark.read.parquet(quarantine_path).select("file_name")
+    rejected = measured(spark.read.parquet(quarantine_path).select("file_name"))
     clean = typed_lines(lines).join(rejected, "file_name", "left_anti")
     clean.select(*TYPED_LINE_COLUMNS).write.mode(mode).parquet(table_path)
     return spark.read.parquet(table_path).select(*TYPED_LINE_COLUMNS)

@@ -7,16 +7,10 @@ successful launch replaces all five reports of its folder
 ``(data_dir, variant)`` with those of its file, and a failed one changes
 nothing.
 
-The replay advances through the launches in order, a step of
-``launches_per_step`` at a time.  Within a step only the last successful
-launch of each folder decides that folder, exactly as if its launches had
-run one by one.  After every step the whole folder state and the position
-reached are published together (see ``plans.versioned``); a restarted replay
-resumes after the last published launch and ends in the same state, and
-nothing is ever appended twice.
-
-The reports of every file that some successful launch names are computed
-once, grouped by file, and stored with the state, so each step is a join.
+What a launch does depends on no other launch, so the outcome of each is decided on
+its own and recorded once, with its place in the order.  A folder then holds the
+reports of its last successful launch.  A restart leaves out the launches recorded
+before.  The reports themselves are computed once, for the files that remain.
 """
 
 from __future__ import annotations
@@ -24,14 +18,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickreports.operators.joins import measured
 from clickreports.plans.launches import launch_error
 from clickreports.plans.report_lines import report_lines
 from clickreports.plans.versioned import VersionedState
 from clickreports.sources.log_lines import file_verdicts, typed_lines
-from clickreports.workspace import checkpoint_root
 
 FOLDER_COLUMNS = ("data_dir", "variant", "report", "line", "run_id")
-_FOLDER_SCHEMA = "data_dir string, variant string, report string, line string, run_id bigint"
 
 
 def launch_outcomes(job_runs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -52,81 +45,42 @@ def launch_outcomes(job_runs: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def record_launches(
+    spark: SparkSession, job_runs: DataFrame, lines: DataFrame, state_root: str
+) -> DataFrame:
+    """The outcomes of all launches, those recorded under ``state_root`` before included."""
+    state = VersionedState(spark, state_root)
+    record = state.current()
+    done = spark.read.parquet(record["folder"]) if record else None
+    if record:
+        job_runs = job_runs.join(measured(done.select("run_id")), "run_id", "left_anti")
+        if job_runs.isEmpty():
+            return done
+    outcomes = launch_outcomes(job_runs, lines)
+    step = record["step"] + 1 if record else 0
+    folder = state.new_folder(step)
+    (done.unionByName(outcomes) if record else outcomes).orderBy("at", "run_id").write.parquet(folder)
+    state.publish(step, {"folder": folder})
+    return spark.read.parquet(folder)
+
+
 def replay_job_runs(
-    spark: SparkSession,
-    job_runs: DataFrame,
-    lines: DataFrame,
-    state_root: str,
-    launches_per_step: int = 16,
-    max_steps: int | None = None,
+    spark: SparkSession, job_runs: DataFrame, lines: DataFrame, state_root: str
 ) -> DataFrame:
     """Final contents of every written output folder after replaying all launches.
 
     Output ``data_dir, variant, report, line, run_id`` (the launch that wrote
-    the line).  ``max_steps`` stops early; calling again resumes.
+    the line).
     """
-    state = VersionedState(spark, state_root)
-    checkpoint_root(spark)
-    # One row per launch, computed once (it needs every file's verdict) and
-    # checkpointed so the steps below never re-read the lines.
-    outcomes = launch_outcomes(job_runs, lines).checkpoint()
-    record = state.current()
-    if record is None:
-        reports_folder = state.new_folder(0) + "-file-reports"
-        # Launched files are clean by definition of "ok", so their good lines
-        # are all their rows.
-        wanted = outcomes.where("ok").select("file_name").distinct()
-        file_rows = typed_lines(lines).join(wanted, "file_name", "left_semi")
-        report_lines(file_rows, group=["file_name"]).select("file_name", "report", "line").write.parquet(
-            reports_folder
-        )
-        record = {"folder": None, "reports": reports_folder, "at": None, "run_id": None}
-        state.publish(0, record)
-    file_reports = spark.read.parquet(record["reports"])
-    steps = 0
-    while max_steps is None or steps < max_steps:
-        record = state.current()
-        pending = outcomes
-        if record["at"] is not None:
-            done = F.struct(F.lit(record["at"]).cast("long"), F.lit(record["run_id"]).cast("long"))
-            pending = outcomes.where(F.struct("at", "run_id") > done)
-        # Only the position of the step's last launch comes to the driver.
-        last = (
-            pending.orderBy("at", "run_id")
-            .limit(launches_per_step)
-            .agg(F.max(F.struct("at", "run_id")).alias("last"))
-            .first()["last"]
-        )
-        if last is None:
-            break
-        reached = F.struct(F.lit(last["at"]).cast("long"), F.lit(last["run_id"]).cast("long"))
-        step_launches = pending.where(F.struct("at", "run_id") <= reached)
-        winners = (
-            step_launches.where("ok")
-            .groupBy("data_dir", "variant")
-            .agg(F.max_by(F.struct("run_id", "file_name"), F.struct("at", "run_id")).alias("w"))
-            .select("data_dir", "variant", F.col("w.run_id").alias("run_id"), F.col("w.file_name").alias("file_name"))
-        )
-        old = (
-            spark.read.parquet(record["folder"])
-            if record["folder"]
-            else spark.createDataFrame([], _FOLDER_SCHEMA)
-        )
-        kept = old.join(winners.select("data_dir", "variant"), ["data_dir", "variant"], "left_anti")
-        written = winners.join(file_reports, "file_name").select(*FOLDER_COLUMNS)
-        folder = state.new_folder(record["step"] + 1)
-        kept.select(*FOLDER_COLUMNS).unionByName(written).write.parquet(folder)
-        state.publish(
-            record["step"] + 1,
-            {
-                "folder": folder,
-                "reports": record["reports"],
-                "at": int(last["at"]),
-                "run_id": int(last["run_id"]),
-            }
-        )
-        steps += 1
-    record = state.current()
-    if not record["folder"]:
-        return spark.createDataFrame([], _FOLDER_SCHEMA)
-    return spark.read.parquet(record["folder"]).select(*FOLDER_COLUMNS)
+    last = F.max_by(F.struct("run_id", "file_name"), F.struct("at", "run_id"))
+    folders = (
+        record_launches(spark, job_runs, lines, state_root)
+        .where("ok")
+        .groupBy("data_dir", "variant")
+        .agg(last.alias("last"))
+        .select("data_dir", "variant", "last.run_id", "last.file_name")
+    )
+    # The files are clean, so their good lines are all their rows.
+    files = measured(folders.select("file_name").distinct())
+    reports = report_lines(typed_lines(lines).join(files, "file_name", "left_semi"), group=["file_name"])
+    return folders.join(reports, "file_name").select(*FOLDER_COLUMNS)

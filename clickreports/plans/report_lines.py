@@ -35,7 +35,7 @@ def report_lines(
 
     ``order_num``/``order_text`` give each line's place, as in the files the
     report job writes: product id for q1, event name for q2 and q4, the
-    count for q5 and the rank (1 = highest user id) for q3, whose order is
+    count and then the product id for q5 and the rank (1 = highest user id) for q3, whose order is
     part of the report.  All five come from one ``click_summary``, which is
     checkpointed (eagerly, to the session's checkpoint folder) so that the
     clicks are read once: the report branches filter the summary
@@ -52,7 +52,7 @@ def report_lines(
         "q2": (join_fields(F.col("eventName"), F.col("countEvent")), no_num, F.col("eventName")),
         "q3": (join_fields(F.col("userId")), F.col("rank"), no_text),
         "q4": (join_fields(F.col("eventName"), F.col("countEvent")), no_num, F.col("eventName")),
-        "q5": (join_fields(F.col("countProductView")), F.col("countProductView"), no_text),
+        "q5": (join_fields(F.col("countProductView")), F.col("countProductView"), F.col("productId")),
     }
     shaped = [
         results[report].select(

@@ -1,13 +1,10 @@
 """Running totals kept by merging clean log files into a totals table, once per file.
 
-Every step takes the next few clean files that are not merged yet (by name),
-counts their rows per key, and upserts those counts into the totals: a
-full outer join of the old totals with the new counts, written as the next
-published state together with the updated list of merged files.  A file is
-merged at most once because the list travels with the totals in the same
-published state; a restart continues from the last published state and
-ends in the same totals.  Addition commutes, so the totals do not depend on
-the merge order or the number of files per step.
+A run leaves out the files merged before, checks the others, counts the rows of the
+clean ones per key, and upserts those counts into the totals: a full outer join of the
+old totals with the new counts.  The totals and the list of merged files are published
+together as one new state, so a file is merged at most once, and a run stopped midway
+changes nothing.
 """
 
 from __future__ import annotations
@@ -17,10 +14,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickreports.operators.joins import measured
 from clickreports.operators.relational import filter_event
 from clickreports.plans.versioned import VersionedState
-from clickreports.sources.log_lines import file_verdicts, typed_lines
-from clickreports.workspace import checkpoint_root
+from clickreports.sources.log_lines import bad_files, typed_lines
 
 
 def product_view_counts_per_file(rows: DataFrame) -> DataFrame:
@@ -40,89 +37,52 @@ def merge_clean_files(
     counts_per_file: Callable[[DataFrame], DataFrame],
     keys: Sequence[str],
     count_name: str,
-    files_per_step: int = 64,
-    max_steps: int | None = None,
 ) -> DataFrame:
     """Merge every clean file of ``lines`` not merged yet; return the totals.
 
-    Totals have ``*keys, count_name, n_files`` (files holding the key).
-    ``max_steps`` stops early, leaving a state a later call resumes from.
+    Totals have ``*keys, count_name, n_files`` (files holding the key).  Rejected files
+    stay out and are checked again by the next run.
     """
     state = VersionedState(spark, state_root)
-    checkpoint_root(spark)
-    # One pass over the lines for the file verdicts and one for the counts;
-    # both results are small (per file, per file and key) and checkpointed,
-    # so every merge step below touches only them.
-    clean = file_verdicts(lines).where("ok").select("file_name").checkpoint()
-    counts = (
-        counts_per_file(typed_lines(lines).join(clean, "file_name", "left_semi"))
-        .checkpoint()
-    )
-    totals_schema = ", ".join(
-        [f"{k} {t}" for k, t in _key_types(counts, keys)]
-        + [f"{count_name} bigint", "n_files bigint"]
-    )
-    steps = 0
-    while max_steps is None or steps < max_steps:
-        record = state.current()
-        step = 0 if record is None else record["step"] + 1
-        if record is None:
-            totals = spark.createDataFrame([], totals_schema)
-            merged = spark.createDataFrame([], "file_name string")
-        else:
-            totals = spark.read.parquet(f"{record['folder']}/totals")
-            merged = spark.read.parquet(f"{record['folder']}/merged_files")
-        batch = (
-            clean.join(merged, "file_name", "left_anti").orderBy("file_name").limit(files_per_step)
-        )
-        if batch.isEmpty():
-            break
-        new_counts = counts.join(batch, "file_name", "left_semi")
-        delta = new_counts.groupBy(*keys).agg(
-            F.sum("n").alias("_add"), F.count(F.lit(1)).alias("_add_files")
-        )
-        condition = [totals[k].eqNullSafe(delta[k]) for k in keys]
-        upserted = totals.join(delta, condition, "full_outer").select(
-            *[F.coalesce(totals[k], delta[k]).alias(k) for k in keys],
-            (F.coalesce(totals[count_name], F.lit(0)) + F.coalesce(F.col("_add"), F.lit(0))).alias(
-                count_name
-            ),
-            (F.coalesce(totals["n_files"], F.lit(0)) + F.coalesce(F.col("_add_files"), F.lit(0))).alias(
-                "n_files"
+    record = state.current()
+    if record:
+        totals = spark.read.parquet(f"{record['folder']}/totals")
+        merged = spark.read.parquet(f"{record['folder']}/merged_files")
+        lines = lines.join(measured(merged), "file_name", "left_anti")
+    pending = lines.select("file_name").distinct()
+    clean = measured(pending.join(bad_files(lines), "file_name", "left_anti"))
+    if record and clean.isEmpty():
+        return totals
+
+    counts = counts_per_file(typed_lines(lines).join(clean, "file_name", "left_semi"))
+    new = counts.groupBy(*keys).agg(F.sum("n").alias(count_name), F.count(F.lit(1)).alias("n_files"))
+    if record:
+        same = [totals[k].eqNullSafe(new[k]) for k in keys]
+        new = totals.join(new, same, "full_outer").select(
+            *(F.coalesce(totals[k], new[k]).alias(k) for k in keys),
+            *(
+                (F.coalesce(totals[c], F.lit(0)) + F.coalesce(new[c], F.lit(0))).alias(c)
+                for c in (count_name, "n_files")
             ),
         )
-        folder = state.new_folder(step)
-        upserted.write.parquet(f"{folder}/totals")
-        merged.unionByName(batch).write.parquet(f"{folder}/merged_files")
-        state.publish(step, {"folder": folder})
-        steps += 1
-    record = state.current()
-    if record is None:
-        return spark.createDataFrame([], totals_schema)
-    return spark.read.parquet(f"{record['folder']}/totals")
-
-
-def _key_types(counts: DataFrame, keys: Sequence[str]) -> list[tuple[str, str]]:
-    return [(k, counts.schema[k].dataType.simpleString()) for k in keys]
+        clean = merged.union(clean)
+    step = record["step"] + 1 if record else 0
+    folder = state.new_folder(step)
+    new.write.parquet(f"{folder}/totals")
+    clean.write.parquet(f"{folder}/merged_files")
+    state.publish(step, {"folder": folder})
+    return spark.read.parquet(f"{folder}/totals")
 
 
-def merge_product_view_totals(
-    spark: SparkSession, lines: DataFrame, state_root: str, files_per_step: int = 64,
-    max_steps: int | None = None,
-) -> DataFrame:
+def merge_product_view_totals(spark: SparkSession, lines: DataFrame, state_root: str) -> DataFrame:
     """``productId, countProductView, n_files`` over all merged clean files."""
     return merge_clean_files(
-        spark, lines, state_root, product_view_counts_per_file, ["productId"],
-        "countProductView", files_per_step, max_steps,
+        spark, lines, state_root, product_view_counts_per_file, ["productId"], "countProductView"
     )
 
 
-def merge_event_count_totals(
-    spark: SparkSession, lines: DataFrame, state_root: str, files_per_step: int = 64,
-    max_steps: int | None = None,
-) -> DataFrame:
+def merge_event_count_totals(spark: SparkSession, lines: DataFrame, state_root: str) -> DataFrame:
     """``eventName, countEvent, n_files`` over all merged clean files."""
     return merge_clean_files(
-        spark, lines, state_root, event_counts_per_file, ["eventName"],
-        "countEvent", files_per_step, max_steps,
+        spark, lines, state_root, event_counts_per_file, ["eventName"], "countEvent"
     )

@@ -18,13 +18,14 @@ from clickreports import schema
 from clickreports.functions.columns import strip_one_cr
 from clickreports.jobs import file_order, read_report_folder, write_report_folder
 from clickreports.operators import relational
+from clickreports.operators.joins import measured
 from clickreports.plans import behaviour, launches, log_files, replay, reports, sessions, totals
 from clickreports.plans.report_lines import numbered_report_lines, report_lines
 from clickreports.plans.report_sql import CLICK_VIEW
 from clickreports.sinks.delimited import SinkTable, write_delimited
 from clickreports.sources.delimited import read_log_lines
 from clickreports.sources.events import events_as_clicks as _events_as_clicks
-from clickreports.sources.log_lines import clean_file_rows, file_verdicts
+from clickreports.sources.log_lines import bad_files, clean_file_rows, file_verdicts
 from clickreports.sources.tables import read_clicks, read_log_line_table, read_table, table_path
 from clickreports.streaming import reports as streams
 from clickreports.workspace import fresh_dir, is_folder
@@ -306,11 +307,11 @@ def sink_table_insert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bind_event_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fields of the clean log files bound by position to the click columns."""
-    fields = F.split(strip_one_cr(F.col("line")), r"\|", -1)
-    clean_lines = read_log_line_table(spark, tables_dir).join(
-        clean_file_rows(read_log_line_table(spark, tables_dir)).select("file_name", "line_no"),
-        ["file_name", "line_no"],
-        "left_semi",
+    lines = read_log_line_table(spark, tables_dir)
+    text = strip_one_cr(F.col("line"))
+    fields = F.split(text, r"\|", -1)
+    clean_lines = lines.join(measured(bad_files(lines)), "file_name", "left_anti").where(
+        (F.col("line_no") > 1) & (text != "")
     )
     return schema.bind_click_columns(
         clean_lines, F.get(fields, 0), F.get(fields, 1), F.get(fields, 2), F.get(fields, 3)

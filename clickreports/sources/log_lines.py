@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickreports.functions.columns import strip_one_cr
+from clickreports.operators.joins import measured
 
 REASON_FIELD_COUNT = "field_count"
 REASON_BAD_NUMBER = "bad_number"
@@ -195,8 +196,7 @@ def typed_lines(lines: DataFrame) -> DataFrame:
 def clean_file_rows(lines: DataFrame) -> DataFrame:
     """Typed rows of the files that parse cleanly, with ``file_name`` and ``line_no``.
 
-    A file with any bad line contributes nothing.  The bad-file list has one
-    row per rejected file; the anti join is planned at run time by adaptive
-    execution, which broadcasts it when it is measured to be small.
+    A file with any bad line contributes nothing.  The rejected files are listed first,
+    so that the rows need no shuffle to leave them out.
     """
-    return typed_lines(lines).join(bad_files(lines), on="file_name", how="left_anti")
+    return typed_lines(lines).join(measured(bad_files(lines)), on="file_name", how="left_anti")

@@ -26,25 +26,31 @@ def test_query_matches_sql(spark, request, folder, query, statement):
 
 
 @pytest.mark.parametrize("merge", [merge_product_view_totals, merge_event_count_totals])
-def test_merge_survives_a_stop_and_a_second_run(spark, tables_small, scratch_dir, merge):
+def test_later_files_are_added_to_the_totals(spark, tables_small, scratch_dir, merge):
     lines = read_log_line_table(spark, tables_small)
-    whole = spark_rows(merge(spark, lines, f"{scratch_dir}/whole", files_per_step=64))
-    state = f"{scratch_dir}/stopped"
-    merge(spark, lines, state, files_per_step=1, max_steps=1)
-    resumed = spark_rows(merge(spark, lines, state, files_per_step=1))
-    again = spark_rows(merge(spark, lines, state, files_per_step=1))
-    assert_same_bag(resumed, whole)
-    assert_same_bag(again, whole)
+    whole = spark_rows(merge(spark, lines, f"{scratch_dir}/whole"))
+    state = f"{scratch_dir}/parts"
+    merge(spark, lines.where("crc32(file_name) % 2 = 0"), state)
+    assert_same_bag(spark_rows(merge(spark, lines, state)), whole)
+    assert_same_bag(spark_rows(merge(spark, lines, state)), whole)
 
 
-def test_replay_survives_a_stop(spark, tables_small, scratch_dir):
+def test_merged_files_are_not_read_again(spark, scratch_dir):
+    # Log lines made up for the test.
+    schema = "file_name string, line_no bigint, line string"
+    first = spark.createDataFrame([("a", 1, "h"), ("a", 2, "1|10|view|1")], schema)
+    changed = spark.createDataFrame([("a", 1, "h"), ("a", 2, "broken"), ("b", 1, "h"), ("b", 2, "1|10|view|1")], schema)
+    merge_product_view_totals(spark, first, scratch_dir)
+    assert spark_rows(merge_product_view_totals(spark, changed, scratch_dir)) == [(10, 2, 2)]
+
+
+def test_later_launches_are_replayed_after_recorded_ones(spark, tables_small, scratch_dir):
     runs = read_table(spark, tables_small, "job_runs")
     lines = read_log_line_table(spark, tables_small)
     whole = spark_rows(replay_job_runs(spark, runs, lines, f"{scratch_dir}/whole"))
-    state = f"{scratch_dir}/stopped"
-    replay_job_runs(spark, runs, lines, state, launches_per_step=1, max_steps=3)
-    resumed = spark_rows(replay_job_runs(spark, runs, lines, state, launches_per_step=2))
-    assert_same_bag(resumed, whole)
+    state = f"{scratch_dir}/parts"
+    replay_job_runs(spark, runs.where("run_id % 2 = 0"), lines, state)
+    assert_same_bag(spark_rows(replay_job_runs(spark, runs, lines, state)), whole)
     assert_same_bag(spark_rows(replay_job_runs(spark, runs, lines, state)), whole)
 
 
@@ -90,6 +96,5 @@ def test_replay_keeps_the_last_successful_launch_per_folder(spark, scratch_dir):
         ("/d1", "v1", "q1", "10|1", 5), ("/d1", "v1", "q2", "view|1", 5), ("/d1", "v1", "q5", "1", 5),
         ("/d2", "v2", "q1", "10|1", 8), ("/d2", "v2", "q2", "view|1", 8), ("/d2", "v2", "q5", "1", 8),
     }
-    for per_step in (1, 16):
-        result = replay_job_runs(spark, runs, lines, f"{scratch_dir}/s{per_step}", launches_per_step=per_step)
-        assert {tuple(r) for r in result.collect()} == expected
+    result = replay_job_runs(spark, runs, lines, scratch_dir)
+    assert {tuple(r) for r in result.collect()} == expected
