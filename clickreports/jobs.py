@@ -24,15 +24,17 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickreports.operators.joins import measured
 from clickreports.plans.five_reports import click_summary, summary_reports
 from clickreports.plans.report_sql import CLICK_VIEW, report_statements
 from clickreports.schema import CLICK_COLUMNS, REPORT_NAMES, typed_report, typed_result
 from clickreports.sinks.delimited import SinkTable, check_delimitable, write_delimited
 from clickreports.sources.delimited import read_log_lines
 from clickreports.sources.log_lines import ClickLogFormatError, good_rows, parse_lines
+from clickreports.workspace import finish_replacing, replacing
 
 ERROR_ARG_COUNT = "arg_count"
 ERROR_EMPTY_ARG = "empty_arg"
@@ -128,14 +130,14 @@ def typed_reports(summary: DataFrame, user_id: int = 47, event_name: str = "view
 
 
 def write_report_folder(
-    clicks: DataFrame, out_dir: str, num_files: int = 1, user_id: int = 47
+    clicks: DataFrame, out_dir: str, num_files: int | None = 1, user_id: int = 47
 ) -> None:
     """Write the five reports of ``clicks`` to ``out_dir/q1`` .. ``q5``.
 
     The clicks are read once, into a persisted ``click_summary`` (rows per
     user, event name and viewed product), and the five reports are written
-    from it by concurrent jobs.  Every value is checked before the first
-    write, so a failure leaves all earlier outputs as they were.
+    from it by concurrent jobs.  The new reports take the place of earlier ones
+    together, once all five are complete.
     """
     summary = click_summary(clicks).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -145,11 +147,13 @@ def write_report_folder(
         # exactly the check of all five results.
         check_delimitable({"eventName": summary.select("eventName")})
 
-        def write(name: str) -> None:
-            files = 1 if name == "q3" else num_files
-            write_delimited(results[name], f"{out_dir}/{name}", files, file_order(name))
+        with replacing(clicks.sparkSession, out_dir) as new:
 
-        run_concurrently(write, REPORT_NAMES)
+            def write(name: str) -> None:
+                files = 1 if name == "q3" else num_files
+                write_delimited(results[name], f"{new}/{name}", files, file_order(name))
+
+            run_concurrently(write, REPORT_NAMES)
     finally:
         summary.unpersist()
 
@@ -168,14 +172,15 @@ def run_concurrently(action, names: Sequence[str]) -> None:
 def read_report_folder(spark: SparkSession, out_dir: str) -> DataFrame:
     """The lines of a report folder: ``report``, ``line``, ``pos``.
 
-    ``pos`` is the line's place in its file; with one file per report (the
-    default) that is its place in the report.
+    ``pos`` is the line's place in its report, whose files follow each other by name.
     """
     lines = read_log_lines(spark, [f"{out_dir}/{name}" for name in REPORT_NAMES], with_path=True)
-    return lines.select(
-        F.regexp_extract("file_path", r"/(q[1-5])/[^/]+$", 1).alias("report"),
-        "line",
-        F.col("line_no").alias("pos"),
+    lines = lines.withColumn("report", F.regexp_extract("file_path", r"/(q[1-5])/[^/]+$", 1))
+    files = lines.groupBy("report", "file_path").agg(F.max("line_no").alias("file_lines"))
+    earlier = Window.partitionBy("report").orderBy("file_path").rowsBetween(Window.unboundedPreceding, -1)
+    before = files.select("file_path", F.coalesce(F.sum("file_lines").over(earlier), F.lit(0)).alias("before"))
+    return lines.join(measured(before), "file_path").select(
+        "report", "line", (F.col("before") + F.col("line_no")).alias("pos")
     )
 
 
@@ -189,6 +194,7 @@ def run_typed_reports(
     """The typed report job: write ``output_v2`` and return its lines with places."""
     name = check_launch(args, data_dir)
     out = output_dir(data_dir, "v2")
+    finish_replacing(spark, out)
     with checked_log(spark, input_path(data_dir, name)) as clicks:
         write_report_folder(clicks, out, num_files, user_id)
     return read_report_folder(spark, out)
@@ -206,11 +212,12 @@ def run_sql_reports(
 
     Sinks are session views named ``<sink_prefix>q1`` .. ``q5`` over
     ``output_v1``.  Every statement's result is checked against its declared
-    columns, and every value for '|' and line breaks, before any sink is
-    replaced.
+    columns, and every value for '|' and line breaks.  The sinks are replaced
+    together, once all five are complete.
     """
     name = check_launch(args, data_dir)
     out = output_dir(data_dir, "v1")
+    finish_replacing(spark, out)
     with checked_log(spark, input_path(data_dir, name)) as clicks:
         clicks.createOrReplaceTempView(CLICK_VIEW)
         statements = report_statements(CLICK_VIEW, user_id=user_id)
@@ -220,18 +227,24 @@ def run_sql_reports(
         # Every event name of the input appears in q2: checking the input's
         # names checks every value the sinks would receive.
         check_delimitable({"eventName": clicks.select("eventName")})
-        sinks = {
-            s.name: SinkTable(f"{sink_prefix}{s.name}", f"{out}/{s.name}", s.names, s.types)
-            for s in statements
-        }
-        for sink in sinks.values():
-            sink.register(spark)
 
-        def insert(report: str) -> None:
-            files = 1 if report == "q3" else num_files
-            sinks[report].insert_overwrite(spark, results[report], files, file_order(report))
+        def sinks_in(folder: str) -> dict[str, SinkTable]:
+            return {
+                s.name: SinkTable(f"{sink_prefix}{s.name}", f"{folder}/{s.name}", s.names, s.types)
+                for s in statements
+            }
+
+        with replacing(spark, out) as new:
+            new_sinks = sinks_in(new)
+
+            def insert(report: str) -> None:
+                files = 1 if report == "q3" else num_files
+                new_sinks[report].insert_overwrite(spark, results[report], files, file_order(report))
 
-        run_concurrently(insert, list(sinks))
+            run_concurrently(insert, list(new_sinks))
+    sinks = sinks_in(out)
+    for sink in sinks.values():
+        sink.register(spark)
     lines = [
         sink.lines(spark).select(F.lit(report).alias("report"), F.col("value").alias("line"))
         for report, sink in sinks.items()

@@ -136,7 +136,7 @@ def reports_on_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reports_from_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fresh_dir(spark, "reports_from_table")
-    write_report_folder(read_clicks(spark, tables_dir), out)
+    write_report_folder(read_clicks(spark, tables_dir), out, num_files=None)
     return read_report_folder(spark, out)
 
 

@@ -4,7 +4,7 @@ Values are written exactly as they are; there is no quoting.  Spark's CSV
 writer would trim, quote empty strings and wrap values that start with its
 comment character, so rows are formatted with column expressions and
 written through the text source instead.  Because nothing is quoted, a value
-holding '|' or a line break could not be read back; ``check_delimitable``
+holding '|' or LF could not be read back; ``check_delimitable``
 rejects such results before anything is written.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from clickreports.functions.columns import join_fields
 from clickreports.schema import typed_result
-from clickreports.workspace import hadoop_fs
+from clickreports.workspace import hadoop_fs, replacing
 
 
 class UnwritableValueError(ValueError):
@@ -32,7 +32,7 @@ def as_lines(df: DataFrame) -> DataFrame:
 
 
 def check_delimitable(results: Mapping[str, DataFrame]) -> None:
-    """Raise ``UnwritableValueError`` if any string value holds '|', LF or CR.
+    """Raise ``UnwritableValueError`` if any string value holds '|' or LF.
 
     All results are checked by one aggregate job, before any of them is
     written.
@@ -44,7 +44,7 @@ def check_delimitable(results: Mapping[str, DataFrame]) -> None:
             continue
         bad = F.lit(False)
         for column in strings:
-            bad = bad | F.coalesce(F.col(column).rlike(r"[|\n\r]"), F.lit(False))
+            bad = bad | F.coalesce(F.col(column).rlike(r"[|\n]"), F.lit(False))
         checks.append(df.where(bad).select(F.lit(name).alias("result")).limit(1))
     if not checks:
         return
@@ -61,18 +61,22 @@ def check_delimitable(results: Mapping[str, DataFrame]) -> None:
 def write_delimited(
     df: DataFrame,
     path: str,
-    num_files: int = 1,
+    num_files: int | None = 1,
     order: Sequence[Column] = (),
 ) -> None:
-    """Replace the folder ``path`` with ``df`` as delimited text in ``num_files`` files.
+    """Replace the folder ``path`` with ``df`` as delimited text, once all of it is written.
 
-    ``order`` sorts the rows within every file (use it with ``num_files=1``
-    for a fully ordered file).
+    ``order`` sorts the rows over all files in the order of their names.  Without
+    ``num_files`` there are as many files as the size of the result asks for.
     """
-    out = df.repartition(num_files)
+    if num_files == 1 or not order:
+        out = df.repartition(num_files) if num_files else df
+    else:
+        out = df.repartitionByRange(*([num_files] if num_files else []), *order)
     if order:
         out = out.sortWithinPartitions(*order)
-    as_lines(out).write.mode("overwrite").option("lineSep", "\n").text(path)
+    with replacing(df.sparkSession, path) as new:
+        as_lines(out).write.option("lineSep", "\n").text(new)
 
 
 @dataclass(frozen=True)
@@ -80,10 +84,10 @@ class SinkTable:
     """A named delimited sink: a folder plus declared column names and types.
 
     ``register`` makes the name a session view over the folder with the
-    declared columns, read with '|' between fields, so SQL can query the
-    sink by name.  ``insert_overwrite`` checks a result against the declared
-    columns and replaces the folder's rows through the exact text writer,
-    then refreshes the view's file listing.
+    declared columns, so SQL can query the sink by name.  Lines are split at '|' and
+    nothing else is changed: quotes, white space and empty names come back as written.
+    ``insert_overwrite`` checks a result against the declared columns and replaces the
+    folder's rows.
     """
 
     name: str
@@ -91,27 +95,25 @@ class SinkTable:
     names: tuple[str, ...]
     types: tuple[T.DataType, ...]
 
-    def ddl_columns(self) -> str:
-        return ", ".join(f"`{n}` {t.simpleString()}" for n, t in zip(self.names, self.types, strict=True))
-
     def register(self, spark: SparkSession) -> None:
         """Create the sink as a session view over its folder (made if missing)."""
         fs, hpath = hadoop_fs(spark, self.path)
         if not fs.exists(hpath):
             fs.mkdirs(hpath)
-        escaped = self.path.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(
-            f"CREATE OR REPLACE TEMPORARY VIEW `{self.name}` ({self.ddl_columns()}) USING csv "
-            f"OPTIONS (path '{escaped}', sep '|', header 'false', lineSep '\\n', mode 'FAILFAST')"
-        )
+        fields = F.split("value", r"\|", -1)
+        columns = [
+            (F.get(fields, i) if isinstance(kind, T.StringType) else F.get(fields, i).try_cast(kind)).alias(name)
+            for i, (name, kind) in enumerate(zip(self.names, self.types, strict=True))
+        ]
+        self.lines(spark).select(*columns).createOrReplaceTempView(f"`{self.name}`")
 
     def insert_overwrite(
-        self, spark: SparkSession, result: DataFrame, num_files: int = 1, order: Sequence[Column] = ()
+        self, spark: SparkSession, result: DataFrame, num_files: int | None = 1, order: Sequence[Column] = ()
     ) -> None:
         """Replace the sink's rows with ``result`` after checking its declared shape."""
         typed = typed_result(result, self.names, self.types)
         write_delimited(typed, self.path, num_files, order)
-        spark.catalog.refreshTable(self.name)
+        self.register(spark)
 
     def rows(self, spark: SparkSession) -> DataFrame:
         """The sink's rows read back with the declared columns."""

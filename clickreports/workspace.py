@@ -9,6 +9,8 @@ the user's home folder in the cluster's default file system.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -61,6 +63,40 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def _sibling(path: str, purpose: str) -> str:
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    return f"{folder}/_{name}-{purpose}"
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    fs, hpath = hadoop_fs(spark, source)
+    if not fs.rename(hpath, hadoop_fs(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new folder to write to, which takes the place of ``path`` if the block ends well.
+
+    ``path`` keeps its contents until the new ones are complete.  What it held then stays
+    beside it as ``_<name>-before-<id>``, for a retention job to remove.
+    """
+    finish_replacing(spark, path)
+    new = _sibling(path, f"new-{uuid.uuid4().hex[:8]}")
+    yield new
+    _move(spark, new, _sibling(path, "next"))
+    finish_replacing(spark, path)
+
+
+def finish_replacing(spark: SparkSession, path: str) -> None:
+    """Put a complete new folder in the place of ``path`` if a stopped run left one waiting."""
+    waiting = _sibling(path, "next")
+    if is_folder(spark, waiting):
+        if is_folder(spark, path):
+            _move(spark, path, _sibling(path, f"before-{uuid.uuid4().hex[:8]}"))
+        _move(spark, waiting, path)
+
+
 def read_small_text(spark: SparkSession, path: str) -> str | None:
     """Contents of a small marker file, or None if it does not exist."""
     fs, hpath = hadoop_fs(spark, path)

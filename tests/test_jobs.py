@@ -9,11 +9,20 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickreports.jobs import LaunchError, check_launch, run_sql_reports, run_typed_reports
+from clickreports.jobs import (
+    LaunchError,
+    check_launch,
+    read_report_folder,
+    run_sql_reports,
+    run_typed_reports,
+    write_report_folder,
+)
 from clickreports.schema import ResultShapeError, typed_result
-from clickreports.sinks.delimited import UnwritableValueError, check_delimitable
+from clickreports.sinks.delimited import SinkTable, UnwritableValueError, check_delimitable, write_delimited
+from clickreports.sources.delimited import scan_delimited
 from clickreports.sources.log_lines import ClickLogFormatError
 
 HEADER = "date|productId|eventName|userId"
@@ -172,3 +181,49 @@ def test_sql_job_sinks_are_named_with_declared_columns(spark, scratch_dir):
     assert q1.schema.simpleString() == "struct<productId:bigint,countProductView:bigint>"
     assert sorted(tuple(r) for r in q1.collect()) == [(10, 2), (13, 1)]
     assert spark.sql("SELECT userId FROM t_q3").collect() == [(3,)]
+
+
+def test_an_error_while_writing_leaves_the_earlier_rows(spark, scratch_dir):
+    rows = spark.range(3).select(F.col("id").cast("string").alias("name"))
+    write_delimited(rows, f"{scratch_dir}/out")
+    failing = rows.select(F.when(F.col("name") == "2", F.raise_error(F.lit("made up"))).otherwise("x").alias("name"))
+    with pytest.raises(Exception, match="made up"):
+        write_delimited(failing, f"{scratch_dir}/out")
+    assert sorted(r.value for r in spark.read.text(f"{scratch_dir}/out").collect()) == ["0", "1", "2"]
+
+
+def test_a_replacement_that_was_cut_short_is_finished(spark, scratch_dir):
+    write_log(scratch_dir, "log.csv", HEADER + "\n" + "\n".join(GOOD_ROWS))
+    write_log(scratch_dir, "bad.csv", HEADER + "\nbroken")
+    run_typed_reports(spark, scratch_dir, ["log.csv"])
+    before = report_files(scratch_dir, "v2")
+    # As if a run had stopped after it moved the old reports away.
+    os.rename(f"{scratch_dir}/output_v2", f"{scratch_dir}/_output_v2-next")
+    with pytest.raises(ClickLogFormatError):
+        run_typed_reports(spark, scratch_dir, ["bad.csv"])
+    assert report_files(scratch_dir, "v2") == before
+
+
+def test_unusual_names_come_back_from_a_named_sink(spark, scratch_dir):
+    # Event names made up for the test.
+    names = ['"view"', "", " padded ", "a\rb", "#x", "'"]
+    result = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "eventName string, n bigint")
+    sink = SinkTable("unusual_names", f"{scratch_dir}/sink", ("eventName", "n"), (T.StringType(), T.LongType()))
+    sink.insert_overwrite(spark, result)
+    check_delimitable({"names": result})
+    assert sorted(tuple(r) for r in sink.rows(spark).collect()) == sorted((n, i) for i, n in enumerate(names))
+
+
+def test_places_count_across_several_files(spark, scratch_dir):
+    clicks = spark.range(100).selectExpr("id date", "id productId", "'view' eventName", "1L userId")
+    write_report_folder(clicks, f"{scratch_dir}/out", num_files=4)
+    places = [r.line for r in read_report_folder(spark, f"{scratch_dir}/out").where("report = 'q1'").orderBy("pos").collect()]
+    assert places == [f"{i}|1" for i in range(100)]
+
+
+def test_a_delimited_scan_fails_on_a_bad_line(spark, scratch_dir):
+    write_log(scratch_dir, "good.csv", HEADER + "\n" + "\n".join(GOOD_ROWS))
+    assert scan_delimited(spark, f"{scratch_dir}/input").count() == len(GOOD_ROWS)
+    write_log(scratch_dir, "bad.csv", HEADER + "\n1|2|view|3\n1|2|view")
+    with pytest.raises(Exception, match="bad.csv: line 3 has field_count"):
+        scan_delimited(spark, f"{scratch_dir}/input").collect()
