@@ -48,15 +48,16 @@ class BatchOutputs:
             # Another attempt of the same batch committed first; its rows are the same.
             pass
 
-    def committed(self) -> list[tuple[int, str]]:
-        """``(batch_id, folder)`` of every committed batch, in batch order."""
-        records = sorted(n for n in list_names(self.spark, f"{self.root}/{COMMITS}") if n.isdigit())
-        return [(int(n), read_small_text(self.spark, f"{self.root}/{COMMITS}/{n}")) for n in records]
+    def committed(self) -> list[int]:
+        """The ids of all committed batches in order, from the records' names alone."""
+        return sorted(int(n) for n in list_names(self.spark, f"{self.root}/{COMMITS}") if n.isdigit())
 
     def read(self, schema: str, batches: list[int] | None = None) -> DataFrame:
         """Rows of the committed batches (all, or those listed) with their ``batch_id``."""
-        wanted = None if batches is None else set(batches)
-        folders = [f for b, f in self.committed() if wanted is None or b in wanted]
+        wanted = self.committed()
+        if batches is not None:
+            wanted = sorted(set(batches) & set(wanted))
+        folders = [read_small_text(self.spark, self._record(b)) for b in wanted]
         if not folders:
             return self.spark.createDataFrame([], f"{schema}, batch_id int")
         return (
@@ -68,4 +69,4 @@ class BatchOutputs:
 
     def last_batch(self) -> int | None:
         committed = self.committed()
-        return committed[-1][0] if committed else None
+        return committed[-1] if committed else None

@@ -139,7 +139,7 @@ def top_users_writer(spark: SparkSession, table_path: str, min_kinds: int, k: in
         if outputs.is_committed(batch_id):
             return
         candidates = changed.where(F.col("kinds") >= F.lit(min_kinds)).select("userId")
-        earlier = [b for b, _ in outputs.committed() if b < batch_id]
+        earlier = [b for b in outputs.committed() if b < batch_id]
         if earlier:
             previous = outputs.read("userId bigint", [earlier[-1]]).select("userId")
             candidates = candidates.unionByName(previous)

@@ -125,7 +125,7 @@ def current_rows(
     outputs = BatchOutputs(spark, table_path)
     snapshot = _latest_snapshot(spark, table_path, up_to)
     after = -1 if snapshot is None else snapshot[0]
-    batches = [b for b, _ in outputs.committed() if b > after and (up_to is None or b <= up_to)]
+    batches = [b for b in outputs.committed() if b > after and (up_to is None or b <= up_to)]
     changes = outputs.read(schema, batches)
     if snapshot is not None:
         base = spark.read.schema(schema).parquet(snapshot[1]).withColumn("batch_id", F.lit(after))

@@ -29,7 +29,7 @@ def test_a_replayed_batch_is_kept_once(spark, scratch_dir):
     read = outputs.read("k bigint, v string")
     assert sorted(tuple(r) for r in read.collect()) == [(1, "a", 0), (1, "a", 1), (2, "b", 0)]
     assert outputs.last_batch() == 2
-    assert [b for b, _ in outputs.committed()] == [0, 1, 2]
+    assert outputs.committed() == [0, 1, 2]
 
 
 def test_snapshots_fold_earlier_batches(spark, scratch_dir):
