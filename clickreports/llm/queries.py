@@ -6,7 +6,7 @@ places and checksums by which results can be compared without moving texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickreports.llm import (
@@ -28,15 +28,17 @@ from clickreports.workspace import fresh_dir
 SHARDS = 16
 
 
+def _count_of(spans: str, kind: str | int) -> Column:
+    """How many of the spans are of a kind."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in every document: base rules counted, and the places of all matches."""
     found = secrets.find_secrets(documents(spark, tables_dir))
     base_kinds = [r.kind for r in secrets.RULES if r.is_base]
     base = F.filter("secrets", lambda s: s["kind"].isin(base_kinds))
-    counts = [
-        F.size(F.filter("secrets", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-        for kind in base_kinds
-    ]
+    counts = [_count_of("secrets", kind).alias(f"n_{kind}") for kind in base_kinds]
     return found.select(
         "doc_id",
         *counts,
@@ -90,10 +92,7 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         return F.array_join(each, ",")
 
-    counts = [
-        F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-        for k, kind in enumerate(pii.KINDS)
-    ]
+    counts = [_count_of("base", number).alias(f"n_{kind}") for number, kind in enumerate(pii.KINDS)]
     return found.select(
         "doc_id", *counts, F.sha2(described("base"), 256).alias("base_sha256"), described("spans").alias("spans")
     )
