@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickreports.llm.tables import broadcast_if_small, saved
+from clickreports.llm.tables import named_rows, saved
 from clickreports.llm.text_columns import ascii_lower, match_windows, words
 
 WINDOW_WORDS = 10
@@ -24,6 +24,11 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Items and documents without words, or null, match nothing.  Items that repeat
     a text all count, an ``item_id`` that repeats counts once and a null one as no item.
     """
+    return _hits(docs, benchmark).drop("text_key")
+
+
+def _hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The benchmark hits of each row, with its ``text_key``."""
     items = benchmark.select("item_id", words(ascii_lower(F.col("text"))).alias("words"))
     length = F.least(F.size("words"), F.lit(WINDOW_WORDS))
     phrases = items.where(F.size("words") > 0).select(
@@ -37,11 +42,14 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
     phrases = saved(phrases.groupBy("phrase").agg(F.collect_set("item_id").alias("items")), "phrases")
     lengths = {r[0] for r in phrases.select(F.size("phrase")).distinct().collect()}
-    rows = docs.select("doc_id", words(ascii_lower(F.col("text"))).alias("words"))
+    rows = docs.select(
+        "doc_id", F.xxhash64("text").alias("text_key"), words(ascii_lower(F.col("text"))).alias("words")
+    )
     rows = rows.withColumn("n_words", F.size("words").cast("long"))
     matches = match_windows(rows, phrases, sorted(lengths | {WINDOW_WORDS}))
     per_row = matches.groupBy("row").agg(
         F.first("doc_id").alias("doc_id"),
+        F.first("text_key").alias("text_key"),
         F.first("n_words").alias("n_words"),
         F.sort_array(
             F.collect_set(F.when(F.col("start").isNotNull(), F.struct("start", "length")))
@@ -52,6 +60,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
     return per_row.select(
         "doc_id",
+        "text_key",
         "n_words",
         _covered("places").alias("n_hit"),
         F.size("items").cast("long").alias("n_items"),
@@ -73,6 +82,6 @@ def _covered(places: str):
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` has no benchmark passage."""
-    hits = benchmark_hits(docs, benchmark).where("contaminated").select("doc_id").distinct()
-    return docs.join(broadcast_if_small(saved(hits, "contaminated")), "doc_id", "left_anti")
+    """The rows of ``docs`` without a benchmark passage."""
+    hits = _hits(docs, benchmark).where("contaminated").select("doc_id", "text_key").distinct()
+    return named_rows(docs, saved(hits, "contaminated"), "left_anti")

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickreports.llm.components import connected_components
-from clickreports.llm.tables import broadcast_if_small, saved
+from clickreports.llm.tables import broadcast_if_small, named_rows, saved
 from clickreports.llm.word_hashes import mixed, text_blocks, word_hashes
 
 #: Places in the universe that the two permutations are over.
@@ -61,6 +61,21 @@ def near_duplicates(docs: DataFrame, rule: NearDuplicateRule = NearDuplicateRule
     linked with a smaller one.  A null ``doc_id`` never names a component: such a
     row is kept only if nothing with an id is linked with it.
     """
+    component_id = F.coalesce("first.doc_id", "doc_id")
+    return _grouped(docs, rule).select(
+        "doc_id",
+        "n_shingles",
+        component_id.alias("component_id"),
+        component_id.eqNullSafe(F.col("doc_id")).alias("kept"),
+    )
+
+
+def _grouped(docs: DataFrame, rule: NearDuplicateRule) -> DataFrame:
+    """``doc_id, text_key, n_shingles, first`` for every row of ``docs``.
+
+    ``first`` names the first document of the row's group by ``doc_id`` (nulls last) and
+    ``text_key``; it is null for texts without shingles.
+    """
     signed = saved(_signed(docs, rule), "signatures")
     nodes = signed.where("node is not null")
     shared = saved(_shared_buckets(nodes), "buckets")
@@ -73,28 +88,27 @@ def near_duplicates(docs: DataFrame, rule: NearDuplicateRule = NearDuplicateRule
         components = saved(connected_components(links.union(more)), "components")
 
     member = signed.join(components, "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "node").alias("component")
-    )
-    first = member.where("component is not null").groupBy("component").agg(
-        F.min("doc_id").alias("first_id")
-    )
-    named = member.join(first, "component", "left")
-    component_id = F.coalesce("first_id", "doc_id")
-    return named.select(
-        "doc_id",
-        "n_shingles",
-        component_id.alias("component_id"),
-        component_id.eqNullSafe(F.col("doc_id")).alias("kept"),
+        "doc_id", "text_key", "n_shingles", F.coalesce("component", "node").alias("component")
     )
+    order = F.struct(F.isnull("doc_id").alias("is_unnamed"), "doc_id", "text_key")
+    first = member.where("component is not null").groupBy("component").agg(F.min(order).alias("first"))
+    return member.join(first, "component", "left").drop("component")
 
 
 def without_near_duplicates(
     docs: DataFrame, rule: NearDuplicateRule = NearDuplicateRule()
 ) -> DataFrame:
     """The rows of ``docs`` with one document of each group: the one with the
-    smallest ``doc_id``.  Rows without a ``doc_id`` stay."""
-    dropped = saved(near_duplicates(docs, rule).where("not kept").select("doc_id"), "dropped")
-    return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti")
+    smallest ``doc_id``, nulls last.  A row that repeats both id and text stays once.
+    Texts without words are in no group, and all of them stay."""
+    is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
+    rows = _grouped(docs, rule).where("first is not null").groupBy("doc_id", "text_key", is_first.alias("is_first"))
+    marked = saved(rows.count().where("not is_first or count > 1"), "dropped")
+    kept = named_rows(docs, marked, "left_anti")
+    repeated = marked.where("is_first")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(named_rows(docs, repeated).dropDuplicates(["doc_id", "text"]))
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:

@@ -16,7 +16,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickreports.llm.tables import broadcast_if_small, saved
+from clickreports.llm.tables import named_rows, saved
 from clickreports.llm.text_columns import WHITE_SPACE, words
 
 REPEAT_WORDS = 5
@@ -37,10 +37,10 @@ FEATURES = {
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and counts of every text of ``docs`` (``doc_id, text``); a null
-    text counts as empty."""
+    """``doc_id, text_key`` (the text's hash) and counts of every text of ``docs``
+    (``doc_id, text``); a null text counts as empty."""
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", text.alias("text"))
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), text.alias("text"))
     rows = rows.withColumn("words", words(F.col("text"), WHITE_SPACE))
     has_word = F.filter(F.split("text", "\n"), lambda line: F.length(F.btrim(line, F.lit(" \t\n\x0b\x0c\r"))) > 0)
     rows = rows.withColumn("lines", has_word)
@@ -53,6 +53,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     )
     return rows.select(
         "doc_id",
+        "text_key",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
@@ -236,7 +237,5 @@ def quality_verdicts(
 
 def without_rejected(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the quality rules keep."""
-    rejected = saved(
-        quality_verdicts(docs, labels).where("not kept").select("doc_id").distinct(), "rejected"
-    )
-    return docs.join(broadcast_if_small(rejected), "doc_id", "left_anti")
+    rejected = quality_verdicts(docs, labels).where("not kept").select("doc_id", "text_key").distinct()
+    return named_rows(docs, saved(rejected, "rejected"), "left_anti")

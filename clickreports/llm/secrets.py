@@ -107,29 +107,31 @@ def _candidates(docs: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
     )
 
 
-def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFrame:
-    """``docs`` (``doc_id, text`` and others) with ``secrets``: an array of ``start, rank,
+def find_secrets(
+    docs: DataFrame, rules: Sequence[SecretRule] = RULES, column: str = "secrets"
+) -> DataFrame:
+    """``docs`` (``doc_id, text`` and others) with ``column``: an array of ``start, rank,
     end, kind`` in code points, ordered by start and then by the rule's place in ``rules``.
 
     Matches of a rule are leftmost and do not overlap; those of different rules may.
-    A null or empty text has none.
+    A null or empty text has none.  A column of ``docs`` named ``column`` is replaced;
+    all others keep their values, whatever their names.
     """
     scanned = [r for r in rules if frozenset() in trigram_query(r.pattern)]
     indexed = [r for r in rules if r not in scanned]
     candidates = broadcast_if_small(saved(_candidates(docs, indexed), "candidates"))
-    keyed = docs.withColumn("text_key_", F.xxhash64("text"))
-    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key_") == F.col("key"))
-    joined = keyed.join(candidates, same, "left")
+    same = docs["doc_id"].eqNullSafe(candidates["id"]) & (F.xxhash64(docs["text"]) == candidates["key"])
     none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
     spans = [
         F.when(
-            F.lit(rule in scanned) | F.array_contains("kinds", rule.kind), _spans(rule, rank)
+            F.lit(rule in scanned) | F.array_contains(candidates["kinds"], rule.kind),
+            _spans(rule, rank),
         )
         for rank, rule in enumerate(rules)
     ]
     every = F.flatten(F.array(*(F.coalesce(s, none) for s in spans)))
-    return joined.withColumn("secrets", F.sort_array(every)).select(
-        *(docs[c] for c in docs.columns if c != "secrets"), "secrets"
+    return docs.join(candidates, same, "left").select(
+        *(docs[c] for c in docs.columns if c != column), F.sort_array(every).alias(column)
     )
 
 
@@ -181,9 +183,12 @@ def redacted(docs: DataFrame, mark: str = "[secret]", rules: Sequence[SecretRule
             F.greatest(s["at"], span["end"]).alias("at"),
         )
 
+    column = "secrets"
+    while column in docs.columns:
+        column += "_"
     clean = F.aggregate(
-        "secrets", state, step, lambda s: F.concat(s["text"], F.substr(F.col("text"), s["at"] + 1))
+        column, state, step, lambda s: F.concat(s["text"], F.substr(F.col("text"), s["at"] + 1))
     )
-    found = find_secrets(docs, rules)
-    text = F.when(F.size("secrets") > 0, clean).otherwise(F.col("text"))
+    found = find_secrets(docs, rules, column)
+    text = F.when(F.size(column) > 0, clean).otherwise(F.col("text"))
     return found.withColumn("text", text).select(docs.columns)

@@ -24,5 +24,14 @@ def broadcast_if_small(table: DataFrame, rows: int = BROADCAST_ROWS) -> DataFram
     return F.broadcast(table) if table.count() <= rows else table
 
 
+def named_rows(docs: DataFrame, names: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows of ``docs`` that the saved table ``names`` has by ``doc_id`` and ``text_key``
+    (the text's hash), or with ``how="left_anti"`` all others.  Other texts under the same
+    id are other rows, and null ids equal each other."""
+    names = broadcast_if_small(names)
+    same = docs["doc_id"].eqNullSafe(names["doc_id"]) & (F.xxhash64(docs["text"]) == names["text_key"])
+    return docs.join(names, same, how)
+
+
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
