@@ -6,8 +6,10 @@ import os
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickreports.plans import reports
+from clickreports.schema import CLICK_SCHEMA
 from clickreports.sources.delimited import read_log_lines
 from clickreports.sources.log_lines import clean_file_rows
 from clickreports.sources.tables import read_clicks, read_log_line_table
@@ -62,11 +64,22 @@ def test_hourly_counts_include_late_rows(spark, click_parts, scratch_dir):
     _arrive(staging, parts, source)
     stream = streams.read_click_stream(spark, source, max_files_per_trigger=1)
     hourly = streams.run_hourly_event_counts(spark, stream, f"{scratch_dir}/state")
-    total = dict(
-        hourly.groupBy("eventName").sum("countEvent").collect()
-    )
-    expected = dict(reports.event_counts(spark.read.parquet(f"{staging}/all")).collect())
-    assert total == expected
+    hour = F.expr("date - pmod(date, 3600)").alias("hour")
+    expected = spark.read.parquet(f"{staging}/all").groupBy(hour, "eventName").count()
+    result = hourly.select(F.unix_seconds("window_start"), "eventName", "countEvent")
+    assert_same_bag(spark_rows(result), spark_rows(expected))
+
+
+def test_rows_behind_the_watermark_are_dropped(spark, scratch_dir):
+    source = f"{scratch_dir}/source"
+    # Spark drops late rows by the watermark that the batch before the last one set.
+    for hour in (100, 101, 0, 200):
+        click = spark.createDataFrame([{"eventName": "view", "date": hour * 3600}], CLICK_SCHEMA)
+        click.coalesce(1).write.mode("append").parquet(source)
+    stream = streams.read_click_stream(spark, source, max_files_per_trigger=1)
+    closed = streams.run_windowed_counts_with_watermark(spark, stream, f"{scratch_dir}/state")
+    rows = closed.select(F.unix_seconds("window_start"), "eventName", "countEvent").collect()
+    assert sorted(map(tuple, rows)) == [(100 * 3600, "view", 1), (101 * 3600, "view", 1)]
 
 
 def test_watermarked_counts_never_exceed_exact_counts(spark, click_parts, scratch_dir):
