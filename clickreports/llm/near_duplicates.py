@@ -33,9 +33,9 @@ UNIVERSE = 1 << 22
 #: Nodes of a bucket that are compared with each other in one group.
 PART_NODES = 500
 #: A sketch keeps a byte of each signature value.  Pairs whose sketches agree in fewer
-#: values than the wanted similarity less this many percent (over three standard
-#: deviations) are not compared in full.
-SKETCH_MARGIN = 7
+#: values than the wanted similarity less this many percent (over five standard
+#: deviations at 80 percent) are not compared in full.
+SKETCH_MARGIN = 12
 
 
 @dataclass(frozen=True)
@@ -238,13 +238,13 @@ def _links_across_components(
     )
     placed = saved(placed.join(mixed_buckets, "bucket"), "placed")
     texts = _node_texts(placed.select("node").distinct(), nodes, docs)
-    sketches = nodes.groupBy("node").agg(F.min("sketch").alias("sketch"))
+    signatures = nodes.groupBy("node").agg(F.min("sketch").alias("sketch"), F.min("buckets").alias("buckets"))
     own, other = F.pmod(F.xxhash64("node"), "parts"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     meetings = (
         placed.select("bucket", "band", "node", "component", own.alias("own"), other.alias("other"))
         .withColumn("meeting", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")))
-        .join(texts.join(sketches, "node"), "node")
-        .select("meeting", "band", "node", "component", "sketch", "text")
+        .join(texts.join(signatures, "node"), "node")
+        .select("meeting", "band", "node", "component", "sketch", "buckets", "text")
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -264,14 +264,15 @@ def _links_across_components(
 def _links_in_meetings(table: pa.Table, rule: NearDuplicateRule) -> tuple[list, list]:
     """Links between nodes of different components that meet in ``table``.
 
-    A pair is compared in the first band that it shares, and in full only if its
-    sketches agree well enough.
+    A pair is compared in the first band whose bucket it shares, and in full only if
+    its sketches agree well enough.
     """
     keys, band = table.column("meeting").to_numpy(), table.column("band").to_numpy()
     nodes = table.column("node").to_pylist()
     component = np.unique(table.column("component").to_pylist(), return_inverse=True)[1]
     sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8)
-    sketch = sketch.reshape(len(nodes), rule.bands, rule.rows)
+    sketch = sketch.reshape(len(nodes), rule.bands * rule.rows)
+    buckets = table.column("buckets").combine_chunks().flatten().to_numpy().reshape(len(nodes), rule.bands)
     least = rule.bands * rule.rows * (rule.similarity_percent - SKETCH_MARGIN) / 100
     ends = np.searchsorted(keys, keys, "right")
     sets: dict[int, set] = {}
@@ -285,15 +286,14 @@ def _links_in_meetings(table: pa.Table, rule: NearDuplicateRule) -> tuple[list,
     found: tuple[list, list] = [], []
     for i in range(len(nodes)):
         others = np.flatnonzero(component[i + 1 : ends[i]] != component[i]) + i + 1
-        equal = sketch[others] == sketch[i]
-        others = others[equal.sum(axis=(1, 2)) >= least]
+        others = others[(buckets[others] == buckets[i]).argmax(axis=1) == band[i]]
+        others = others[(sketch[others] == sketch[i]).sum(axis=1) >= least]
         for j in others.tolist():
-            if (sketch[j] == sketch[i]).all(axis=1).argmax() == band[i]:
-                both = len(shingles(i) & shingles(j))
-                either = len(shingles(i)) + len(shingles(j)) - both
-                if 100 * both >= rule.similarity_percent * either:
-                    found[0].append(nodes[i])
-                    found[1].append(nodes[j])
+            both = len(shingles(i) & shingles(j))
+            either = len(shingles(i)) + len(shingles(j)) - both
+            if 100 * both >= rule.similarity_percent * either:
+                found[0].append(nodes[i])
+                found[1].append(nodes[j])
     return found
 
 
