@@ -36,18 +36,39 @@ PART_NODES = 500
 #: values than the wanted similarity less this many percent (over five standard
 #: deviations at 80 percent) are not compared in full.
 SKETCH_MARGIN = 12
+#: Values of a signature, dealt into bands of as many rows, up to ``MOST_ROWS``, as miss a
+#: pair just at the wanted similarity with at most the probability ``MISSED``.
+SIGNATURE_VALUES = 384
+MOST_ROWS = 8
+MISSED = 0.00015
 
 
 @dataclass(frozen=True)
 class NearDuplicateRule:
     """Texts are linked if their sets of ``shingle_words``-word shingles have a
-    Jaccard similarity of at least ``similarity_percent``.  A pair just at 80
-    percent is missed by all of 48 bands of 8 rows with probability 0.0001."""
+    Jaccard similarity of at least ``similarity_percent``, from 3 to 100.  A pair
+    just there is missed by all bands with a probability of at most ``MISSED``; at
+    80 percent there are 48 bands of 8 rows.  Lower ones have shorter bands, which
+    more texts share, and so take longer."""
 
     shingle_words: int = 5
     similarity_percent: int = 80
-    bands: int = 48
-    rows: int = 8
+
+    def __post_init__(self) -> None:
+        if not 3 <= self.similarity_percent <= 100:
+            raise ValueError(f"similarity_percent must be from 3 to 100, not {self.similarity_percent}")
+
+    @property
+    def rows(self) -> int:
+        return next(n for n in range(MOST_ROWS, 0, -1) if self.missed(n) <= MISSED)
+
+    @property
+    def bands(self) -> int:
+        return SIGNATURE_VALUES // self.rows
+
+    def missed(self, rows: int) -> float:
+        """The probability that a pair just similar enough shares no band of ``rows`` rows."""
+        return (1 - (self.similarity_percent / 100) ** rows) ** (SIGNATURE_VALUES // rows)
 
 
 def near_duplicates(docs: DataFrame, rule: NearDuplicateRule = NearDuplicateRule()) -> DataFrame:
@@ -157,8 +178,9 @@ def signature(shingles: np.ndarray, length: int) -> np.ndarray:
 
 def _signed(docs: DataFrame, rule: NearDuplicateRule) -> DataFrame:
     """``doc_id, text_key, n_shingles, node, buckets, sketch``, the last three null without shingles."""
-    length = rule.bands * rule.rows
-    seeds = mixed(np.arange(1, rule.bands + 1, dtype=np.uint64))
+    bands, in_band = rule.bands, rule.rows
+    length = bands * in_band
+    seeds = mixed(np.arange(1, bands + 1, dtype=np.uint64))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -172,10 +194,10 @@ def _signed(docs: DataFrame, rule: NearDuplicateRule) -> DataFrame:
                     continue
                 sums = [shingles.sum(), mixed(shingles ^ _STEP).sum()]
                 nodes.append(np.array(sums, np.uint64).tobytes())
-                rows = signature(shingles, length).reshape(rule.bands, rule.rows)
+                rows = signature(shingles, length).reshape(bands, in_band)
                 sketches.append(rows.astype(np.uint8).tobytes())
                 total = seeds.copy()
-                for k in range(rule.rows):
+                for k in range(in_band):
                     total = mixed(total + rows[:, k].astype(np.uint64))
                 buckets.append(total.view(np.int64))
             yield pa.RecordBatch.from_arrays(
