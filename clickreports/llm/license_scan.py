@@ -9,16 +9,17 @@ are merged before a passage is judged by how many of the notice's words it has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from clickreports.llm.tables import saved
 from clickreports.llm.text_columns import ascii_lower, match_windows, words
 
 WINDOW_WORDS = 4
 #: Diagonals at most this far apart belong to one passage.
 DIAGONAL_GAP = 3
-#: Fewest words that a passage must share with a notice.
+#: Fewest words that a passage must share with a notice; all of them if it has fewer.
 SHARED_WORDS = 6
 
 #: Labels of short phrases that settle a license by themselves.
@@ -56,7 +57,9 @@ def scan_licenses(docs: DataFrame, templates: DataFrame) -> DataFrame:
     """
     rows = docs.select("doc_id", words(ascii_lower(F.col("text"))).alias("words"))
     rows = rows.select("*", F.size("words").cast("long").alias("n_words"), _phrase_places())
-    matches = match_windows(rows, _template_windows(templates), [WINDOW_WORDS])
+    known = saved(_template_windows(templates), "notices")
+    lengths = {r[0] for r in known.select(F.size("phrase")).distinct().collect()}
+    matches = match_windows(rows, known, sorted(lengths | {WINDOW_WORDS}))
     per_row = matches.groupBy("row").agg(
         *(F.first(c).alias(c) for c in ("doc_id", "n_words", "places")),
     )
@@ -106,17 +109,19 @@ def _phrase_places():
 
 
 def _template_windows(templates: DataFrame) -> DataFrame:
-    """``phrase, uses``: the distinct windows, each with its places in notices."""
+    """``phrase, uses``: the distinct windows, each with its places in notices.  A notice
+    of fewer words than a window is one window."""
     each = templates.select("label", words(ascii_lower(F.col("text"))).alias("words")).distinct()
-    each = each.where(F.size("words") >= WINDOW_WORDS)
+    each = each.where(F.size("words") > 0)
+    length = _window_words(F.size("words"))
     placed = each.select(
         "label",
         F.xxhash64("words").alias("notice"),
         F.size("words").alias("notice_words"),
         F.posexplode(
             F.transform(
-                F.sequence(F.lit(1), F.size("words") - WINDOW_WORDS + 1),
-                lambda i: F.slice("words", i, WINDOW_WORDS),
+                F.sequence(F.lit(1), F.size("words") - length + 1),
+                lambda i: F.slice("words", i, length),
             )
         ).alias("place", "phrase"),
     )
@@ -124,6 +129,10 @@ def _template_windows(templates: DataFrame) -> DataFrame:
     return placed.groupBy("phrase").agg(F.collect_list(use).alias("uses"))
 
 
+def _window_words(notice_words: Column) -> Column:
+    return F.least(notice_words, F.lit(WINDOW_WORDS))
+
+
 def _passages(matches: DataFrame) -> DataFrame:
     """``row, label, first, end, share`` of the passages that follow a notice."""
     votes = matches.select("row", "start", F.inline("uses")).withColumn(
@@ -140,14 +149,14 @@ def _passages(matches: DataFrame) -> DataFrame:
         .groupBy("row", "label", "notice_words", "notice", "passage")
         .agg(
             F.min("first").alias("first"),
-            (F.max("last") + WINDOW_WORDS).alias("end"),
+            (F.max("last") + _window_words(F.col("notice_words"))).alias("end"),
             F.array_distinct(F.flatten(F.collect_list("at"))).alias("at"),
         )
     )
-    offsets = F.array(*map(F.lit, range(WINDOW_WORDS)))
+    offsets = F.sequence(F.lit(0), _window_words(F.col("notice_words")) - 1)
     shared = F.size(
         F.array_distinct(F.flatten(F.transform("at", lambda p: F.transform(offsets, lambda k: p + k))))
     )
-    return merged.where(shared >= SHARED_WORDS).select(
+    return merged.where(shared >= F.least(F.lit(SHARED_WORDS), "notice_words")).select(
         "row", "label", "first", "end", (shared / F.col("notice_words")).alias("share")
     )
