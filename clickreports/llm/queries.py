@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from clickreports.llm import (
     decontamination,
+    exact_duplicates,
+    filter_audit,
     language_scores,
     license_scan,
     near_duplicates,
@@ -132,3 +134,14 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their word pairs."""
     rule = near_duplicates.NearDuplicateRule(shingle_words=2, similarity_percent=80)
     return near_duplicates.near_duplicates(documents(spark, tables_dir), rule)
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five document filters removes, for every order of them and language."""
+    return filter_audit.audit_filters(documents(spark, tables_dir), read_table(spark, tables_dir, "labels"))
+
+
+def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which document of each group of equal texts stays."""
+    found = exact_duplicates.exact_duplicates(documents(spark, tables_dir))
+    return found.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
