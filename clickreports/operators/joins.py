@@ -11,12 +11,17 @@ from clickreports.workspace import checkpoint_root
 BROADCAST_ROWS = 200_000
 
 
+def stored(table: DataFrame) -> DataFrame:
+    """``table`` computed now and kept in the session's shared checkpoint folder."""
+    checkpoint_root(table.sparkSession)
+    return table.checkpoint()
+
+
 def measured(names: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """A list of names or ids, computed now and marked for broadcast if it has at most
     ``rows`` rows.
 
     Joining a large table with it then shuffles nothing; a longer list joins by a shuffle.
     """
-    checkpoint_root(names.sparkSession)
-    stored = names.checkpoint()
-    return F.broadcast(stored) if stored.count() <= rows else stored
+    names = stored(names)
+    return F.broadcast(names) if names.count() <= rows else names

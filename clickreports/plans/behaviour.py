@@ -1,7 +1,8 @@
-"""Reports on what users do over time: returning, cohorts, click paths and open carts.
+"""Reports on what users do over time: returning, cohorts, click paths, funnels and carts.
 
-All of them are grouped counts over small distinct tables.  No report puts all rows
-of one user into one task, so a user who holds a large part of the log does no harm.
+No report puts all rows of one user into one task, so a user who holds a large part of
+the log does no harm.  Where rows have to be put in order, they are ordered within pieces
+of a user's time, and what one piece must know of others is carried over in one row each.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickreports.functions.columns import epoch_day
+from clickreports.functions.columns import calendar_seconds, epoch_day
 
 
 def active_days(clicks: DataFrame) -> DataFrame:
@@ -106,3 +107,104 @@ def open_carts(clicks: DataFrame) -> DataFrame:
         .where("lastAdded > removed or (lastAdded is not null and removed is null)")
         .drop("removed")
     )
+
+
+def weekly_active_users(clicks: DataFrame, days: int = 7) -> DataFrame:
+    """For each UTC day with an active user, the distinct users active in the ``days`` days
+    that end with it: ``day, activeUsers``.
+
+    An active day counts for its user until the span is over or the next active day takes
+    over, so that nobody is counted twice and only changes of the number are added up.
+    """
+    users = clicks.select("userId", epoch_day(F.col("date")).alias("day")).where("day is not null")
+    active = users.groupBy("userId").agg(F.sort_array(F.collect_set("day")).alias("active"))
+
+    def changes(day, place):
+        next_day = F.get("active", place + 1)
+        end = F.least(F.date_add(day, days), next_day)
+        return F.array(
+            F.struct(day.alias("day"), F.lit(1).alias("change"), F.lit(True).alias("is_active")),
+            F.struct(end.alias("day"), F.lit(-1).alias("change"), F.lit(False).alias("is_active")),
+        )
+
+    per_day = (
+        active.select(F.inline(F.flatten(F.transform("active", changes))))
+        .groupBy("day")
+        .agg(F.sum("change").alias("change"), F.max("is_active").alias("is_active"))
+    )
+    # One row per day is left here.
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_day.withColumn("activeUsers", F.sum("change").over(so_far)).where("is_active").select("day", "activeUsers")
+
+
+def ordered_funnel_by_day(clicks: DataFrame, within: int = 3600) -> DataFrame:
+    """Per UTC day, the users who viewed, then added, then clicked, all within so many seconds
+    of the view: ``day, viewed, added, clicked``.
+
+    A view needs only the next ``within`` seconds of its user's time.  Time is cut into pieces
+    of that length, and later steps are also looked at from the piece before their own.
+    """
+    piece = F.floor(F.col("date") / F.lit(within)).cast("long")
+    steps = (
+        clicks.where(F.col("eventName").isin("view", "add", "click") & calendar_seconds(F.col("date")).isNotNull())
+        .select("userId", "date", "eventName")
+        .distinct()
+    )
+    seen_from = F.when(F.col("eventName") == "view", F.array(piece)).otherwise(F.array(piece, piece - 1))
+    steps = steps.withColumn("piece", F.explode(seen_from))
+    # In descending order, what comes before a row is what happened after it.
+    after = Window.partitionBy("userId", "piece").orderBy(F.desc("date")).rangeBetween(Window.unboundedPreceding, -1)
+
+    def next_one(name: str, value):
+        return F.min(F.when(F.col("eventName") == name, value)).over(after)
+
+    views = (
+        steps.withColumn("next_click", next_one("click", F.col("date")))
+        # Of the adds after a view, the first one leaves the most time for a click.
+        .withColumn("next_add", next_one("add", F.struct("date", F.coalesce("next_click", F.lit(2**62)).alias("click"))))
+        .where(F.col("eventName") == "view")
+    )
+
+    def in_time(step: str):
+        return F.max(F.coalesce(F.col(step) - F.col("date") <= within, F.lit(False)).cast("int"))
+
+    users = views.groupBy(epoch_day(F.col("date")).alias("day"), "userId").agg(
+        in_time("next_add.date").alias("added"), in_time("next_add.click").alias("clicked")
+    )
+    return users.groupBy("day").agg(
+        F.count(F.lit(1)).alias("viewed"), F.sum("added").alias("added"), F.sum("clicked").alias("clicked")
+    )
+
+
+def last_view_before_add(clicks: DataFrame) -> DataFrame:
+    """Every add with the product that its user had viewed last before it:
+    ``userId, productId, addedAt, viewedId, viewedAt``, the last two null without a view.
+
+    Of several products viewed at that time, the lowest id is taken.  A view in the same
+    second as the add does not come before it.
+    """
+    is_view = (F.col("eventName") == "view") & F.col("productId").isNotNull()
+    # The greatest of these is the latest view and, at equal times, the lowest product.
+    view = F.when(F.col("is_view"), F.struct("date", F.bitwise_not("productId").alias("product")))
+    rows = (
+        clicks.where(is_view | (F.col("eventName") == "add"))
+        .select("userId", "productId", "date", is_view.alias("is_view"), F.shiftright("date", 12).alias("piece"))
+        .withColumn("view", view)
+    )
+    # Adds come before the views of the same second.
+    so_far = Window.partitionBy("userId", "piece").orderBy("date", "is_view").rowsBetween(Window.unboundedPreceding, 0)
+    adds = rows.withColumn("last", F.max("view").over(so_far)).where("not is_view")
+    earlier = Window.partitionBy("userId").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = (
+        rows.groupBy("userId", "piece")
+        .agg(F.max("view").alias("view"))
+        .select("userId", "piece", F.max("view").over(earlier).alias("earlier"))
+    )
+    last = F.coalesce("last", "earlier")
+    return adds.join(pieces, ["userId", "piece"]).select(
+        "userId",
+        "productId",
+        F.col("date").alias("addedAt"),
+        F.bitwise_not(last["product"]).alias("viewedId"),
+        last["date"].alias("viewedAt"),
+    )

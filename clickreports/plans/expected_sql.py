@@ -384,3 +384,51 @@ SELECT userId, productId, max("date") FILTER (WHERE eventName = 'add') AS lastAd
 FROM click_events WHERE productId IS NOT NULL GROUP BY userId, productId
 HAVING lastAdded > coalesce(max("date") FILTER (WHERE eventName = 'remove'), lastAdded - 1)
 """
+
+ALSO_VIEWED_PRODUCTS_SQL = """
+WITH views AS (SELECT DISTINCT userId, productId FROM click_events WHERE eventName = 'view' AND productId IS NOT NULL)
+SELECT a.productId, CAST(row_number() OVER (PARTITION BY a.productId ORDER BY count(*) DESC, b.productId)
+                         AS INTEGER) AS rank,
+       b.productId AS alsoViewedId, count(*) AS viewers
+FROM views a JOIN views b ON a.userId = b.userId AND a.productId <> b.productId
+GROUP BY a.productId, b.productId QUALIFY rank <= 5
+"""
+
+WEEKLY_ACTIVE_USERS_SQL = _ACTIVE_DAYS + """
+SELECT d.day, count(DISTINCT c.userId) AS activeUsers
+FROM (SELECT DISTINCT day FROM days) d JOIN days c ON c.day BETWEEN d.day - 6 AND d.day GROUP BY d.day
+"""
+
+ORDERED_FUNNEL_BY_DAY_SQL = """
+WITH steps AS (
+  SELECT DISTINCT userId, "date" AS t, eventName FROM click_events
+  WHERE "date" >= -62135596800 AND "date" < 253402300800)
+SELECT CAST(to_timestamp(v.t) AT TIME ZONE 'UTC' AS DATE) AS day, count(DISTINCT v.userId) AS viewed,
+       count(DISTINCT a.userId) AS added, count(DISTINCT c.userId) AS clicked
+FROM (FROM steps WHERE eventName = 'view') v
+LEFT JOIN (FROM steps WHERE eventName = 'add') a ON a.userId = v.userId AND a.t > v.t AND a.t <= v.t + 3600
+LEFT JOIN (FROM steps WHERE eventName = 'click') c ON c.userId = v.userId AND c.t > a.t AND c.t <= v.t + 3600
+GROUP BY day
+"""
+
+LAST_VIEW_BEFORE_ADD_SQL = """
+WITH views AS (
+  SELECT userId, "date" AS viewedAt, min(productId) AS viewedId FROM click_events
+  WHERE eventName = 'view' AND productId IS NOT NULL GROUP BY ALL)
+SELECT a.userId, a.productId, a."date" AS addedAt, v.viewedId, v.viewedAt
+FROM (FROM click_events WHERE eventName = 'add') a
+ASOF LEFT JOIN views v ON a.userId = v.userId AND a."date" > v.viewedAt
+"""
+
+#: The sessions of ``user_sessions`` under the stream's column names.
+STREAM_USER_SESSIONS_SQL = f"""
+SELECT userId, session_start AS sessionStart, session_end AS sessionEnd, n_events AS events, n_views AS views
+FROM ({USER_SESSIONS_SQL})
+"""
+
+ABANDONED_CARTS_SQL = """
+SELECT DISTINCT userId, productId, "date" AS addedAt FROM click_events a
+WHERE eventName = 'add' AND productId IS NOT NULL AND "date" + 3600 < (SELECT max("date") FROM click_events)
+  AND NOT EXISTS (SELECT 1 FROM click_events r WHERE r.eventName = 'remove' AND r.userId = a.userId
+                  AND r.productId = a.productId AND r."date" BETWEEN a."date" AND a."date" + 3600)
+"""

@@ -19,7 +19,7 @@ from clickreports.functions.columns import strip_one_cr
 from clickreports.jobs import file_order, read_report_folder, write_report_folder
 from clickreports.operators import relational
 from clickreports.operators.joins import measured
-from clickreports.plans import behaviour, launches, log_files, replay, reports, sessions, totals
+from clickreports.plans import also_viewed, behaviour, influence, launches, log_files, replay, reports, sessions, totals
 from clickreports.plans.report_lines import numbered_report_lines, report_lines
 from clickreports.plans.report_sql import CLICK_VIEW
 from clickreports.sinks.delimited import SinkTable, write_delimited
@@ -27,7 +27,8 @@ from clickreports.sources.delimited import read_log_lines
 from clickreports.sources.events import events_as_clicks as _events_as_clicks
 from clickreports.sources.log_lines import bad_files, clean_file_rows, file_verdicts
 from clickreports.sources.tables import read_clicks, read_log_line_table, read_table, table_path
-from clickreports.streaming import reports as streams
+from clickreports.streaming import carts, reports as streams
+from clickreports.streaming import sessions as session_streams
 from clickreports.workspace import fresh_dir, is_folder
 
 # Default range of ``top_complete_users_in_range``: the first week of the
@@ -352,3 +353,35 @@ def next_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def open_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.open_carts(read_clicks(spark, tables_dir))
+
+
+def also_viewed_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return also_viewed.also_viewed_products(read_clicks(spark, tables_dir))
+
+
+def weekly_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.weekly_active_users(read_clicks(spark, tables_dir))
+
+
+def ordered_funnel_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.ordered_funnel_by_day(read_clicks(spark, tables_dir))
+
+
+def last_view_before_add(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.last_view_before_add(read_clicks(spark, tables_dir))
+
+
+def event_influence_on_adds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return influence.event_influence(read_clicks(spark, tables_dir))
+
+
+def stream_user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return session_streams.run_user_sessions(
+        spark, _click_stream(spark, tables_dir), fresh_dir(spark, "stream_user_sessions")
+    )
+
+
+def stream_abandoned_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return carts.run_abandoned_carts(
+        spark, _click_stream(spark, tables_dir), fresh_dir(spark, "stream_abandoned_carts")
+    )

@@ -68,7 +68,8 @@ def _sibling(path: str, purpose: str) -> str:
     return f"{folder}/_{name}-{purpose}"
 
 
-def _move(spark: SparkSession, source: str, target: str) -> None:
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder; ``target`` must not exist."""
     fs, hpath = hadoop_fs(spark, source)
     if not fs.rename(hpath, hadoop_fs(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")
@@ -84,7 +85,7 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     finish_replacing(spark, path)
     new = _sibling(path, f"new-{uuid.uuid4().hex[:8]}")
     yield new
-    _move(spark, new, _sibling(path, "next"))
+    move(spark, new, _sibling(path, "next"))
     finish_replacing(spark, path)
 
 
@@ -93,8 +94,8 @@ def finish_replacing(spark: SparkSession, path: str) -> None:
     waiting = _sibling(path, "next")
     if is_folder(spark, waiting):
         if is_folder(spark, path):
-            _move(spark, path, _sibling(path, f"before-{uuid.uuid4().hex[:8]}"))
-        _move(spark, waiting, path)
+            move(spark, path, _sibling(path, f"before-{uuid.uuid4().hex[:8]}"))
+        move(spark, waiting, path)
 
 
 def read_small_text(spark: SparkSession, path: str) -> str | None:

@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+from collections import Counter, defaultdict
 
-from clickreports.plans import behaviour, reports
+import pytest
+
+from clickreports.plans import also_viewed, behaviour, influence, reports
+from tests.helpers import assert_same_bag, spark_rows
 
 DAY = 86400
 CLICKS = "date bigint, productId bigint, eventName string, userId bigint"
@@ -41,3 +46,93 @@ def test_times_without_a_calendar_date(spark):
 def test_small_shares_of_views(spark):
     views = spark.range(20_000).selectExpr("0L date", "id % 5000 productId", "'view' eventName", "1L userId")
     assert reports.approx_top_viewed_products(views, share=0.0002).count() == 5000
+
+
+def expected_pairs(views: list[tuple[int, int]], k: int) -> list[tuple]:
+    products, pairs = defaultdict(set), defaultdict(Counter)
+    for user, product in views:
+        products[user].add(product)
+    for own in products.values():
+        for a in own:
+            pairs[a].update(own - {a})
+    rows = []
+    for a, others in pairs.items():
+        best = sorted(others.items(), key=lambda x: (-x[1], x[0]))[:k]
+        rows += [(a, i + 1, b, n) for i, (b, n) in enumerate(best)]
+    return rows
+
+
+@pytest.mark.parametrize("listed_products", [0, 5, 12, 1000])
+def test_viewers_of_pairs_however_users_are_counted(spark, monkeypatch, listed_products):
+    monkeypatch.setattr(also_viewed, "BLOCK_PRODUCTS", 7)
+    rng = random.Random(5)
+    views = [(user, rng.randrange(40) - 20) for user in range(30) for _ in range(rng.randrange(user + 2))]
+    rows = [(0, product, "view", user) for user, product in views] + [(0, None, "view", 1), (0, 99, "View", 1)]
+    found = also_viewed.also_viewed_products(spark.createDataFrame(rows, CLICKS), 3, listed_products)
+    assert_same_bag(spark_rows(found), expected_pairs(views, 3))
+
+
+def test_a_user_with_very_many_products(spark):
+    clicks = spark.range(20_000).selectExpr("0L date", "id productId", "'view' eventName", "1L userId")
+    few = spark.createDataFrame([(0, 7, "view", 2), (0, 19_999, "view", 2)], CLICKS)
+    found = also_viewed.also_viewed_products(clicks.union(few), 2)
+    assert found.count() == 40_000
+    rows = found.where("productId in (0, 7, 500)").collect()
+    assert sorted(map(tuple, rows)) == [
+        (0, 1, 1, 1), (0, 2, 2, 1), (7, 1, 19_999, 2), (7, 2, 0, 1), (500, 1, 0, 1), (500, 2, 1, 1),
+    ]
+
+
+def test_funnel_steps_follow_each_other_in_time(spark):
+    rows = [
+        (10, 1, "view", 1), (10, 1, "add", 1), (3610, 2, "add", 1), (3611, 2, "click", 1),
+        (7190, 1, "view", 2), (7300, 1, "add", 2), (7300, 1, "click", 2), (10_790, None, "click", 2),
+        (DAY - 1, 1, "view", 3), (DAY + 1, 1, "add", 3), (DAY + 2, 1, "click", 3),
+        (2**63 - 1, 1, "view", 4), (3 * DAY, 1, "add", 5),
+    ]
+    found = spark_rows(behaviour.ordered_funnel_by_day(spark.createDataFrame(rows, CLICKS)))
+    assert found == [(dt.date(1970, 1, 1), 3, 3, 2)]
+
+
+def test_last_view_of_earlier_pieces_and_ties(spark):
+    far = 2**63 - 1
+    rows = [
+        (5, 8, "view", 1), (5, -3, "view", 1), (5, None, "view", 1), (5, 1, "add", 1), (6, None, "add", 1),
+        (90_000, 1, "add", 1), (-far - 1, 4, "view", 2), (far, 4, "add", 2), (far, 5, "view", 2), (0, 1, "add", 3),
+    ]
+    found = spark_rows(behaviour.last_view_before_add(spark.createDataFrame(rows, CLICKS)))
+    assert_same_bag(
+        found,
+        [(1, 1, 5, None, None), (1, None, 6, -3, 5), (1, 1, 90_000, -3, 5), (2, 4, far, 4, -far - 1), (3, 1, 0, None, None)],
+    )
+
+
+def test_influence_equals_walks_without_the_name(spark):
+    rng = random.Random(3)
+    names = [None, "", "view", "add", "click", "stuck"]
+    rows = [(t, 1, rng.choice(names[: 2 + user % 5]), user) for user in range(40) for t in range(rng.randrange(1, 7))]
+    clicks = spark.createDataFrame(rows, CLICKS)
+    moves = defaultdict(Counter)
+    for r in influence.path_moves(clicks).collect():
+        source, target = (s.eventName if s else end for s, end in ((r.source, "<"), (r.target, ">")))
+        moves[source][target] += r.n
+
+    def chances(removed) -> dict:
+        """By repeating single steps until nothing changes."""
+        chance = defaultdict(float, {"add": 1.0} if removed != "add" else {})
+        for _ in range(3000):
+            for name, targets in moves.items():
+                if name != "add":
+                    reached = sum(n * chance[t] for t, n in targets.items() if t != removed)
+                    chance[name] = reached / sum(targets.values())
+        return chance
+
+    whole = chances("nothing")
+    found = {r.eventName: r for r in influence.event_influence(clicks).collect()}
+    assert set(found) == {r[2] for r in rows}
+    for name, row in found.items():
+        assert row.addChance == pytest.approx(whole[name], abs=1e-9)
+        assert row.influence == pytest.approx(1 - chances(name)["<"] / whole["<"], abs=1e-9)
+    no_adds = influence.event_influence(clicks.where("eventName = 'view'")).collect()
+    assert [tuple(r) for r in no_adds] == [("view", 0.0, None)]
+    assert influence.event_influence(clicks.limit(0)).collect() == []

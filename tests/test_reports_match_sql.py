@@ -38,6 +38,12 @@ CASES = [
     (q.retention_by_cohort, sql.RETENTION_BY_COHORT_SQL, False),
     (q.next_event_counts, sql.NEXT_EVENT_COUNTS_SQL, False),
     (q.open_carts, sql.OPEN_CARTS_SQL, False),
+    (q.also_viewed_products, sql.ALSO_VIEWED_PRODUCTS_SQL, False),
+    (q.weekly_active_users, sql.WEEKLY_ACTIVE_USERS_SQL, False),
+    (q.ordered_funnel_by_day, sql.ORDERED_FUNNEL_BY_DAY_SQL, False),
+    (q.last_view_before_add, sql.LAST_VIEW_BEFORE_ADD_SQL, False),
+    (q.stream_user_sessions, sql.STREAM_USER_SESSIONS_SQL, False),
+    (q.stream_abandoned_carts, sql.ABANDONED_CARTS_SQL, False),
 ]
 
 

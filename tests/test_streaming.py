@@ -9,12 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickreports.plans import reports
+from clickreports.plans.sessions import user_sessions
 from clickreports.schema import CLICK_SCHEMA
 from clickreports.sources.delimited import read_log_lines
 from clickreports.sources.log_lines import clean_file_rows
 from clickreports.sources.tables import read_clicks, read_log_line_table
 from clickreports.streaming import reports as streams
+from clickreports.streaming.carts import run_abandoned_carts
 from clickreports.streaming.ingest import run_log_ingest
+from clickreports.streaming.sessions import run_user_sessions
 from tests.helpers import assert_same_bag, spark_rows
 
 
@@ -58,6 +61,52 @@ def test_stream_in_many_batches_with_a_restart_equals_batch(spark, click_parts,
         assert_same_bag(result, expected)
 
 
+def test_sessions_join_when_late_rows_close_a_gap(spark, scratch_dir):
+    source = f"{scratch_dir}/source"
+    batches = [
+        [(0, 1), (100, 1), (9000, 1), (5, 2)],
+        [(3000, 1), (6000, 1)],
+        [(1500, 1), (4500, 1), (50, 1), (7500, 1)],
+        [(2**63 - 1, 2), (-(2**63), 2)],
+    ]
+    counts = []
+    for batch in batches:
+        rows = [{"date": date, "eventName": "view", "userId": user} for date, user in batch]
+        spark.createDataFrame(rows, CLICK_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        stream = streams.read_click_stream(spark, source)
+        counts.append({tuple(r) for r in run_user_sessions(spark, stream, f"{scratch_dir}/state").collect()})
+    assert counts[0] == {(1, 0, 100, 2, 2), (1, 9000, 9000, 1, 1), (2, 5, 5, 1, 1)}
+    assert counts[1] == counts[0] | {(1, 3000, 3000, 1, 1), (1, 6000, 6000, 1, 1)}
+    assert counts[2] == {(1, 0, 9000, 9, 9), (2, 5, 5, 1, 1)}
+    assert len(counts[3]) == 4
+
+
+def test_sessions_in_many_batches_equal_batch_sessions(spark, click_parts, scratch_dir):
+    staging, parts = click_parts
+    source = f"{scratch_dir}/source"
+    for arrived in (parts[:2], parts[2:]):
+        _arrive(staging, arrived, source)
+        stream = streams.read_click_stream(spark, source, max_files_per_trigger=1)
+        result = spark_rows(run_user_sessions(spark, stream, f"{scratch_dir}/state"))
+    assert_same_bag(result, spark_rows(user_sessions(spark.read.parquet(f"{staging}/all"))))
+
+
+def test_late_removals_withdraw_abandoned_carts(spark, scratch_dir):
+    source = f"{scratch_dir}/source"
+    batches = [
+        [(0, 1, "add"), (0, 2, "add"), (3600, 1, "view")],
+        [(3601, 1, "view"), (3601, 2, "remove"), (10_000, 3, "add")],
+        [(3600, 1, "remove"), (-5, 4, "add"), (20_000, None, "add")],
+    ]
+    carts = []
+    for batch in batches:
+        rows = [{"date": d, "productId": p, "eventName": e, "userId": 7} for d, p, e in batch]
+        spark.createDataFrame(rows, CLICK_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        stream = streams.read_click_stream(spark, source)
+        carts.append({tuple(r)[1:] for r in run_abandoned_carts(spark, stream, f"{scratch_dir}/state").collect()})
+    assert carts == [set(), {(1, 0), (2, 0)}, {(2, 0), (3, 10_000), (4, -5)}]
+
+
 def test_hourly_counts_include_late_rows(spark, click_parts, scratch_dir):
     staging, parts = click_parts
     source = f"{scratch_dir}/source"
