@@ -134,9 +134,8 @@ def write_report_folder(
 ) -> None:
     """Write the five reports of ``clicks`` to ``out_dir/q1`` .. ``q5``.
 
-    The clicks are read once, into a persisted ``click_summary`` (rows per
-    user, event name and viewed product), and the five reports are written
-    from it by concurrent jobs.  The new reports take the place of earlier ones
+    The clicks are read once, into a persisted ``click_summary``, and the five
+    reports are written from it by concurrent jobs.  The new reports take the place of earlier ones
     together, once all five are complete.
     """
     summary = click_summary(clicks).persist(StorageLevel.MEMORY_AND_DISK)

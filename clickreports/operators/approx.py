@@ -25,7 +25,7 @@ DISTINCT_LG_K = 14
 QUANTILE_ACCURACY = 10_000
 #: Items a heavy-hitter sketch tracks for every value that it may report.
 TRACKED_PER_ITEM = 50
-#: The most items that a sketch can track; enough for shares from 0.00002 on.
+#: The most items that a sketch can track: values are counted exactly where more are needed.
 MOST_TRACKED = 1_000_000
 
 
@@ -69,14 +69,20 @@ def heavy_hitters(
     ``3/4 * share * T`` returns every value with c(v) >= share*T and none
     with c(v) < share*T/2.  At most ``1 / (3/4 * share)`` values can reach
     that, and the sketch is asked for ``ceil(2 / share)`` of them.  T is
-    counted exactly in the same aggregate.
+    counted exactly in the same aggregate.  Shares below 0.0001 need more items
+    than a sketch can track; for them every value is counted.
     """
     k = math.ceil(2 / share)
-    top = df.where(F.col(column).isNotNull()).agg(
-        F.expr(f"approx_top_k(`{column}`, {k}, {min(k * TRACKED_PER_ITEM, MOST_TRACKED)})").alias("top"),
-        F.count(F.lit(1)).alias("total"),
-    )
-    items = top.select(F.explode("top").alias("t"), "total")
+    known = df.where(F.col(column).isNotNull())
+    if k * TRACKED_PER_ITEM > MOST_TRACKED:
+        counts = known.groupBy(F.col(column).alias("item")).count()
+        items = counts.select(F.struct("item", "count").alias("t"), F.lit(known.count()).alias("total"))
+    else:
+        top = known.agg(
+            F.expr(f"approx_top_k(`{column}`, {k}, {k * TRACKED_PER_ITEM})").alias("top"),
+            F.count(F.lit(1)).alias("total"),
+        )
+        items = top.select(F.explode("top").alias("t"), "total")
     return items.where(F.col("t.count") >= F.lit(0.75 * share) * F.col("total")).select(
         F.col("t.item").alias(column), F.col("t.count").cast("long").alias(count_name)
     )

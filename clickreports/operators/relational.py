@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickreports.workspace import checkpoint_root
+from clickreports.operators.joins import measured, stored
 
 
 def filter_event(clicks: DataFrame, event_name: str = "view") -> DataFrame:
@@ -104,10 +104,10 @@ def number_rows(
     session's checkpoint folder, which fixes their partitions and order.  The
     rows of each partition then carry consecutive ids; one small aggregate
     per partition (and per group) gives every partition's starting number.
-    Neither the whole result nor a whole group ever meets in one task.
+    Neither the whole result nor a whole group ever meets in one task, and the
+    sorted rows are not moved again.
     """
-    checkpoint_root(df.sparkSession)
-    ordered = df.orderBy(*[F.col(g) for g in group], *order).checkpoint(eager=True)
+    ordered = stored(df.orderBy(*[F.col(g) for g in group], *order))
     with_id = ordered.withColumn("_row_id", F.monotonically_increasing_id()).withColumn(
         "_part", F.shiftright(F.col("_row_id"), 33)
     )
@@ -124,6 +124,7 @@ def number_rows(
         F.coalesce(F.sum("_part_rows").over(earlier), F.lit(0)).alias("_before"),
     )
     offsets = offsets.select(*[F.col(k).alias(f"_o{k}") for k in keys], "_first_id", "_before")
+    offsets = measured(offsets)
     # Group values may be null, so the keys are matched null-safely.
     condition = [with_id[k].eqNullSafe(offsets[f"_o{k}"]) for k in keys]
     joined = with_id.join(offsets, on=condition, how="inner")

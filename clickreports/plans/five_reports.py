@@ -1,18 +1,13 @@
 """The five job reports computed from one aggregate pass over the clicks.
 
-``click_summary`` counts rows per (group, userId, eventName, viewed
-product), where the viewed product is the product id on view rows and null
-on all others.  That one aggregate holds everything the five reports need:
+``click_summary`` reads the clicks once and counts them by two sets of keys:
 
-* q1 and q5 sum the view rows per viewed product;
-* q2 sums rows per event name, q4 the same for one user;
-* q3 takes the distinct (user, name) pairs of the summary.
+* per event name and viewed product (the product id on view rows, null on all
+  others), for q1, q2 and q5;
+* per user and event name, for q3 and q4.
 
-The summary is read by a single scan of three columns and collapses
-repeated actions, so it is much smaller than the clicks; the five reports
-are then small aggregations over it.  Within one query the five branches
-share the summary's shuffle (Spark reuses the identical exchange); across
-separate jobs the caller persists the summary instead of the clicks.
+Both are close to the size of the reports, so the five reports are then small
+aggregations.  Across separate jobs the caller keeps the summary, not the clicks.
 """
 
 from __future__ import annotations
@@ -25,12 +20,20 @@ from pyspark.sql import functions as F
 from clickreports.operators.relational import top_k, top_k_per_group
 
 VIEWED = "viewedProduct"
+#: Whether a row of the summary is one per user, not one per product.
+PER_USER = "isPerUser"
 
 
 def click_summary(clicks: DataFrame, group: Sequence[str] = (), event_name: str = "view") -> DataFrame:
-    """Rows per (*group, userId, eventName, viewedProduct) as ``rows``."""
+    """Rows per (*group, eventName, viewedProduct) and per (*group, userId, eventName) as ``rows``."""
     viewed = F.when(F.col("eventName") == F.lit(event_name), F.col("productId")).alias(VIEWED)
-    return clicks.groupBy(*group, "userId", "eventName", viewed).agg(F.count(F.lit(1)).alias("rows"))
+    keys = {name: F.col(name) for name in (*group, "userId", "eventName", VIEWED)}
+    per_product, per_user = ([c for name, c in keys.items() if name != left_out] for left_out in ("userId", VIEWED))
+    return (
+        clicks.select(*group, "userId", "eventName", viewed)
+        .groupingSets([per_product, per_user], *keys.values())
+        .agg(F.count(F.lit(1)).alias("rows"), (F.grouping(VIEWED) == 1).alias(PER_USER))
+    )
 
 
 def summary_reports(
@@ -46,21 +49,20 @@ def summary_reports(
     q3 carries a ``rank`` column (1 for the highest id) after ``userId``.
     """
     group = list(group)
+    products, users = summary.where(~F.col(PER_USER)), summary.where(PER_USER)
     views = (
-        summary.where(F.col("eventName") == F.lit(event_name))
+        products.where(F.col("eventName") == F.lit(event_name))
         .groupBy(*group, F.col(VIEWED).alias("productId"))
         .agg(F.sum("rows").alias("countProductView"))
     )
-    names = summary.groupBy(*group, "eventName").agg(F.sum("rows").alias("countEvent"))
+    names = products.groupBy(*group, "eventName").agg(F.sum("rows").alias("countEvent"))
     user_names = (
-        summary.where(F.col("userId") == F.lit(user_id).cast("long"))
+        users.where(F.col("userId") == F.lit(user_id).cast("long"))
         .groupBy(*group, "eventName")
         .agg(F.sum("rows").alias("countEvent"))
     )
     kinds = (
-        summary.select(*group, "userId", "eventName")
-        .distinct()
-        .groupBy(*group, "userId")
+        users.groupBy(*group, "userId")
         .agg(F.count(F.lit(1)).alias("eventKinds"))
         .where(F.col("eventKinds") >= F.lit(min_kinds))
         .select(*group, "userId")

@@ -67,11 +67,13 @@ def user_kinds_stream(clicks: DataFrame) -> DataFrame:
 
 
 def hourly_event_counts_stream(clicks: DataFrame) -> DataFrame:
-    """Rows per UTC hour of event time and event name, late rows included."""
-    timed = event_time(clicks)
-    return timed.groupBy(F.window("event_time", "1 hour").alias("w"), "eventName").agg(
-        F.count(F.lit(1)).alias("countEvent")
-    ).select(F.col("w.start").alias("window_start"), "eventName", "countEvent")
+    """Rows per UTC hour of event time and event name, late rows included.
+
+    Rows whose time has no calendar date count under a null hour.
+    """
+    date = calendar_seconds(F.col("date"))
+    hour = F.timestamp_seconds(date - F.pmod(date, F.lit(3600))).alias("window_start")
+    return clicks.groupBy(hour, "eventName").agg(F.count(F.lit(1)).alias("countEvent"))
 
 
 def windowed_counts_with_watermark_stream(clicks: DataFrame, delay: str = "1 hour") -> DataFrame:

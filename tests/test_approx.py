@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from clickreports import queries as q
+from clickreports.operators.approx import approx_quantiles, heavy_hitters
 from tests.helpers import duckdb_rows, spark_rows
 
 FOLDERS = ["tables_small", "tables_odd"]
@@ -78,7 +79,13 @@ def test_top_viewed_products_share_bounds(spark, request, folder):
 
 
 def test_quantiles_of_nothing_are_empty(spark):
-    from clickreports.operators.approx import approx_quantiles
-
     empty = spark.createDataFrame([], "n bigint")
     assert approx_quantiles(empty, "n", [0.5, 1.0]).collect() == []
+
+
+@pytest.mark.parametrize("share", [0.000001, 0.0002])
+def test_very_small_shares(spark, share):
+    rows = spark.range(30_000).selectExpr("if(id < 20000, 1, id) n").union(spark.createDataFrame([(None,)], "n bigint"))
+    found = {r.n: r.times for r in heavy_hitters(rows, "n", share, "times").collect()}
+    assert found[1] == 20_000
+    assert len(found) == (10_001 if share * 30_000 < 1 else 1)

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from clickreports import queries as q
+from clickreports.plans.five_reports import click_summary
 from clickreports.plans.report_lines import report_lines
+from clickreports.sources.delimited import read_log_lines
 from clickreports.sources.log_lines import clean_file_rows, file_verdicts
-from clickreports.sources.tables import read_log_line_table
+from clickreports.sources.tables import read_clicks, read_log_line_table
 
 
 def physical(df) -> str:
@@ -56,3 +60,28 @@ def test_sessions_never_window_rows_by_user_alone(spark, tables_small):
     row_windows = [line for line in plan.split("\n") if "Window [" in line and "date#" in line]
     assert row_windows
     assert all("_piece" in line for line in row_windows)
+
+
+def test_log_lines_are_numbered_where_they_are_read(spark, scratch_dir):
+    spark.range(50_000).selectExpr("'1|2|view|' || id").repartition(3).write.text(f"{scratch_dir}/logs")
+    with_low_limits = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.maxPartitionBytes": "100000"}
+    for key, value in with_low_limits.items():
+        spark.conf.set(key, value)
+    try:
+        lines = read_log_lines(spark, f"{scratch_dir}/logs")
+        shuffles = [part for part in physical(lines).split("\n") if "Exchange hashpartitioning" in part]
+        numbers = lines.groupBy("file_name").agg(F.count("*"), F.count_distinct("line_no"), F.max("line_no")).collect()
+    finally:
+        for key in with_low_limits:
+            spark.conf.unset(key)
+    assert not shuffles
+    assert len(numbers) == 3 and all(r[1] == r[2] == r[3] for r in numbers)
+
+
+def test_click_summary_reads_the_clicks_once_and_keeps_few_rows(spark, tables_small):
+    clicks = read_clicks(spark, tables_small)
+    summary = click_summary(clicks)
+    assert physical(summary).count("FileScan") == 1
+    users = clicks.select("userId", "eventName").distinct().count()
+    products = clicks.selectExpr("eventName", "if(eventName = 'view', productId, null)").distinct().count()
+    assert summary.count() == users + products

@@ -119,6 +119,15 @@ def test_hourly_counts_include_late_rows(spark, click_parts, scratch_dir):
     assert_same_bag(spark_rows(result), spark_rows(expected))
 
 
+def test_hourly_counts_of_times_without_a_calendar_date(spark, scratch_dir):
+    rows = [{"date": date, "eventName": "view"} for date in (2**63 - 1, -(2**63), -1)]
+    spark.createDataFrame(rows, CLICK_SCHEMA).write.parquet(f"{scratch_dir}/source")
+    stream = streams.read_click_stream(spark, f"{scratch_dir}/source")
+    hourly = streams.run_hourly_event_counts(spark, stream, f"{scratch_dir}/state")
+    found = hourly.select(F.unix_seconds("window_start"), "countEvent").collect()
+    assert {tuple(r) for r in found} == {(None, 2), (-3600, 1)}
+
+
 def test_rows_behind_the_watermark_are_dropped(spark, scratch_dir):
     source = f"{scratch_dir}/source"
     # Spark drops late rows by the watermark that the batch before the last one set.
