@@ -21,6 +21,9 @@ WINDOW_WORDS = 4
 DIAGONAL_GAP = 3
 #: Fewest words that a passage must share with a notice; all of them if it has fewer.
 SHARED_WORDS = 6
+#: The least share of a notice's words.  Licenses have many phrases in common with each other
+#: and with ordinary sentences.
+SHARED_PART = 0.6
 
 #: Labels of short phrases that settle a license by themselves.
 PHRASES = {
@@ -31,11 +34,14 @@ PHRASES = {
 
 #: Opening words of common public licenses and their notices, by label.
 NOTICES = [
+    ("apache", "Licensed under the Apache License, Version 2.0."),
     ("apache", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License."),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"),
     ("gpl", "This work is licensed under the GNU General Public License, version 3."),
+    ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
+    ("mit", "Released under the MIT License."),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 ]
@@ -55,13 +61,13 @@ def scan_licenses(docs: DataFrame, templates: DataFrame) -> DataFrame:
     one passage; and ``passages``, the passages found (label, first word, end, share).
     Texts that are null or have no words get no label and a score of 0.
     """
-    rows = docs.select("doc_id", words(ascii_lower(F.col("text"))).alias("words"))
-    rows = rows.select("*", F.size("words").cast("long").alias("n_words"), _phrase_places())
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), words(ascii_lower(F.col("text"))).alias("words"))
+    rows = rows.select("*", F.size("words").cast("long").alias("n_words"), _phrase_places().alias("phrases"))
     known = saved(_template_windows(templates), "notices")
     lengths = {r[0] for r in known.select(F.size("phrase")).distinct().collect()}
     matches = match_windows(rows, known, sorted(lengths | {WINDOW_WORDS}))
     per_row = matches.groupBy("row").agg(
-        *(F.first(c).alias(c) for c in ("doc_id", "n_words", "places")),
+        *(F.first(c).alias(c) for c in ("doc_id", "n_words", "phrases")),
     )
     passages = (
         _passages(matches.where("start is not null"))
@@ -73,13 +79,13 @@ def scan_licenses(docs: DataFrame, templates: DataFrame) -> DataFrame:
         )
     )
     names = F.array(*map(F.lit, PHRASES.values()))
-    at = F.transform("places", lambda p: p["at"].cast("long"))
-    base = F.array_distinct(F.transform("places", lambda p: F.get(names, p["phrase"])))
+    at = F.transform("phrases", lambda p: p["at"].cast("long"))
+    base = F.array_distinct(F.transform("phrases", lambda p: F.get(names, p["phrase"])))
     nothing = F.array().cast("array<string>")
     return per_row.join(passages, "row", "left").select(
         "doc_id",
         "n_words",
-        F.size("places").cast("long").alias("n_base"),
+        F.size("phrases").cast("long").alias("n_base"),
         F.array_min(at).alias("first_word"),
         F.array_max(at).alias("last_word"),
         F.array_join(F.sort_array(base), ",").alias("base_labels"),
@@ -105,7 +111,7 @@ def _phrase_places():
         return F.struct(i.alias("at"), found.alias("phrase"))
 
     places = F.transform("words", phrase_at)
-    return F.filter(places, lambda p: p["phrase"].isNotNull()).alias("places")
+    return F.filter(places, lambda p: p["phrase"].isNotNull())
 
 
 def _template_windows(templates: DataFrame) -> DataFrame:
@@ -157,6 +163,7 @@ def _passages(matches: DataFrame) -> DataFrame:
     shared = F.size(
         F.array_distinct(F.flatten(F.transform("at", lambda p: F.transform(offsets, lambda k: p + k))))
     )
-    return merged.where(shared >= F.least(F.lit(SHARED_WORDS), "notice_words")).select(
+    needed = F.greatest(F.least(F.lit(SHARED_WORDS), "notice_words"), SHARED_PART * F.col("notice_words"))
+    return merged.where(shared >= needed).select(
         "row", "label", "first", "end", (shared / F.col("notice_words")).alias("share")
     )

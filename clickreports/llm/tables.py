@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from clickreports.workspace import fresh_dir
 
-#: A side of a join is broadcast up to this many rows; larger ones are shuffled.
-BROADCAST_ROWS = 200_000
+#: A side of a join is broadcast up to about this many bytes; larger ones are shuffled.
+BROADCAST_BYTES = 32 << 20
 
 
 def saved(df: DataFrame, purpose: str) -> DataFrame:
@@ -19,9 +19,20 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(table: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """A saved table of narrow rows, marked for broadcast if it has at most ``rows``."""
-    return F.broadcast(table) if table.count() <= rows else table
+def fits_broadcast(table: DataFrame, limit: int | None = None) -> bool:
+    """Whether a saved table has at most ``limit`` bytes of values, by reading them all."""
+    varies = ("string", "binary", "array", "struct", "map")
+    sizes = [
+        F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) if kind.startswith(varies) else F.lit(0)
+        for name, kind in table.dtypes
+    ]
+    size = table.agg(F.sum(sum(sizes, F.lit(8 * len(sizes))).cast("long"))).first()[0]
+    return (size or 0) <= (BROADCAST_BYTES if limit is None else limit)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """A saved table, marked for broadcast if its size allows it."""
+    return F.broadcast(table) if fits_broadcast(table) else table
 
 
 def named_rows(docs: DataFrame, names: DataFrame, how: str = "left_semi") -> DataFrame:

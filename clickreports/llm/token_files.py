@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from clickreports.llm.packing import small_batches
-from clickreports.llm.tokens import piece_encoder, tokenizer_path
+from clickreports.llm.tokens import check_short_ids, piece_encoder, tokenizer_path
 from clickreports.llm.word_hashes import mixed
 
 TOKENIZER = "word_bpe_49k.json"
@@ -90,7 +90,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None)
 
     Documents are in ascending order of ``doc_id``, those without one first, each followed
     by ``END_ID``; a null text is that id alone.  Repeated keys keep all their documents."""
-    encoder_path = tokenizer or tokenizer_path(TOKENIZER)
+    encoder_path = check_short_ids(tokenizer or tokenizer_path(TOKENIZER))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, block = piece_encoder(encoder_path, False), TaskContext.get().partitionId(), 0

@@ -26,6 +26,11 @@ _WORD_PIECES = re.compile(f"[^{_SPACE}]+")
 #: Pieces kept per worker process: the first ones, which hold the frequent words.
 CACHED_PIECES = 400_000
 
+#: Longer pieces, such as long runs of white space, are left to the ``tokenizers`` library.
+MERGED_CHARACTERS = 1000
+#: Ids are stored in 16 bits.
+MOST_IDS = 1 << 16
+
 #: How byte-level files cut a text before they merge bytes.
 _CUTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Stands for the end of a word where a file's merges tell word ends apart.
@@ -65,12 +70,13 @@ class PieceEncoder(dict):
 
     ``keeps_spaces`` tells whether the tokenizer encodes white space (byte-level
     files) or drops it and lower-cases the text (files with word ends).
-    Special tokens' strings in a text are ordinary text.
+    The strings of special tokens in a text become those tokens, as in the library.
     """
 
     def __init__(self, path: str, keeps_spaces: bool) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = {t.content: array("I", [i]).tobytes() for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        self.at_special = re.compile("|".join(map(re.escape, self.special)) or r"(?!)")
         self.keeps_spaces = keeps_spaces
         self.find = (_SPACED_PIECES if keeps_spaces else _WORD_PIECES).findall
         cuts = _CUTS if keeps_spaces else "(?s).+"
@@ -81,6 +87,8 @@ class PieceEncoder(dict):
         head = piece.rstrip(string.punctuation)
         if head and len(head) < len(piece) and head[-1].isalnum():
             ids = self[head] + self[piece[len(head) :]]
+        elif len(piece) > MERGED_CHARACTERS:
+            ids = array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
         elif self.keeps_spaces:
             ids = array("I", self.merge(piece)).tobytes()
         elif piece.isalpha() and _is_plain(piece):
@@ -94,6 +102,15 @@ class PieceEncoder(dict):
 
     def encode(self, text: str) -> bytes:
         """The ids of one whole text."""
+        if not any(name in text for name in self.special):
+            return self._encode_plain(text)
+        ids, end = [], 0
+        for found in self.at_special.finditer(text):
+            ids += [self._encode_plain(text[end : found.start()]), self.special[found[0]]]
+            end = found.end()
+        return b"".join([*ids, self._encode_plain(text[end:])])
+
+    def _encode_plain(self, text: str) -> bytes:
         if not self.keeps_spaces and _is_plain(text):
             text = text.lower()
         return b"".join(map(self.__getitem__, self.find(text)))
@@ -114,3 +131,11 @@ def piece_encoder(path: str, keeps_spaces: bool) -> PieceEncoder:
     if key not in _encoders:
         _encoders[key] = PieceEncoder(path, keeps_spaces)
     return _encoders[key]
+
+
+def check_short_ids(path: str) -> str:
+    """``path`` again, if all ids of its tokenizer fit into 16 bits; an error otherwise."""
+    ids = Tokenizer.from_file(path).get_vocab_size()
+    if ids > MOST_IDS:
+        raise ValueError(f"{path} has {ids} ids; only {MOST_IDS} can be stored")
+    return path
