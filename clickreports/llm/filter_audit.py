@@ -22,6 +22,8 @@ SYMBOLS = r"[#$%&*|]"
 #: Short text, repeated words, capitals, symbols, repeated text; each has a bit in this order.
 FILTERS = "ABCDE"
 REPEATED_TEXT = 1 << FILTERS.index("E")
+#: Copies of a text that are compared with its first one in one group.
+GROUP_COPIES = 200
 
 
 def text_failures(text: Column) -> Column:
@@ -42,14 +44,28 @@ def repeated_texts(docs: DataFrame, rows: DataFrame) -> DataFrame:
     ``doc_id`` has.  ``rows`` has ``doc_id, text_key`` of them all.
 
     Texts are only moved where their hash occurs under several ids, and meet one row
-    for each text, so copies cost no pairs.
+    for each text, so copies cost no pairs.  A text with many copies is dealt into groups.
     """
-    several = rows.groupBy("text_key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    several = saved(several.where("first < last").select("text_key"), "repeated-hashes")
-    copies = docs.join(broadcast_if_small(several), "text_key", "left_semi")
-    first = copies.groupBy("text_key", "text").agg(F.min("doc_id").alias("first"))
-    first = first.select(F.col("text_key").alias("key"), F.col("text").alias("same"), "first")
-    smaller = [F.col("text_key") == F.col("key"), F.col("text") == F.col("same"), F.col("first") < F.col("doc_id")]
+    several = rows.groupBy("text_key").agg(
+        F.min("doc_id").alias("first"),
+        F.max("doc_id").alias("last"),
+        F.ceil(F.count(F.lit(1)) / GROUP_COPIES).cast("int").alias("groups"),
+    )
+    several = saved(several.where("first < last").select("text_key", "groups"), "repeated-hashes")
+    copies = docs.join(broadcast_if_small(several), "text_key")
+    first = copies.groupBy("text_key", "text", "groups").agg(F.min("doc_id").alias("first"))
+    first = first.select(
+        F.col("text_key").alias("key"),
+        F.col("text").alias("same"),
+        "first",
+        F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("number"),
+    )
+    smaller = [
+        F.col("text_key") == F.col("key"),
+        F.pmod(F.hash("doc_id"), F.col("groups")) == F.col("number"),
+        F.col("text") == F.col("same"),
+        F.col("first") < F.col("doc_id"),
+    ]
     return copies.join(first, smaller, "left_semi")
 
 

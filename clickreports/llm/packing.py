@@ -108,7 +108,10 @@ def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterato
 
 
 def packed(docs: DataFrame, tokenizer: str | None = None, window: int = WINDOW_TOKENS) -> DataFrame:
-    """The pieces of ``docs`` with their ``sequence_id`` and ``offset`` in it."""
+    """The ``pieces`` of ``docs`` with their ``sequence_id`` and ``offset`` in it.
+
+    Null, empty and repeated texts are packed like any others, texts of any length in as
+    many pieces as they need, and no documents give no sequences."""
     cut = saved(pieces(docs, tokenizer, window), "pieces")
     counts = saved(cut.groupBy("part", "length").count(), "lengths")
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)

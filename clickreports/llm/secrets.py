@@ -172,7 +172,9 @@ def describe(secrets: Column) -> Column:
 
 
 def redacted(docs: DataFrame, mark: str = "[secret]", rules: Sequence[SecretRule] = RULES) -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by ``mark``."""
+    """``docs`` with every secret in ``text`` replaced by ``mark``.
+
+    Every row stays, repeated ones too; a null text stays null."""
     state = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
 
     def step(s: Column, span: Column) -> Column:

@@ -71,7 +71,10 @@ def rebalance(slotted: DataFrame, shards: int, maps: DataFrame | None = None) ->
 
 def sharded(slotted: DataFrame, maps: DataFrame) -> DataFrame:
     """``slotted`` with its ``shard`` by the newest map and ``place``, gapless from 0 in
-    each shard: slot after slot, and within a slot by key."""
+    each shard: slot after slot, and within a slot by key.
+
+    Null keys and texts have slots like others, repeated rows a place each; only sizes
+    are kept of texts, however long.  No rows give no rows."""
     newest = maps.where(F.col("version") == (maps.agg(F.max("version")).first()[0] or 0))
     counts = slotted.groupBy("virtual_slot").count().join(newest, "virtual_slot")
     before = Window.partitionBy("shard").orderBy("virtual_slot").rowsBetween(Window.unboundedPreceding, -1)

@@ -10,7 +10,7 @@ from itertools import permutations
 import numpy as np
 import pytest
 
-from clickreports.llm import queries
+from clickreports.llm import filter_audit, queries
 from clickreports.llm.exact_duplicates import (
     exact_duplicates,
     find_slots,
@@ -122,7 +122,9 @@ def test_filter_audit_over_whole_tables(spark, tables):
     assert Counter(map(tuple, queries.filter_interactions(spark, tables).collect())) == expected
 
 
-def test_filter_audit_of_odd_rows(spark):
+@pytest.mark.parametrize("group_copies", [1, 200])
+def test_filter_audit_of_odd_rows(spark, monkeypatch, group_copies):
+    monkeypatch.setattr(filter_audit, "GROUP_COPIES", group_copies)
     long = " ".join(map(str, range(300)))
     texts = [None, "", "", "AB", "AB", "a " * 500, long, long, long + "#", "É" * 300, " " * 10_000]
     rows = [(None if i in (2, 7) else i, None if i % 2 else "en", t, 5) for i, t in enumerate(texts)]
