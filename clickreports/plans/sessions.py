@@ -11,6 +11,8 @@ cut into (user, time bucket) pieces of ``bucket`` seconds.  Each piece is
 split into sessions of its own, and those that continue across the edge of a
 piece are merged afterwards, from one row per piece and session.  The clicks
 are shuffled once, and what is ordered by user grows with the time span only.
+The number of tasks grows with the number of clicks, so that no task needs more
+memory for a longer log.
 """
 
 from __future__ import annotations
@@ -18,16 +20,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickreports.operators.joins import dealt
+
 
 def user_sessions(clicks: DataFrame, gap: int = 1800, bucket: int = 3600) -> DataFrame:
-    """Sessions of every user separated by more than ``gap`` idle seconds."""
+    """Sessions of every user separated by more than ``gap`` idle seconds.
+
+    The clicks are counted first."""
+    n = clicks.count()
     rows = clicks.select(
         "userId",
         "date",
         F.coalesce(F.col("eventName") == F.lit("view"), F.lit(False)).cast("long").alias("_view"),
         F.floor(F.col("date") / F.lit(bucket)).cast("long").alias("_piece"),
     )
-    parts = _numbered(rows, ["userId", "_piece"], "date", "date", gap).groupBy(
+    parts = _numbered(dealt(rows, n, "userId", "_piece"), ["userId", "_piece"], "date", "date", gap).groupBy(
         "userId", "_piece", "_session"
     ).agg(
         F.min("date").alias("_start"),
@@ -36,7 +43,7 @@ def user_sessions(clicks: DataFrame, gap: int = 1800, bucket: int = 3600) -> Dat
         F.sum("_view").alias("_views"),
     )
     return (
-        _numbered(parts.drop("_session"), ["userId"], "_start", "_end", gap)
+        _numbered(dealt(parts.drop("_session"), n, "userId"), ["userId"], "_start", "_end", gap)
         .groupBy("userId", "_session")
         .agg(
             F.min("_start").alias("session_start"),

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from clickreports.operators import joins
 from clickreports.plans.sessions import user_sessions
 from clickreports.schema import CLICK_SCHEMA
 from clickreports.sources.tables import read_clicks
@@ -52,3 +53,11 @@ def test_sessions_cover_every_row(spark, tables_odd):
     sessions = user_sessions(clicks)
     assert sessions.agg({"n_events": "sum"}).first()[0] == clicks.count()
     assert sessions.where("session_end < session_start").count() == 0
+
+
+def test_longer_logs_have_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", 100)
+    clicks = spark.range(2000).selectExpr("id * 9000 date", "1L productId", "'view' eventName", "id % 500 userId")
+    sessions = user_sessions(clicks)
+    assert sessions.rdd.getNumPartitions() == 21
+    assert sessions.count() == 2000
