@@ -1,9 +1,11 @@
 """Products that the same users viewed: counts of viewers for pairs of products.
 
-A user who viewed n products adds one viewer to n * (n - 1) / 2 pairs.  For most users these
-pairs are listed and counted.  For the few with very many products they are not: whether
-such a user viewed a product is a bit, and a product of two bit matrices counts the common
-viewers of a block of products with another.  Only the best of each block leave it.
+A user who viewed n products adds one viewer to n * n pairs, counted from both sides.  For
+most users these pairs are listed: every product meets the lists of its viewers in one task,
+where its pairs are counted and ranked, so that only the lists are moved.  For the few with
+very many products pairs are not listed: whether such a user viewed a product is a bit, and a
+product of two bit matrices counts the common viewers of a block of products with another.
+Only the best of each block leave it.
 """
 
 from __future__ import annotations
@@ -13,52 +15,77 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickreports.operators.joins import measured, stored
+from clickreports.operators.joins import dealt, measured, stored
 from clickreports.operators.relational import filter_event, top_k_per_group
 
-#: Users who viewed more products are counted by blocks of products.
-LISTED_PRODUCTS = 300
 #: Products in a block, about.  A task holds the counts of all pairs of two blocks.
 BLOCK_PRODUCTS = 2048
 #: Users whose bits are multiplied at once.
 USERS_AT_ONCE = 4096
+#: Counting by blocks costs as much as listing so many pairs, and one more for each so many
+#: pairs of products in blocks.
+BLOCKS_COST = 100_000_000
+PAIRS_IN_BLOCKS = 16
+#: The pairs of a product with more viewers are counted before they meet in one task.
+MANY_VIEWERS = 100_000
 
 
-def also_viewed_products(clicks: DataFrame, k: int = 5, listed_products: int = LISTED_PRODUCTS) -> DataFrame:
+def also_viewed_products(clicks: DataFrame, k: int = 5, listed_products: int | None = None) -> DataFrame:
     """For every product the ``k`` others with the most common viewers:
     ``productId, rank, alsoViewedId, viewers``.
 
     Ties go to the lower ``alsoViewedId``.  Views without a product and repeated views add
-    nothing.  ``listed_products`` changes only how users are counted.
+    nothing.  Users with more than ``listed_products`` are counted by blocks of products, which
+    changes only the work to do; by default the number with the least work is taken.
     """
     views = stored(filter_event(clicks).where("productId is not null").select("userId", "productId").distinct())
-    many = views.groupBy("userId").count().where(F.col("count") > listed_products)
-    many = measured(many.select("userId"))
-    pairs = _listed_pairs(views.join(many, "userId", "left_anti"))
-    if many.count():
+    users = views.groupBy("userId").agg(F.count("*").alias("n"))
+    sizes = users.groupBy(F.length(F.bin(F.col("n") - 1)).alias("bits"))
+    sizes = sizes.agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("pairs")).collect()
+    if listed_products is None:
+        listed_products = min((2**size.bits for size in sizes), key=lambda n: _cost(sizes, n), default=0)
+    order = [F.desc("viewers"), F.asc("alsoViewedId")]
+    pairs = sum(size.pairs for size in sizes if 2 ** (size.bits - 1) <= listed_products)
+    many = measured(users.where(F.col("n") > listed_products).select("userId"))
+    has_many = many.count() > 0
+    listed = views.join(many, "userId", "left_anti") if has_many else views
+    few, hot = (top_k_per_group(part, ["productId"], order, k) for part in _listed_pairs(listed, pairs))
+    best = few.union(hot)
+    if has_many:
         # A pair that its block leaves out has k better ones there, so it cannot come
         # back by the smaller count that it has among the listed users.
-        pairs = pairs.union(_best_in_blocks(views.join(many, "userId"), stored(pairs), k))
-        pairs = pairs.groupBy("productId", "alsoViewedId").agg(F.max("viewers").alias("viewers"))
-    best = top_k_per_group(pairs, ["productId"], [F.desc("viewers"), F.asc("alsoViewedId")], k)
+        views = views.join(many, "userId")
+        both = listed.join(views.select("productId").distinct(), "productId", "left_semi")
+        few, hot = _listed_pairs(both.select("userId", "productId"), pairs)
+        best = best.drop("rank").union(_best_in_blocks(views, few.union(hot), k))
+        best = best.groupBy("productId", "alsoViewedId").agg(F.max("viewers").alias("viewers"))
+        best = top_k_per_group(best, ["productId"], order, k)
     return best.select("productId", "rank", "alsoViewedId", "viewers")
 
 
-def _listed_pairs(views: DataFrame) -> DataFrame:
-    """Viewers of every pair, from both sides, by listing each user's pairs."""
-    listed = views.groupBy("userId").agg(F.sort_array(F.collect_list("productId")).alias("products"))
-    first = listed.select("products", F.posexplode("products").alias("place", "productId"))
-    later = F.slice("products", F.col("place") + 2, F.size("products"))
-    counted = (
-        first.select("productId", F.explode(later).alias("alsoViewedId"))
+def _cost(sizes: list, listed_products: int) -> float:
+    """Pairs to list for users with at most so many products, and the cost of blocks for others."""
+    listed = sum(size.pairs for size in sizes if 2**size.bits <= listed_products)
+    others = sum(size.n for size in sizes if 2**size.bits > listed_products)
+    return listed + (BLOCKS_COST + others**2 / PAIRS_IN_BLOCKS if others else 0)
+
+
+def _listed_pairs(views: DataFrame, pairs: int) -> tuple[DataFrame, DataFrame]:
+    """``productId, alsoViewedId, viewers`` of every pair, from both sides, by listing each
+    user's pairs, about so many in all: those of most products, and those of the products with
+    many viewers.  All pairs of one of the former are in one partition."""
+    lists = dealt(views, pairs // 8, "userId").groupBy("userId").agg(F.collect_list("productId").alias("others"))
+    viewed = lists.select(F.explode("others").alias("productId"), "others")
+    hot = views.groupBy("productId").count().where(F.col("count") > MANY_VIEWERS)
+    hot = measured(hot.select("productId"))
+    few = dealt(viewed.join(hot, "productId", "left_anti"), pairs // 2, "productId")
+    return tuple(
+        part.select("productId", F.explode("others").alias("alsoViewedId"))
+        .where("productId <> alsoViewedId")
         .groupBy("productId", "alsoViewedId")
         .agg(F.count(F.lit(1)).alias("viewers"))
+        for part in (few, viewed.join(hot, "productId"))
     )
-    sides = F.array(
-        F.struct("productId", "alsoViewedId", "viewers"),
-        F.struct(F.col("alsoViewedId").alias("productId"), F.col("productId").alias("alsoViewedId"), "viewers"),
-    )
-    return counted.select(F.inline(sides))
 
 
 def _best_in_blocks(views: DataFrame, pairs: DataFrame, k: int) -> DataFrame:

@@ -72,6 +72,23 @@ def test_viewers_of_pairs_however_users_are_counted(spark, monkeypatch, listed_p
     assert_same_bag(spark_rows(found), expected_pairs(views, 3))
 
 
+def test_pairs_of_products_with_many_viewers(spark, monkeypatch):
+    monkeypatch.setattr(also_viewed, "MANY_VIEWERS", 9)
+    rng = random.Random(6)
+    views = [(user, min(rng.randrange(30), rng.randrange(30))) for user in range(40) for _ in range(9)]
+    clicks = spark.createDataFrame([(0, product, "view", user) for user, product in views], CLICKS)
+    assert_same_bag(spark_rows(also_viewed.also_viewed_products(clicks, 3)), expected_pairs(views, 3))
+
+
+def test_listed_pairs_are_not_moved_once_listed(spark):
+    rows = [(user, product) for user in range(9) for product in range(5)]
+    views = spark.createDataFrame(rows, "userId bigint, productId bigint")
+    few, _ = also_viewed._listed_pairs(views, 9 * 25)
+    assert few.count() == 20
+    moved = [line for line in few._jdf.queryExecution().executedPlan().toString().split("\n") if "Exchange hashpart" in line]
+    assert moved and not any("alsoViewedId" in line for line in moved)
+
+
 def test_a_user_with_very_many_products(spark):
     clicks = spark.range(20_000).selectExpr("0L date", "id productId", "'view' eventName", "1L userId")
     few = spark.createDataFrame([(0, 7, "view", 2), (0, 19_999, "view", 2)], CLICKS)
