@@ -1,60 +1,86 @@
 """Abandoned carts over a stream: products added and not removed for some time.
 
 Late rows count at their own time, however late, so no add or remove may be forgotten.  The
-stream's state keeps the distinct times at which a user added or removed a product, in
-pieces of time, so that no piece of state grows without bound.  A remove is also kept with
-the piece before its own, where it can meet every add that it cancels.
+result table is the state: it keeps the distinct times at which a user added or removed a
+product, and which of the adds still stand.  Each micro-batch meets the recorded times of the
+same users and products, and records what has changed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickreports.streaming.result_table import current_rows, start_update_stream
+from clickreports.operators.joins import dealt, stored
+from clickreports.streaming.batch_outputs import BatchOutputs
+from clickreports.streaming.result_table import changes_writer, current_rows
 
-KEYS = ["userId", "productId", "piece"]
-SCHEMA = "userId bigint, productId bigint, piece bigint, latest bigint, kept array<bigint>"
+KEYS = ["userId", "productId", "at"]
+SCHEMA = "userId bigint, productId bigint, at bigint, added boolean, removed boolean, kept boolean"
 
 
-def kept_in_carts(clicks: DataFrame, wait: int = 3600) -> DataFrame:
-    """``userId, productId, piece, latest, kept``: the times of adds that no remove of the same
-    user and product follows within ``wait`` seconds.  The row without a user has the latest
-    time of any row, from which it is known whether the wait is over."""
-    date, length = F.col("date"), F.lit(max(wait, 1)).cast("long")
-    is_action = F.col("eventName").isin("add", "remove") & F.col("productId").isNotNull()
-    is_add = is_action & (F.col("eventName") == "add")
+def kept_in_carts(actions: DataFrame, rows: int, wait: int = 3600) -> DataFrame:
+    """Distinct ``userId, productId, at`` of about so many ``rows`` of ``actions``, with whether
+    the product was ``added`` or ``removed`` then, and whether the add was ``kept``: no remove
+    follows within ``wait`` seconds."""
+    backwards = Window.partitionBy("userId", "productId").orderBy(F.desc("at"))
+    next_removed = F.min(F.when(F.col("removed"), F.col("at"))).over(
+        backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    # A difference too large for 64 bits is longer than any wait.
+    is_removed = F.coalesce(F.try_subtract(next_removed, F.col("at")) <= wait, F.lit(False))
+    return (
+        dealt(actions, rows, "userId", "productId")
+        .groupBy(*KEYS)
+        .agg(F.bool_or("added").alias("added"), F.bool_or("removed").alias("removed"))
+        .withColumn("kept", F.col("added") & ~is_removed)
+    )
 
-    piece = F.try_subtract(date, F.pmod(date, length))
 
-    def row(user, product, at, added, removed):
-        values = {"userId": user, "productId": product, "piece": at, "added": added, "removed": removed}
-        return F.struct(*(v.cast("long").alias(k) for k, v in values.items()), date.alias("date"))
+def cart_writer(spark: SparkSession, table_path: str, wait: int = 3600):
+    """``foreachBatch`` function that brings the carts up to date with a batch of clicks.
 
-    none = F.lit(None)
-    own = row(F.col("userId"), F.col("productId"), piece, F.when(is_add, date), F.when(~is_add, date))
-    before = row(F.col("userId"), F.col("productId"), F.try_subtract(piece, length), none, date)
-    clock = row(none, none, none, none, none)
-    rows = F.when(is_add, F.array(clock, own)).when(is_action, F.array(clock, own, before)).otherwise(F.array(clock))
+    One row of each batch has no product: its ``at`` is the latest time of any click, from
+    which it is known whether a wait is over."""
+    outputs = BatchOutputs(spark, table_path)
+    record = changes_writer(spark, table_path, KEYS, SCHEMA)
 
-    def is_removed(added):
-        return F.exists("removed", lambda r: (r >= added) & (F.try_subtract(r, added) <= wait))
+    def write(clicks: DataFrame, batch_id: int) -> None:
+        if outputs.is_committed(batch_id):
+            return
+        is_action = F.col("eventName").isin("add", "remove")
+        is_known = F.col("userId").isNotNull() & F.col("productId").isNotNull() & F.col("date").isNotNull()
+        rows, latest = clicks.agg(F.count_if(is_action), F.max("date")).first()
+        is_add = F.col("eventName") == "add"
+        actions = clicks.where(is_action & is_known).select(
+            "userId", "productId", F.col("date").alias("at"), is_add.alias("added"), (~is_add).alias("removed")
+        )
+        if outputs.last_batch() is None:
+            changed = kept_in_carts(actions, rows, wait)
+        else:
+            recorded = current_rows(spark, table_path, KEYS, SCHEMA, up_to=batch_id - 1)
+            recorded = stored(recorded.join(actions.select("userId", "productId").distinct(), KEYS[:2], "left_semi"))
+            both = actions.union(recorded.drop("kept"))
+            now = kept_in_carts(both, rows + recorded.count(), wait)
+            changed = now.join(recorded, now.columns, "left_anti")
+        clock = spark.createDataFrame([(None, None, latest, False, False, False)], SCHEMA)
+        record(changed.union(clock), batch_id)
 
-    return (
-        clicks.select(F.inline(rows))
-        .groupBy(*KEYS)
-        .agg(F.max("date").alias("latest"), F.collect_set("added").alias("added"), F.collect_set("removed").alias("removed"))
-        .select(*KEYS, "latest", F.filter("added", lambda a: ~is_removed(a)).alias("kept"))
-    )
+    return write
 
 
 def run_abandoned_carts(spark: SparkSession, clicks: DataFrame, state_root: str, wait: int = 3600) -> DataFrame:
     """Read what is in the stream now and return ``userId, productId, addedAt`` of all adds whose
     wait is over without a remove."""
     table = f"{state_root}/result"
-    start_update_stream(kept_in_carts(clicks, wait), table, f"{state_root}/checkpoint", KEYS, SCHEMA).awaitTermination()
+    query = (
+        clicks.writeStream.option("checkpointLocation", f"{state_root}/checkpoint")
+        .foreachBatch(cart_writer(spark, table, wait))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
     rows = current_rows(spark, table, KEYS, SCHEMA)
-    latest = rows.where("userId is null").agg(F.max("latest")).first()[0]
-    is_over = F.coalesce(F.try_subtract(F.lit(latest).cast("long"), F.col("addedAt")) > wait, F.lit(True))
-    carts = rows.where("userId is not null").select("userId", "productId", F.explode("kept").alias("addedAt"))
-    return carts.where(is_over)
+    latest = rows.where("productId is null").agg(F.max("at")).first()[0]
+    is_over = F.coalesce(F.try_subtract(F.lit(latest).cast("long"), F.col("at")) > wait, F.lit(True))
+    return rows.where(F.col("kept") & is_over).select("userId", "productId", F.col("at").alias("addedAt"))

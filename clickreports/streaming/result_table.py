@@ -130,6 +130,9 @@ def current_rows(
     if snapshot is not None:
         base = spark.read.schema(schema).parquet(snapshot[1]).withColumn("batch_id", F.lit(after))
         changes = base.unionByName(changes)
+    if len(batches) + (snapshot is not None) == 1:
+        # A batch, like a snapshot, has one row for each key.
+        return changes.select(*keys, *values)
     latest = changes.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("_latest")
     )

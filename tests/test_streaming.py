@@ -105,6 +105,8 @@ def test_late_removals_withdraw_abandoned_carts(spark, scratch_dir):
         stream = streams.read_click_stream(spark, source)
         carts.append({tuple(r)[1:] for r in run_abandoned_carts(spark, stream, f"{scratch_dir}/state").collect()})
     assert carts == [set(), {(1, 0), (2, 0)}, {(2, 0), (3, 10_000), (4, -5)}]
+    # All times are in the result table; executors need not hold them in memory between batches.
+    assert not os.path.exists(f"{scratch_dir}/state/checkpoint/state")
 
 
 def test_hourly_counts_include_late_rows(spark, click_parts, scratch_dir):
