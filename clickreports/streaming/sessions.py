@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickreports.operators.joins import measured, stored
+from clickreports.operators.joins import dealt, measured, stored
 from clickreports.plans.sessions import user_sessions
 from clickreports.streaming.batch_outputs import BatchOutputs
 from clickreports.streaming.result_table import changes_writer, current_rows
@@ -21,7 +21,8 @@ SCHEMA = "userId bigint, sessionStart bigint, sessionEnd bigint, events bigint,
 
 def joined_sessions(sessions: DataFrame, gap: int) -> DataFrame:
     """Sessions (columns of ``SCHEMA``) with those of a user joined that overlap or lie at most
-    ``gap`` seconds apart."""
+    ``gap`` seconds apart.  They are counted first."""
+    sessions = dealt(sessions, sessions.count(), "userId")
     in_order = Window.partitionBy("userId").orderBy("sessionStart")
     reached = F.max("sessionEnd").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     idle = F.try_subtract("sessionStart", reached)
@@ -50,7 +51,11 @@ def session_writer(spark: SparkSession, table_path: str, gap: int = 1800):
     def write(clicks: DataFrame, batch_id: int) -> None:
         if outputs.is_committed(batch_id):
             return
-        found = stored(user_sessions(clicks, gap).toDF("userId", "sessionStart", "sessionEnd", "events", "views"))
+        found = user_sessions(clicks, gap).toDF("userId", "sessionStart", "sessionEnd", "events", "views")
+        if outputs.last_batch() is None:
+            record(found, batch_id)
+            return
+        found = stored(found)
         reported = current_rows(spark, table_path, KEYS, SCHEMA, up_to=batch_id - 1).where("events > 0")
         users = measured(found.select("userId").distinct())
         reported = stored(reported.join(users, "userId", "left_semi"))

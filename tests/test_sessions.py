@@ -11,6 +11,7 @@ from clickreports.operators import joins
 from clickreports.plans.sessions import user_sessions
 from clickreports.schema import CLICK_SCHEMA
 from clickreports.sources.tables import read_clicks
+from clickreports.streaming.sessions import joined_sessions
 
 
 def brute_force(rows, gap):
@@ -61,3 +62,11 @@ def test_longer_logs_have_more_tasks_not_larger_ones(spark, monkeypatch):
     sessions = user_sessions(clicks)
     assert sessions.rdd.getNumPartitions() == 21
     assert sessions.count() == 2000
+
+
+def test_longer_streams_have_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", 100)
+    sessions = spark.range(2000).selectExpr("id % 500 userId", "id sessionStart", "id sessionEnd", "1L events", "0L views")
+    joined = joined_sessions(sessions, 1800)
+    assert joined.rdd.getNumPartitions() == 21
+    assert joined.count() == 500
