@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from clickreports.operators import joins
 from clickreports.plans import also_viewed, behaviour, influence, reports
 from tests.helpers import assert_same_bag, spark_rows
 
@@ -80,7 +81,8 @@ def test_pairs_of_products_with_many_viewers(spark, monkeypatch):
     assert_same_bag(spark_rows(also_viewed.also_viewed_products(clicks, 3)), expected_pairs(views, 3))
 
 
-def test_listed_pairs_are_not_moved_once_listed(spark):
+def test_listed_pairs_are_not_moved_once_listed(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", 10)
     rows = [(user, product) for user in range(9) for product in range(5)]
     views = spark.createDataFrame(rows, "userId bigint, productId bigint")
     few, _ = also_viewed._listed_pairs(views, 9 * 25)
