@@ -27,10 +27,13 @@ READ = 2 * BLOCK - 1
 GUESSES = 3
 #: Taken from every count, and left to ids that have not followed the same last ids yet.
 DISCOUNT = np.float32(0.75)
-#: Places for counts in a model, a prime number.  The most frequent key of each is kept.
+#: Places where counts are found at once, a prime number.  Keys whose place is taken are
+#: searched for among ``AttentionModel.others``.
 PLACES = 2_097_143
 #: Sets keys of one last id apart from those of two.
 _ONE = 1 << 48
+#: Larger than every key.
+_LAST = np.iinfo(np.int64).max
 
 
 @dataclass
@@ -46,6 +49,9 @@ class AttentionModel:
     ids: np.ndarray
     #: The same for ids after one or two others, by place, with what tells their key.
     followed: np.ndarray
+    #: Sorted keys that have no place, and their numbers.  The last key is none.
+    others: np.ndarray
+    other_numbers: np.ndarray
     weights: dict[str, np.ndarray]
 
 
@@ -57,6 +63,34 @@ def followers(ids: np.ndarray, end: int) -> np.ndarray:
     return np.concatenate([_ONE | one, np.where(ids[1:-1] == end, end, ids[:-2]) << 32 | one])
 
 
+def triples(ids: np.ndarray, end: int) -> np.ndarray:
+    """The keys of ``followers`` for the last two ids alone, and one more for every text: its
+    last id and ``end``, followed by ``end``.  So every pair of ids begins as many keys as there
+    are such pairs, but for ``end`` twice."""
+    ids = np.concatenate([[end, end], ids]).astype(np.int64)
+    last, own = ids[1:-1], ids[2:]
+    keys = np.where(last == end, end, ids[:-2]) << 32 | last << 16 | own
+    closed = last[(own == end) & (last != end)]
+    return np.concatenate([keys, closed << 32 | end << 16 | end])
+
+
+def pairs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of ids that begin sorted ``triples``, and the first key of each."""
+    both = keys >> 16
+    first = np.flatnonzero(np.diff(both, prepend=-1))
+    return both[first], first
+
+
+def pair_counts(keys: np.ndarray, n: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``pairs`` of different keys that came ``n`` times, how often each pair came, and how
+    many different ids followed it."""
+    pair, first = pairs(keys)
+    times = np.add.reduceat(n, first) if len(first) else np.zeros(0, np.int64)
+    # Keys that begin with two ends are those of first ids.
+    times[pair == (end << 16 | end)] = n[keys == (end << 32 | end << 16 | end)].sum()
+    return pair, times, np.diff(first, append=len(keys))
+
+
 def windows(ids: np.ndarray, ends: np.ndarray, end: int, first: int = 0, step: int = 1):
     """Windows of every ``step``-th block from ``first`` on, over texts that lie one after the
     other and end at ``ends``; which ids of the blocks there are; and the texts' first blocks.
@@ -75,7 +109,7 @@ def windows(ids: np.ndarray, ends: np.ndarray, end: int, first: int = 0, step: i
 
 
 def untrained(counts: np.ndarray, end: int, keys: np.ndarray, n: np.ndarray) -> AttentionModel:
-    """A model of what was counted: all ids, and the keys of ``followers``, one for each place."""
+    """A model of what was counted: all ids, and the keys of ``followers``."""
     row = np.empty(len(counts), np.int64)
     row[np.argsort(-counts, kind="stable")] = np.arange(len(counts)).clip(max=TRUSTED)
     random = np.random.default_rng(3)
@@ -97,10 +131,7 @@ def untrained(counts: np.ndarray, end: int, keys: np.ndarray, n: np.ndarray) ->
     known &= (context & 0xFFFF) != end
     left = times - np.bincount(place[known], part[~is_one][known], len(ones))
     twos, n = keys[~is_one][known], n[~is_one][known]
-    followed = np.zeros((PLACES, 4), np.float32)
-    for key, numbers in ((ones, _numbers(times, left)), (twos, _numbers(n, n))):
-        followed[key % PLACES] = numbers
-        followed[key % PLACES, 3] = (key // PLACES).astype(np.uint32).view(np.float32)
+    followed = _placed(np.append(twos, ones), np.append(_numbers(n, n), _numbers(times, left), axis=0))
     w = {
         # At first, attention goes to what followed the last id before.
         "query": 2 * np.eye(WIDTH, dtype=np.float32),
@@ -109,7 +140,42 @@ def untrained(counts: np.ndarray, end: int, keys: np.ndarray, n: np.ndarray) ->
         "trust_met": np.zeros((2, GUESSES), np.float32),
         "place": np.full((BLOCK, READ), -3, np.float32),
     }
-    return AttentionModel(end, embed, row, share, ids, followed, w)
+    return AttentionModel(end, embed, row, share, ids, *followed, w)
+
+
+def with_ids_followed(model: AttentionModel, counts: np.ndarray, kinds: np.ndarray) -> AttentionModel:
+    """The model, told how often each id came and how many different ids followed it."""
+    return replace(model, ids=_numbers(counts, DISCOUNT * kinds))
+
+
+def with_followed(
+    model: AttentionModel, keys: np.ndarray, n: np.ndarray, pair: np.ndarray, times: np.ndarray, kinds: np.ndarray
+) -> AttentionModel:
+    """The model with counts of ``triples`` and of their pairs, as by ``pair_counts``.  It needs
+    those alone that are in the texts it is to read."""
+    numbers = np.append(_numbers(n, n), _numbers(times, DISCOUNT * kinds), axis=0)
+    followed, others, other_numbers = _placed(np.append(keys, _ONE | pair), numbers)
+    return replace(model, followed=followed, others=others, other_numbers=other_numbers)
+
+
+def _placed(keys: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``followed``, ``others`` and ``other_numbers`` of a model that has all these keys."""
+    rest = keys // PLACES
+    place = keys - rest * PLACES
+    numbers[:, 3] = rest.astype(np.uint32).view(np.float32)
+    # Frequent keys are looked up more often, so they take the places of others.
+    all_keys = often = np.arange(len(keys), dtype=np.int32)
+    taken = np.zeros(PLACES, np.int32)
+    taken[place] = all_keys
+    for least in (4, 32, 256, 2048):
+        often = often[numbers[often, 0] >= least]
+        taken[place[often]] = often
+    is_placed = taken[place] == all_keys
+    followed = np.zeros((PLACES, 4), np.float32)
+    followed[place[is_placed]] = numbers[is_placed]
+    late = np.flatnonzero(~is_placed)
+    late = late[np.argsort(keys[late])]
+    return followed, np.append(keys[late], _LAST), np.append(numbers[late], np.zeros((1, 4), np.float32), axis=0)
 
 
 def _numbers(times: np.ndarray, left: np.ndarray) -> np.ndarray:
@@ -118,10 +184,13 @@ def _numbers(times: np.ndarray, left: np.ndarray) -> np.ndarray:
 
 
 def _counted(model: AttentionModel, keys: np.ndarray) -> np.ndarray:
-    """The numbers of the keys, 0 for those that have no place."""
+    """The numbers of the keys, 0 for those that were not counted."""
     rest = keys // PLACES
     rows = model.followed.take(keys - rest * PLACES, axis=0)
-    rows *= (rows[..., 3].view(np.uint32) == rest)[..., None]
+    late = np.flatnonzero(rows[..., 3].view(np.uint32) != rest)
+    wanted = keys.ravel()[late]
+    at = np.searchsorted(model.others, wanted)
+    rows.reshape(-1, 4)[late] = model.other_numbers.take(at, axis=0) * (model.others.take(at) == wanted)[:, None]
     return rows
 
 

@@ -11,22 +11,25 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickreports.llm import attention_model
+from clickreports.llm.attention_model import AttentionModel
 from clickreports.llm.packing import small_batches
-from clickreports.llm.tables import saved
+from clickreports.llm.tables import saved, saved_by
 from clickreports.llm.tokens import check_short_ids, piece_encoder, tokenizer_path
-from clickreports.llm.word_hashes import text_blocks, word_hashes
+from clickreports.llm.word_hashes import mixed, text_blocks, word_hashes
 
 TOKENIZER = "byte_bpe_50k.json"
 IDS = 50_257
 #: Counts of so many of the most frequent words go to every task; others are joined.
 FREQUENT_WORDS = 1 << 18
-#: A counting task holds a few times so many distinct words, or subword ids with the last ones.
+#: A counting task holds a few times so many distinct words.
 HELD_KEYS = 1 << 20
+#: Texts are read in groups of about so many subword ids, each with the counts that it needs.
+GROUP_IDS = 1 << 22
 #: The attention model learns in rounds.  In each, every task fits the model to its share of
 #: the blocks of its texts, and the mean of what the tasks have learned goes into the next.
 ROUNDS = 4
@@ -52,21 +55,24 @@ def score_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow().sort_by("word")
     smoothing = 0.5 * (distinct + 1)
-    encoded = saved(
-        _encoded(docs, frequent, total + smoothing, check_short_ids(tokenizer or tokenizer_path(TOKENIZER)))
-        .withColumn("row", F.monotonically_increasing_id()),
-        "encoded",
-    )
-
-    rare = encoded.select("row", F.explode("rare_words").alias("word")).join(counts, "word", "left")
+    # Both grow with the corpus, so that neither a part of the groups nor one of the keys does.
+    group_parts, key_parts = 8 + (total >> 20), 1 + (total >> 22)
+    path = check_short_ids(tokenizer or tokenizer_path(TOKENIZER))
+    groups = _encoded(docs, frequent, total + smoothing, path, key_parts)
+    groups = saved_by(groups, "encoded", "text_group", group_parts)
+    followed = saved_by(_followed(groups), "followed", "text_group", group_parts)
+
+    texts = groups.select("held_out", F.inline("texts"))
+    rare = texts.select("row", F.explode("rare_words").alias("word")).join(counts, "word", "left")
     rare = rare.groupBy("row").agg(
         F.count("n").alias("known"),
         F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(total + smoothing))).alias("rare_score"),
     )
-    scored = encoded.select("row", "ids").mapInArrow(_scorer(*_trained(encoded)), "row long, score double")
+    read = groups.join(followed, "text_group").select("held_out", F.col("texts.row").alias("rows"), "ids", "keys", "counts")
+    scored = read.drop("held_out").mapInArrow(_scorer(*_trained(read, followed)), "row long, score double")
     zero = F.lit(0)
     return (
-        encoded.drop("ids", "rare_words")
+        texts.drop("rare_words")
         .join(rare, "row", "left")
         .join(scored, "row")
         .select(
@@ -124,19 +130,22 @@ def _counted(keys: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(sums)], ["key", "n"])
 
 
-def _encoded(docs: DataFrame, frequent: pa.Table, whole: float, tokenizer: str) -> DataFrame:
-    """Subword ids of every text, what its frequent words add to the base score, and the
-    hashes of its other words."""
+def _encoded(docs: DataFrame, frequent: pa.Table, whole: float, tokenizer: str, key_parts: int) -> DataFrame:
+    """Groups of texts, either all held out or none: their subword ids, what their frequent words
+    add to the base scores, the hashes of other words, and the different keys of their ids."""
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = (
-        f"doc_id {kind}, held_out boolean, n_tokens long, frequent_known long,"
-        " frequent_score double, rare_words array<long>, ids binary"
+        f"text_group long, held_out boolean, texts array<struct<row: long, doc_id: {kind}, n_tokens: long,"
+        " frequent_known: long, frequent_score: double, rare_words: array<long>>>, ids array<binary>,"
+        " keys array<struct<part: int, keys: binary, n: binary>>"
     )
     known = frequent.column("word").to_numpy()
     logs = np.log10((frequent.column("n").to_numpy() + 0.5) / whole)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(tokenizer, keeps_spaces=True)
+        row = TaskContext.get().partitionId() << 33
+        waiting, held = {False: [], True: []}, {False: 0, True: 0}
         for batch in small_batches(batches, 512):
             rows = []
             for _, _, block, offsets in text_blocks(batch.column("text")):
@@ -152,46 +161,113 @@ def _encoded(docs: DataFrame, frequent: pa.Table, whole: float, tokenizer: str)
                 for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True):
                     own = is_known[a:b]
                     rows.append((b - a, int(own.sum()), score[a:b].sum(), hashes[a:b][~own]))
-            texts = batch.column("text").to_pylist()
-            ids = [np.append(np.frombuffer(encoder.encode(t or ""), "<u4").astype("<u2"), np.uint16(END)).tobytes() for t in texts]
-            n, frequent_known, frequent_score, rare = zip(*rows, strict=True)
-            columns = [
-                pa.array(n, pa.int64()),
-                pa.array(frequent_known, pa.int64()),
-                pa.array(frequent_score, pa.float64()),
-                pa.array(rare, pa.list_(pa.int64())),
-                pa.array(ids, pa.binary()),
-            ]
-            names = [f.split()[0] for f in schema.split(", ")[:2]]
-            names += ["n_tokens", "frequent_known", "frequent_score", "rare_words", "ids"]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), *columns], names)
+            columns = (batch.column(name).to_pylist() for name in ("doc_id", "held_out", "text"))
+            for doc_id, held_out, text, words in zip(*columns, rows, strict=True):
+                ids = np.append(np.frombuffer(encoder.encode(text or ""), "<u4").astype("<u2"), np.uint16(END))
+                waiting[held_out].append((row, doc_id, *words, ids))
+                row, held[held_out] = row + 1, held[held_out] + len(ids)
+                if held[held_out] >= GROUP_IDS:
+                    yield _group(waiting[held_out], held_out, batch.schema.field("doc_id").type, key_parts)
+                    waiting[held_out], held[held_out] = [], 0
+        for held_out, texts in waiting.items():
+            if texts:
+                yield _group(texts, held_out, batch.schema.field("doc_id").type, key_parts)
 
     return docs.mapInArrow(encode, schema)
 
 
-def _trained(encoded: DataFrame) -> tuple[Broadcast, np.ndarray]:
-    """A model of all training documents, and weights learned from every block of them.
-
-    The model's counts have a fixed size of some 34 MB, and go to the executors once."""
-    training = encoded.where("not held_out").select("ids")
-    counts = _id_counts(training)
-
-    def followers(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        yield attention_model.followers(_ids(batch)[0], END)
-
-    # Of keys that share a place in the model, the most frequent one stays.  The order of rows
-    # must not decide between equals.
-    order = F.expr("n * 65536 + key % 65536")
-    frequent = (
-        _key_counts(training, followers)
-        .groupBy((F.col("key") % attention_model.PLACES).alias("place"))
-        .agg(F.max_by("key", order).alias("key"), F.max(order).alias("n"))
-        .select("key", F.expr("n div 65536").alias("n"))
-        .toArrow()
-    )
-    model = attention_model.untrained(counts, END, frequent["key"].to_numpy(), frequent["n"].to_numpy())
+def _group(texts: list[tuple], held_out: bool, kind: pa.DataType, key_parts: int) -> pa.RecordBatch:
+    """One row of ``_encoded``."""
+    row, doc_id, n, frequent_known, frequent_score, rare, ids = zip(*texts, strict=True)
+    columns = {
+        "row": pa.array(row, pa.int64()),
+        "doc_id": pa.array(doc_id, kind),
+        "n_tokens": pa.array(n, pa.int64()),
+        "frequent_known": pa.array(frequent_known, pa.int64()),
+        "frequent_score": pa.array(frequent_score, pa.float64()),
+        "rare_words": pa.array(rare, pa.list_(pa.int64())),
+    }
+    keys, n = np.unique(attention_model.triples(np.concatenate(ids), END), return_counts=True)
+    # Keys that begin with the same two ids are counted in the same part.
+    part = (mixed((keys >> 16).view(np.uint64)) % np.uint64(key_parts)).astype(np.int32)
+    order = np.argsort(part, kind="stable")
+    cuts = np.flatnonzero(np.diff(part[order])) + 1
+    parts = [
+        {"part": part[own[0]], "keys": _packed(np.diff(keys[own], prepend=0)), "n": None if held_out else _packed(n[own])}
+        for own in np.split(order, cuts)
+    ]
+    kinds = pa.struct([("part", pa.int32()), ("keys", pa.binary()), ("n", pa.binary())])
+    values = [
+        pa.array([row[0]], pa.int64()),
+        pa.array([held_out]),
+        pa.ListArray.from_arrays([0, len(row)], pa.StructArray.from_arrays(list(columns.values()), list(columns))),
+        pa.array([[i.tobytes() for i in ids]], pa.list_(pa.binary())),
+        pa.array([parts], pa.list_(kinds)),
+    ]
+    return pa.RecordBatch.from_arrays(values, ["text_group", "held_out", "texts", "ids", "keys"])
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    return pa.compress(numbers.astype("<i8").tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(pa.input_stream(pa.BufferReader(packed), compression="zstd").read(), "<i8")
+
+
+def _followed(groups: DataFrame) -> DataFrame:
+    """``text_group, counts``: how often the keys of each group are in all training texts, and
+    their pairs, in the order of its keys.  Rows with a negative number are of no group, but
+    have how often ids came and how many others followed them, each for some pairs."""
+
+    def count(cells: pa.Table) -> pa.Table:
+        part = cells.column("part")[0].as_py()
+        found, sums, held = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
+        for keys, n in zip(cells.column("keys"), cells.column("n"), strict=True):
+            if n.is_valid:
+                found.append(np.cumsum(_unpacked(keys.as_py())))
+                sums.append(_unpacked(n.as_py()))
+                held += len(found[-1])
+                if held > 4 * HELD_KEYS:
+                    distinct, n = _summed(found, sums)
+                    found, sums, held = [distinct], [n], 0
+        known, n = _summed(found, sums)
+        pair, times, kinds = attention_model.pair_counts(known, n, END)
+        came = times > 0
+        ids = [np.bincount(pair[came] >> 16, of, IDS) for of in (times[came], None)]
+        rows = [(-1 - part, part, None, *map(_packed, ids))]
+        for group, keys in zip(cells.column("text_group").to_pylist(), cells.column("keys"), strict=True):
+            keys = np.cumsum(_unpacked(keys.as_py()))
+            own = attention_model.pairs(keys)[0]
+            counts = _found(known, keys, n), _found(pair, own, times), _found(pair, own, kinds)
+            rows.append((group, part, *map(_packed, counts)))
+        return pa.table([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), counted, strict=True)], counted)
+
+    numbers = [(name, pa.binary()) for name in ("n", "times", "kinds")]
+    counted = pa.schema([("text_group", pa.int64()), ("part", pa.int32()), *numbers])
+    cells = groups.select("text_group", F.inline("keys")).groupBy("part")
+    counts = cells.applyInArrow(count, "text_group long, part int, n binary, times binary, kinds binary")
+    in_order = F.sort_array(F.collect_list(F.struct("part", "n", "times", "kinds")))
+    return counts.groupBy("text_group").agg(in_order.alias("counts"))
+
+
+def _found(known: np.ndarray, keys: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """The numbers of sorted keys, 0 for unknown ones."""
+    if not len(known):
+        return np.zeros(len(keys), np.int64)
+    at = np.searchsorted(known, keys).clip(max=len(known) - 1)
+    return np.where(known[at] == keys, numbers[at], 0)
+
+
+def _trained(read: DataFrame, followed: DataFrame) -> tuple[Broadcast, np.ndarray]:
+    """A model of how often ids came in training documents, and weights learned from every
+    block of them.  Counts of ids after others come with each group of texts."""
+    training = read.where("not held_out").select("ids", "keys", "counts")
+    counts, kinds = _id_counts(followed)
+    none = np.zeros(0, np.int64)
+    model = attention_model.with_ids_followed(attention_model.untrained(counts, END, none, none), counts, kinds)
     n_blocks = int(counts.sum()) // attention_model.BLOCK + 1
-    shared, flat = encoded.sparkSession.sparkContext.broadcast(model), attention_model.flat_weights(model.weights)
+    shared, flat = read.sparkSession.sparkContext.broadcast(model), attention_model.flat_weights(model.weights)
     tasks, passes = max(1, n_blocks // TASK_BLOCKS), -(-TASK_BLOCKS // n_blocks)
     for number in range(ROUNDS if counts.any() else 0):
         learned = training.coalesce(tasks).mapInArrow(_learner(shared, flat, number, passes), "n long, weights binary")
@@ -202,20 +278,40 @@ def _trained(encoded: DataFrame) -> tuple[Broadcast, np.ndarray]:
     return shared, flat
 
 
-def _id_counts(training: DataFrame) -> np.ndarray:
-    """How often each id is in all texts."""
+def _id_counts(followed: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """How often each id is in all training texts, and how many different ids followed it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(IDS, np.int64)
+        sums = np.zeros((2, IDS), np.int64)
         for batch in batches:
-            sums += np.bincount(_ids(batch)[0], minlength=IDS)
-        found = np.flatnonzero(sums)
-        yield _counted(found, sums[found])
-
-    counted = training.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    table, counts = counted.toArrow(), np.zeros(IDS, np.int64)
-    counts[table["key"].to_numpy()] = table["n"].to_numpy()
-    return counts
+            for times, kinds in zip(batch.column("times"), batch.column("kinds"), strict=True):
+                sums += _unpacked(times.as_py()), _unpacked(kinds.as_py())
+        found = np.flatnonzero(sums[0])
+        yield pa.RecordBatch.from_arrays([pa.array(found), *map(pa.array, sums[:, found])], ["id", "n", "kinds"])
+
+    parts = followed.where("text_group < 0").select(F.inline("counts")).select("times", "kinds")
+    counted = parts.mapInArrow(count, "id long, n long, kinds long").groupBy("id").agg(F.sum("n"), F.sum("kinds"))
+    ids, *sums = (column.to_numpy() for column in counted.toArrow().columns)
+    counts = np.zeros((2, IDS), np.int64)
+    counts[:, ids] = sums
+    return counts[0], counts[1]
+
+
+def _texts(model: AttentionModel, batch: pa.RecordBatch) -> Iterator[tuple[AttentionModel, pa.RecordBatch]]:
+    """The texts of each group, and the model with its counts; texts in no group come as they are."""
+    if "keys" not in batch.schema.names:
+        yield model, batch
+        return
+    for group in range(batch.num_rows):
+        parts = []
+        for own, counts in zip(batch.column("keys")[group].as_py(), batch.column("counts")[group].as_py(), strict=True):
+            keys = np.cumsum(_unpacked(own["keys"]))
+            n, times, kinds = (_unpacked(counts[name]) for name in ("n", "times", "kinds"))
+            parts.append((keys, n, attention_model.pairs(keys)[0], times, kinds))
+        counted = attention_model.with_followed(model, *map(np.concatenate, zip(*parts, strict=True)))
+        names = [name for name in ("rows", "ids") if name in batch.schema.names]
+        columns = [batch.column(name).slice(group, 1).flatten() for name in names]
+        yield counted, pa.RecordBatch.from_arrays(columns, names)
 
 
 def _learner(shared: Broadcast, flat: np.ndarray, number: int, passes: int):
@@ -225,10 +321,11 @@ def _learner(shared: Broadcast, flat: np.ndarray, number: int, passes: int):
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = attention_model.with_weights(shared.value, flat)
         learner, first = attention_model.Learner(model, 0.01 * (1 - 0.9 * number / (ROUNDS - 1))), number
-        for batch in small_batches(batches, 1024):
-            window, known, blocks = attention_model.windows(*_ids(batch), END, first, ROUNDS)
-            first = (first - blocks[-1]) % ROUNDS
-            learner.learn(window, known, passes)
+        for learner.model, texts in (part for batch in batches for part in _texts(model, batch)):
+            for some in small_batches([texts], 1024):
+                window, known, blocks = attention_model.windows(*_ids(some), END, first, ROUNDS)
+                first = (first - blocks[-1]) % ROUNDS
+                learner.learn(window, known, passes)
         if learner.seen:
             yield _weighted(learner.seen, attention_model.flat_weights(learner.weights) * learner.seen)
 
@@ -263,10 +360,11 @@ def _ids(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 def _scorer(shared: Broadcast, flat: np.ndarray):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = attention_model.with_weights(shared.value, flat)
-        for batch in small_batches(batches, 256):
-            window, known, blocks = attention_model.windows(*_ids(batch), END)
-            sums = np.append(0, np.cumsum(attention_model.block_scores(model, window, known)))
-            scores = (sums[blocks[1:]] - sums[blocks[:-1]]) / np.log(10)
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(scores)], ["row", "score"])
+        for counted, texts in (part for batch in batches for part in _texts(model, batch)):
+            for some in small_batches([texts], 256):
+                window, known, blocks = attention_model.windows(*_ids(some), END)
+                sums = np.append(0, np.cumsum(attention_model.block_scores(counted, window, known)))
+                scores = (sums[blocks[1:]] - sums[blocks[:-1]]) / np.log(10)
+                yield pa.RecordBatch.from_arrays([some.column("rows"), pa.array(scores)], ["row", "score"])
 
     return score

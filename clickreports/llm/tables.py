@@ -19,6 +19,19 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def saved_by(df: DataFrame, purpose: str, column: str, parts: int) -> DataFrame:
+    """Like ``saved``, with the rows dealt into ``parts`` by a column.  Tables saved by the same
+    column into as many parts are joined on it without moving their rows."""
+    spark, path = df.sparkSession, fresh_dir(df.sparkSession, purpose)
+    name = "saved_" + path.rsplit("-", 1)[1]
+    writer = df.write.bucketBy(parts, column).option("compression", "zstd").option("path", path)
+    writer.saveAsTable(name, format="parquet")
+    table = spark.table(name)
+    # Only the name goes; the files were written to a path of their own.
+    spark.sql(f"drop table {name}")
+    return table
+
+
 def fits_broadcast(table: DataFrame, limit: int | None = None) -> bool:
     """Whether a saved table has at most ``limit`` bytes of values, by reading them all."""
     varies = ("string", "binary", "array", "struct", "map")
