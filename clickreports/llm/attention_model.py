@@ -4,6 +4,9 @@ The ids of a text are cut into blocks.  Each block is read in a window that also
 block before it, so windows overlap while every id is scored once, with at least a whole
 block of context.
 
+Arrays that hold something of every block have the blocks last, so that one step of numpy goes
+through many of them.
+
 The model shares its trust between several guesses at the next id.  Attention over the
 window tells which of the ids there comes again; other guesses come from how often each id
 followed the last ids in the training corpus.  How much to trust each is learned; the
@@ -27,13 +30,16 @@ READ = 2 * BLOCK - 1
 GUESSES = 3
 #: Taken from every count, and left to ids that have not followed the same last ids yet.
 DISCOUNT = np.float32(0.75)
-#: Places where counts are found at once, a prime number.  Keys whose place is taken are
-#: searched for among ``AttentionModel.others``.
+#: Places where counts are found at once, a prime number.  Keys whose place is taken have one
+#: of some more places, another prime number, or are searched for among ``AttentionModel.others``.
 PLACES = 2_097_143
+MORE_PLACES = 524_287
 #: Sets keys of one last id apart from those of two.
 _ONE = 1 << 48
 #: Larger than every key.
 _LAST = np.iinfo(np.int64).max
+#: Tells a row of no key.
+_NO_KEY = np.iinfo(np.uint32).max
 
 
 @dataclass
@@ -47,8 +53,14 @@ class AttentionModel:
     id_share: np.ndarray
     #: How often each id came, and how often what followed is uncounted or discounted.
     ids: np.ndarray
-    #: The same for ids after one or two others, by place, with what tells their key.
+    #: How often ids came after one or two others, with what tells their key.  Between them is the
+    #: same as in ``ids`` for a pair: the key's own, or that of the two others.  The last row is none.
     followed: np.ndarray
+    #: The row of each place.
+    places: np.ndarray
+    #: The same for keys whose place there is taken.
+    more_followed: np.ndarray
+    more_places: np.ndarray
     #: Sorted keys that have no place, and their numbers.  The last key is none.
     others: np.ndarray
     other_numbers: np.ndarray
@@ -130,8 +142,8 @@ def untrained(counts: np.ndarray, end: int, keys: np.ndarray, n: np.ndarray) ->
     # What follows the end of a text follows one id.
     known &= (context & 0xFFFF) != end
     left = times - np.bincount(place[known], part[~is_one][known], len(ones))
-    twos, n = keys[~is_one][known], n[~is_one][known]
-    followed = _placed(np.append(twos, ones), np.append(_numbers(n, n), _numbers(times, left), axis=0))
+    twos, n, pair = keys[~is_one][known], n[~is_one][known], place[known]
+    followed = _placed(np.append(twos, ones), *_with_pairs(n, pair, times, left))
     w = {
         # At first, attention goes to what followed the last id before.
         "query": 2 * np.eye(WIDTH, dtype=np.float32),
@@ -151,47 +163,72 @@ def with_ids_followed(model: AttentionModel, counts: np.ndarray, kinds: np.ndarr
 def with_followed(
     model: AttentionModel, keys: np.ndarray, n: np.ndarray, pair: np.ndarray, times: np.ndarray, kinds: np.ndarray
 ) -> AttentionModel:
-    """The model with counts of ``triples`` and of their pairs, as by ``pair_counts``.  It needs
-    those alone that are in the texts it is to read."""
-    numbers = np.append(_numbers(n, n), _numbers(times, DISCOUNT * kinds), axis=0)
-    followed, others, other_numbers = _placed(np.append(keys, _ONE | pair), numbers)
-    return replace(model, followed=followed, others=others, other_numbers=other_numbers)
-
-
-def _placed(keys: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``followed``, ``others`` and ``other_numbers`` of a model that has all these keys."""
-    rest = keys // PLACES
-    place = keys - rest * PLACES
-    numbers[:, 3] = rest.astype(np.uint32).view(np.float32)
+    """The model with counts of ``triples`` and of their pairs, as by ``pair_counts``, in the order
+    of the keys.  It needs those alone that are in the texts it is to read."""
+    of_pair = np.cumsum(np.diff(keys >> 16, prepend=-1) != 0) - 1
+    numbers = _with_pairs(n, of_pair, times, DISCOUNT * kinds)
+    names = ("followed", "places", "more_followed", "more_places", "others", "other_numbers")
+    return replace(model, **dict(zip(names, _placed(np.append(keys, _ONE | pair), *numbers), strict=True)))
+
+
+def _with_pairs(n: np.ndarray, pair: np.ndarray, times: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How often keys of two last ids came, then those of one, and the numbers of their pairs."""
+    pairs = _numbers(times, left)
+    return np.append(n, times), np.append(pairs.take(pair, axis=0), pairs, axis=0)
+
+
+def _placed(keys: np.ndarray, n: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, ...]:
+    """What a model that has all these keys knows of them, from ``followed`` to ``other_numbers``."""
+    numbers = np.zeros((len(keys) + 1, 4), np.float32)
+    numbers[:-1, 0], numbers[:-1, 1:3] = n, pairs
+    places, late = _table(keys, numbers, PLACES)
+    more = numbers[np.append(late, -1)]
+    more_places, later = _table(keys[late], more, MORE_PLACES)
+    later = later[np.argsort(keys[late[later]])]
+    return numbers, places, more, more_places, np.append(keys[late[later]], _LAST), more[np.append(later, -1)]
+
+
+def _table(keys: np.ndarray, numbers: np.ndarray, places: int) -> tuple[np.ndarray, np.ndarray]:
+    """The row of each place, and which keys have none.  Tells the rows' keys in ``numbers``."""
+    if not len(keys):
+        places = 1
+    rest = keys // places
+    place = keys - rest * places
+    numbers[:-1, 3] = rest.astype(np.uint32).view(np.float32)
+    numbers[-1, 3:].view(np.uint32)[:] = _NO_KEY
     # Frequent keys are looked up more often, so they take the places of others.
     all_keys = often = np.arange(len(keys), dtype=np.int32)
-    taken = np.zeros(PLACES, np.int32)
+    taken = np.full(places, len(keys), np.int32)
     taken[place] = all_keys
+    n = np.ascontiguousarray(numbers[:-1, 0])
     for least in (4, 32, 256, 2048):
-        often = often[numbers[often, 0] >= least]
+        often = often[n[often] >= least]
         taken[place[often]] = often
-    is_placed = taken[place] == all_keys
-    followed = np.zeros((PLACES, 4), np.float32)
-    followed[place[is_placed]] = numbers[is_placed]
-    late = np.flatnonzero(~is_placed)
-    late = late[np.argsort(keys[late])]
-    return followed, np.append(keys[late], _LAST), np.append(numbers[late], np.zeros((1, 4), np.float32), axis=0)
+    return taken, np.flatnonzero(taken[place] != all_keys)
 
 
 def _numbers(times: np.ndarray, left: np.ndarray) -> np.ndarray:
-    """Rows of counts, what is left of them, their logarithms, and a free place."""
-    return np.stack([times, left, np.log(np.maximum(times, 1)), 0 * times], axis=1).astype(np.float32)
+    """Rows of counts and what is left of them."""
+    return np.stack([times, left], axis=1).astype(np.float32)
 
 
 def _counted(model: AttentionModel, keys: np.ndarray) -> np.ndarray:
     """The numbers of the keys, 0 for those that were not counted."""
-    rest = keys // PLACES
-    rows = model.followed.take(keys - rest * PLACES, axis=0)
-    late = np.flatnonzero(rows[..., 3].view(np.uint32) != rest)
+    rows, late = _at_places(model.followed, model.places, keys.ravel())
     wanted = keys.ravel()[late]
+    more, later = _at_places(model.more_followed, model.more_places, wanted)
+    wanted = wanted[later]
     at = np.searchsorted(model.others, wanted)
-    rows.reshape(-1, 4)[late] = model.other_numbers.take(at, axis=0) * (model.others.take(at) == wanted)[:, None]
-    return rows
+    more[later] = model.other_numbers.take(at, axis=0) * (model.others.take(at) == wanted)[:, None]
+    rows[late] = more
+    return rows.reshape(*keys.shape, 4)
+
+
+def _at_places(numbers: np.ndarray, places: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers at the places of keys, and where those are of another key."""
+    rest = keys // len(places)
+    rows = numbers.take(places.take(keys - rest * len(places)), axis=0)
+    return rows, np.flatnonzero(rows[:, 3].view(np.uint32) != rest)
 
 
 def guesses(model: AttentionModel, window: np.ndarray, learned: bool = False) -> tuple[np.ndarray, np.ndarray]:
@@ -200,22 +237,27 @@ def guesses(model: AttentionModel, window: np.ndarray, learned: bool = False) ->
 
     Of ``learned`` texts, which were counted, each id is taken from the counts first; or else
     the model would trust them too much."""
-    ids = window[:, BLOCK - 1 :].astype(np.int64)
-    one = ids[:, :-1] << 16 | ids[:, 1:]
-    ones = _counted(model, _ONE | one)
-    twos = _counted(model, ids[:, :-2] << 32 | one[:, 1:])
-    last = model.ids.take(ids[:, 1:-1], axis=0)
-    before = ones[:, :-1] * (ids[:, 1:-1] != model.end)[:, :, None]
-    share = model.id_share[ids[:, 2:]]
-    by_one = _guess(last, ones[:, 1:, 0], share, learned)
-    by_two = _guess(before, twos[:, :, 0], by_one, learned)
-    return np.stack([share, by_one, by_two], axis=2), np.stack([last[:, :, 2], before[:, :, 2]], axis=2)
-
-
-def _guess(last: np.ndarray, n: np.ndarray, other: np.ndarray, learned: bool) -> np.ndarray:
-    """The share of an id that followed the last ids ``n`` times; what is left of these is
-    shared out by another guess."""
-    times, left = last[:, :, 0], last[:, :, 1]
+    ids = np.ascontiguousarray(window.T[BLOCK - 1 :], np.int64)
+    one = ids[:-1] << 16 | ids[1:]
+    twos = _counted(model, ids[:-2] << 32 | one[1:])
+    # Pairs are counted with the ids after them.  Others are looked up: a block's last pair, and
+    # those before an id that never followed them.
+    times, left = np.zeros((2, *one.shape), np.float32)
+    times[:-1], left[:-1] = twos[..., 1], twos[..., 2]
+    late = np.flatnonzero(times == 0)
+    ones = _counted(model, _ONE | one.ravel()[late])
+    times.ravel()[late], left.ravel()[late] = ones[:, 1], ones[:, 2]
+    last = model.ids.take(ids[1:-1], axis=0)
+    before = times[:-1] * (ids[1:-1] != model.end)
+    share = model.id_share.take(ids[2:])
+    by_one = _guess(last[..., 0], last[..., 1], times[1:], share, learned)
+    by_two = _guess(before, left[:-1], twos[..., 0], by_one, learned)
+    return np.stack([share, by_one, by_two]).T, np.log(np.maximum(np.stack([last[..., 0], before]), 1)).T
+
+
+def _guess(times: np.ndarray, left: np.ndarray, n: np.ndarray, other: np.ndarray, learned: bool) -> np.ndarray:
+    """The share of an id that followed the last ids ``n`` of their ``times``; what is ``left``
+    of these is shared out by another guess."""
     if learned:
         left = left - np.where(n == 1, DISCOUNT, n == 0)
         times, n = times - 1, n - 1
@@ -227,9 +269,9 @@ def _guess(last: np.ndarray, n: np.ndarray, other: np.ndarray, learned: bool) ->
 LARGEST = np.float32(60)
 #: Ids of a window that come after the one that is read last.
 _AHEAD = np.triu(np.full((BLOCK, READ), -1e9, np.float32), BLOCK)
-_ONES = np.ones(READ, np.float32)
-#: Blocks at a time: few enough that all that is computed for them stays cached.
+#: Blocks to learn from at a time, and to score.
 BATCH = 256
+SCORED = 1024
 
 
 @dataclass
@@ -245,42 +287,47 @@ class _Trust:
     guesses: np.ndarray
 
     def sums(self) -> np.ndarray:
-        return self.ids @ _ONES + self.guesses.sum(axis=2)
+        return self.ids.sum(axis=0) + self.guesses.sum(axis=0)
 
 
 def _trust(model: AttentionModel, w: dict, window: np.ndarray, met: np.ndarray) -> _Trust:
-    n = len(window)
-    before = model.embed.take(window[:, :-2], axis=0).reshape(-1, WIDTH)
-    last = model.embed.take(window[:, BLOCK:-1], axis=0).reshape(-1, WIDTH)
+    """``window`` has a row for each place in the windows."""
+    n = window.shape[1]
+    read = model.embed.take(window[:-1].T, axis=0)
+    before, last = read[:, :READ].reshape(-1, WIDTH), read[:, BLOCK:].reshape(-1, WIDTH)
     query = (last @ w["query"]).reshape(n, BLOCK, WIDTH)
     key = (before @ w["key"]).reshape(n, READ, WIDTH)
-    ids = query @ key.transpose(0, 2, 1)
-    ids += w["place"] + _AHEAD
+    # Small matrices are multiplied much faster if the second is not a transposed view.
+    ids = key @ np.ascontiguousarray(query.transpose(0, 2, 1))
+    ids = np.ascontiguousarray(ids.reshape(n, -1).T).reshape(READ, BLOCK, n)
+    ids += (w["place"] + _AHEAD).T[:, :, None]
     np.exp(np.minimum(ids, LARGEST, out=ids), out=ids)
     # Ends of texts, and what would lie before a text, do not come again.
-    ids *= (window[:, 1:-1] != model.end)[:, None, :]
-    rows = model.id_row[window[:, BLOCK:-1]].ravel()
-    trust = w["trust"].take(rows, axis=0)
-    trust += met.reshape(-1, 2) @ w["trust_met"]
+    ids *= (window[1:-1, None] != model.end).astype(ids.dtype)
+    rows = model.id_row.take(window[BLOCK:-1].ravel())
+    trust = w["trust"].take(rows, axis=0).T + w["trust_met"].T @ met.reshape(2, -1)
     trust = np.exp(np.clip(trust, -LARGEST, LARGEST, out=trust), out=trust)
-    return _Trust(before, last, rows, query, key, ids, trust.reshape(n, BLOCK, GUESSES))
+    return _Trust(before, last, rows, query, key, ids, trust.reshape(GUESSES, BLOCK, n))
 
 
-def _same(window: np.ndarray) -> np.ndarray:
-    """Which ids of a window are the one that comes next."""
-    return window[:, BLOCK + 1 :, None] == window[:, None, 1:-1]
+def _right(trust: _Trust, window: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The trust in those ids of a window that are the one that comes next, and in each guess as
+    far as it gives that one."""
+    same = window[1:-1, None] == window[BLOCK + 1 :]
+    return trust.ids * same, trust.guesses * found
 
 
 def block_scores(model: AttentionModel, window: np.ndarray, known: np.ndarray) -> np.ndarray:
     """The sum of natural log probabilities of each block's ids."""
     sums = np.zeros(len(window))
-    for i in range(0, len(window), BATCH):
-        part = window[i : i + BATCH]
+    for i in range(0, len(window), SCORED):
+        part, own = window[i : i + SCORED], known[i : i + SCORED]
         found, met = guesses(model, part)
-        trust = _trust(model, model.weights, part, met)
-        right = (trust.ids * _same(part)) @ _ONES + (trust.guesses * found).sum(axis=2)
-        score = np.log(right / trust.sums())
-        sums[i : i + BATCH] = np.where(known[i : i + BATCH], score, 0).sum(axis=1, dtype=np.float64)
+        part = np.ascontiguousarray(part.T)
+        trust = _trust(model, model.weights, part, met.T)
+        same, right = _right(trust, part, found.T)
+        score = np.log((same.sum(axis=0) + right.sum(axis=0)) / trust.sums())
+        sums[i : i + SCORED] = np.where(own.T, score, 0).sum(axis=0, dtype=np.float64)
     return sums
 
 
@@ -298,9 +345,12 @@ class Learner:
         random = np.random.default_rng(self.seen)
         order = np.concatenate([random.permutation(len(window)) for _ in range(passes)])
         self.seen += len(window)
+        # They do not depend on what is learned, so they are made once for all passes.
+        found, met = map(np.ascontiguousarray, guesses(self.model, window, learned=True))
         for i in range(0, len(order), BATCH):
             own = order[i : i + BATCH]
-            self._follow(gradient(self.model, self.weights, window[own], known[own]))
+            guessed = found.take(own, axis=0), met.take(own, axis=0)
+            self._follow(gradient(self.model, self.weights, window[own], known[own], guessed))
 
     def _follow(self, found: dict[str, np.ndarray]) -> None:
         """A step along the gradient."""
@@ -313,26 +363,32 @@ class Learner:
             self.weights[k] -= rate * (self.mean[k] / (1 - 0.9**self.step)) / root
 
 
-def gradient(model: AttentionModel, w: dict, window: np.ndarray, known: np.ndarray) -> dict[str, np.ndarray]:
-    """Gradient of the mean loss over known ids."""
-    found, met = guesses(model, window, learned=True)
+def gradient(
+    model: AttentionModel, w: dict, window: np.ndarray, known: np.ndarray, guessed: tuple | None = None
+) -> dict[str, np.ndarray]:
+    """Gradient of the mean loss over known ids.  ``guessed`` are the ``guesses`` of learned
+    texts, if they are there already."""
+    found, met = (np.ascontiguousarray(part.T) for part in guessed or guesses(model, window, learned=True))
+    window = np.ascontiguousarray(window.T)
     trust = _trust(model, w, window, met)
-    same, right = trust.ids * _same(window), trust.guesses * found
-    share = known / np.float32(max(1, known.sum()))
+    same, right = _right(trust, window, found)
+    share = known.T / np.float32(max(1, known.sum()))
     # The loss is the log of all trust less that of the trust in what came.
-    whole = (share / trust.sums())[:, :, None]
-    came = (share / (same @ _ONES + right.sum(axis=2)))[:, :, None]
+    whole = share / trust.sums()
+    came = share / (same.sum(axis=0) + right.sum(axis=0))
     ids = trust.ids * whole
     ids -= same * came
-    given = (trust.guesses * whole - right * came).reshape(-1, GUESSES)
-    query = (ids @ trust.key).reshape(-1, WIDTH)
-    key = (ids.transpose(0, 2, 1) @ trust.query).reshape(-1, WIDTH)
+    given = (trust.guesses * whole - right * came).reshape(GUESSES, -1)
+    by_block = np.ascontiguousarray(ids.reshape(READ * BLOCK, -1).T).reshape(-1, READ, BLOCK)
+    query = (by_block.transpose(0, 2, 1) @ trust.key).reshape(-1, WIDTH)
+    key = (by_block @ trust.query).reshape(-1, WIDTH)
+    rows = [np.bincount(trust.rows, g, TRUSTED + 1) for g in given]
     return {
         "query": trust.last.T @ query,
         "key": trust.before.T @ key,
-        "trust": np.stack([np.bincount(trust.rows, g, TRUSTED + 1) for g in given.T], axis=1),
-        "trust_met": met.reshape(-1, 2).T @ given,
-        "place": ids.sum(axis=0),
+        "trust": np.stack(rows, axis=1).astype(given.dtype),
+        "trust_met": met.reshape(2, -1) @ given.T,
+        "place": ids.sum(axis=2).T,
     }
 
 
