next_event_counts: order each user's clicks after one shuffle

Symptom: The query shuffled 776 MB for 96 MB of clicks.
Evidence: Clicks were moved by user, time and name, moved again by user and piece of time, and moved twice more to join the pieces. Most pieces held a single click, so joining them moved about as many rows as the log has.
Fix: Users with at most 100,000 clicks are now ordered whole, after one shuffle by user. Users with more are still ordered in pieces of time, so that none of them fills a task; to find them, the clicks of each user are counted first. Results are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1288 -> 404 s, shuffle 8.22 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.05 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 638 -> 571 MB; at 6 GB of input CPU 5861 -> 2560 s, shuffle 50.16 -> 10.54 GB, spill 0.00 -> 0.00 GB, read 7.72 -> 13.98 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 638 -> 436 MB; with hot keys, at 1 GB of input CPU 920 -> 554 s, shuffle 7.18 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 2.22 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 638 -> 571 MB.

@@ -1,7 +1,7 @@
 """Reports on what users do over time: returning, cohorts, click paths, funnels and carts.
 
-No report puts all rows of one user into one task, so a user who holds a large part of
-the log does no harm.  Where rows have to be put in order, they are ordered within pieces
+No report puts all rows of a busy user into one task, so a user who holds a large part of
+the log does no harm.  Where rows have to be put in order, theirs are ordered within pieces
 of a user's time, and what one piece must know of others is carried over in one row each.
 """
 
@@ -11,6 +11,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickreports.functions.columns import calendar_seconds, epoch_day
+from clickreports.operators.joins import measured
+
+#: A user with more rows is busy.  Those of any other can be ordered in one task.
+BUSY_ROWS = 100_000
+
+
+def split_busy(clicks: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of users with at most ``BUSY_ROWS`` rows, and those of busy users, if any.
+
+    The rows of each user are counted first."""
+    busy = clicks.groupBy("userId").count().where(F.col("count") > BUSY_ROWS)
+    busy = measured(busy.select("userId"))
+    if busy.isEmpty():
+        return clicks, None
+    return clicks.join(busy, "userId", "left_anti"), clicks.join(busy, "userId", "left_semi")
 
 
 def active_days(clicks: DataFrame) -> DataFrame:
@@ -56,9 +71,25 @@ def next_event_counts(clicks: DataFrame) -> DataFrame:
     """How often each event name is followed by each other in users' own order of time:
     ``eventName, nextEventName, n``.
 
-    Rows at the same time go in order of their names, null first.  Repeated rows are
-    counted before they are ordered.  Rows are then ordered within pieces of time, and
-    the last row of a piece meets the first one of the user's next piece.
+    Rows at the same time go in order of their names, null first.
+    """
+    others, busy = split_busy(clicks)
+    in_order = Window.partitionBy("userId").orderBy("date", F.col("eventName").asc_nulls_first())
+    steps = (
+        others.select("eventName", F.lead(F.struct("eventName")).over(in_order).alias("following"))
+        .where("following is not null")
+        .select("eventName", F.col("following.eventName").alias("nextEventName"), F.lit(1).cast("long").alias("n"))
+    )
+    if busy is not None:
+        steps = steps.union(_steps_by_pieces(busy))
+    return steps.groupBy("eventName", "nextEventName").agg(F.sum("n").alias("n"))
+
+
+def _steps_by_pieces(clicks: DataFrame) -> DataFrame:
+    """``eventName, nextEventName, n`` of busy users, to be added up.
+
+    Repeated rows are counted before they are ordered.  Rows are then ordered within pieces
+    of time, and the last row of a piece meets the first one of the user's next piece.
     """
     times = clicks.groupBy("userId", "date", "eventName").agg(F.count(F.lit(1)).alias("rows"))
     # 4096 seconds a piece: shifting rounds down at every time, without overflow.
@@ -88,7 +119,7 @@ def next_event_counts(clicks: DataFrame) -> DataFrame:
         .where("next is not null")
         .select("last.eventName", F.col("next.eventName").alias("nextEventName"), F.lit(1).cast("long").alias("n"))
     )
-    return within.union(across).groupBy("eventName", "nextEventName").agg(F.sum("n").alias("n"))
+    return within.union(across)
 
 
 def open_carts(clicks: DataFrame) -> DataFrame:

@@ -22,6 +22,23 @@ def test_pairs_of_events_across_pieces_of_time(spark):
     assert counts == {("add", None, 1), (None, None, 1), (None, "view", 1), ("view", None, 1)}
 
 
+@pytest.mark.parametrize("busy_rows", [0, 20, 1000])
+def test_pairs_of_events_whoever_is_busy(spark, monkeypatch, busy_rows):
+    monkeypatch.setattr(behaviour, "BUSY_ROWS", busy_rows)
+    rng = random.Random(8)
+    names = [None, "", "view", "View", "add"]
+    rows = [(rng.randrange(-9, 9) * 2000, None, rng.choice(names), user) for user in range(9) for _ in range(1 + user * 5)]
+    rows += rows[:60]
+    expected = Counter()
+    for user in range(9):
+        own = sorted((date, name is not None, name or "") for date, _, name, u in rows if u == user)
+        path = [name if known else None for _, known, name in own]
+        expected.update(zip(path, path[1:]))
+    found = behaviour.next_event_counts(spark.createDataFrame(rows, CLICKS))
+    assert_same_bag(spark_rows(found), [(*pair, n) for pair, n in expected.items()])
+    assert behaviour.next_event_counts(spark.createDataFrame([], CLICKS)).count() == 0
+
+
 def test_carts_follow_the_time_of_events(spark):
     rows = [
         (5, 1, "add", 1), (3, 1, "remove", 1),
