ordered_funnel_by_day: find each user's steps after one shuffle

Symptom: The query shuffled 351 MB for 96 MB of clicks.
Evidence: Steps were moved once to drop repeats, then moved again by user and hour, where every add and click was copied into two hours. The results per user and day were moved a third time.
Fix: The steps of users with at most 100,000 of them are now ordered whole, after one shuffle by user, and need no copies. Repeats do not change the result. Users with more steps are still cut into hours, so that none of them fills a task; to find them, the steps of each user are counted first, which reads the clicks a second time. Results are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 766 -> 632 s, shuffle 3.72 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 1.34 GB, longest task 15 -> 27 s, peak JVM execution memory of a task 537 -> 772 MB; at 6 GB of input CPU 3532 -> 2578 s, shuffle 22.51 -> 7.33 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 12.05 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 571 -> 738 MB; with hot keys, at 1 GB of input CPU 1063 -> 616 s, shuffle 3.29 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 1.93 GB, longest task 30 -> 19 s, peak JVM execution memory of a task 537 -> 738 MB.

@@ -172,25 +172,38 @@ def ordered_funnel_by_day(clicks: DataFrame, within: int = 3600) -> DataFrame:
     """Per UTC day, the users who viewed, then added, then clicked, all within so many seconds
     of the view: ``day, viewed, added, clicked``.
 
-    A view needs only the next ``within`` seconds of its user's time.  Time is cut into pieces
-    of that length, and later steps are also looked at from the piece before their own.
+    A view needs only the next ``within`` seconds of its user's time.  For busy users, time is
+    cut into pieces of that length, and later steps are also looked at from the piece before
+    their own.
     """
-    piece = F.floor(F.col("date") / F.lit(within)).cast("long")
-    steps = (
-        clicks.where(F.col("eventName").isin("view", "add", "click") & calendar_seconds(F.col("date")).isNotNull())
-        .select("userId", "date", "eventName")
-        .distinct()
+    steps = clicks.where(
+        F.col("eventName").isin("view", "add", "click") & calendar_seconds(F.col("date")).isNotNull()
+    ).select("userId", "date", "eventName")
+    others, busy = split_busy(steps)
+    users = _funnel_of_users(others, ["userId"], within)
+    if busy is not None:
+        piece = F.floor(F.col("date") / F.lit(within)).cast("long")
+        seen_from = F.when(F.col("eventName") == "view", F.array(piece)).otherwise(F.array(piece, piece - 1))
+        busy = busy.distinct().withColumn("piece", F.explode(seen_from))
+        users = users.union(_funnel_of_users(busy, ["userId", "piece"], within))
+    return users.groupBy("day").agg(
+        F.count(F.lit(1)).alias("viewed"), F.sum("added").alias("added"), F.sum("clicked").alias("clicked")
     )
-    seen_from = F.when(F.col("eventName") == "view", F.array(piece)).otherwise(F.array(piece, piece - 1))
-    steps = steps.withColumn("piece", F.explode(seen_from))
+
+
+def _funnel_of_users(steps: DataFrame, group: list[str], within: int) -> DataFrame:
+    """``day, userId, added, clicked`` for each day on which a user viewed, the last two 1 or 0.
+    Steps are put in order within each ``group``."""
     # In descending order, what comes before a row is what happened after it.
-    after = Window.partitionBy("userId", "piece").orderBy(F.desc("date")).rangeBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy(*group).orderBy(F.desc("date")).rangeBetween(Window.unboundedPreceding, -1)
 
     def next_one(name: str, value):
         return F.min(F.when(F.col("eventName") == name, value)).over(after)
 
     views = (
-        steps.withColumn("next_click", next_one("click", F.col("date")))
+        # Dealt here, since the window would also move the columns made for it.
+        steps.repartition(*group)
+        .withColumn("next_click", next_one("click", F.col("date")))
         # Of the adds after a view, the first one leaves the most time for a click.
         .withColumn("next_add", next_one("add", F.struct("date", F.coalesce("next_click", F.lit(2**62)).alias("click"))))
         .where(F.col("eventName") == "view")
@@ -199,12 +212,9 @@ def ordered_funnel_by_day(clicks: DataFrame, within: int = 3600) -> DataFrame:
     def in_time(step: str):
         return F.max(F.coalesce(F.col(step) - F.col("date") <= within, F.lit(False)).cast("int"))
 
-    users = views.groupBy(epoch_day(F.col("date")).alias("day"), "userId").agg(
+    return views.groupBy(epoch_day(F.col("date")).alias("day"), "userId").agg(
         in_time("next_add.date").alias("added"), in_time("next_add.click").alias("clicked")
     )
-    return users.groupBy("day").agg(
-        F.count(F.lit(1)).alias("viewed"), F.sum("added").alias("added"), F.sum("clicked").alias("clicked")
-    )
 
 
 def last_view_before_add(clicks: DataFrame) -> DataFrame:

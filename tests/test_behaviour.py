@@ -130,6 +130,30 @@ def test_funnel_steps_follow_each_other_in_time(spark):
     assert found == [(dt.date(1970, 1, 1), 3, 3, 2)]
 
 
+@pytest.mark.parametrize("busy_rows", [0, 40, 1000])
+def test_funnel_whoever_is_busy(spark, monkeypatch, busy_rows):
+    monkeypatch.setattr(behaviour, "BUSY_ROWS", busy_rows)
+    rng = random.Random(9)
+    names = ["view", "add", "click", "View", None]
+    rows = [(rng.randrange(-60, 60) * 1800, None, rng.choice(names), user) for user in range(9) for _ in range(9 + user * 9)]
+    rows += rows[:80]
+    times = defaultdict(set)
+    for date, _, name, user in rows:
+        times[user, name].add(date)
+    days = defaultdict(lambda: defaultdict(set))
+    for user in range(9):
+        for view in times[user, "view"]:
+            day = days[dt.date(1970, 1, 1) + dt.timedelta(days=view // DAY)]
+            day["viewed"].add(user)
+            adds = [t for t in times[user, "add"] if view < t <= view + 3600]
+            if adds:
+                day["added"].add(user)
+            if any(min(adds) < t <= view + 3600 for t in times[user, "click"] if adds):
+                day["clicked"].add(user)
+    expected = [(day, *(len(users[step]) for step in ("viewed", "added", "clicked"))) for day, users in days.items()]
+    assert_same_bag(spark_rows(behaviour.ordered_funnel_by_day(spark.createDataFrame(rows, CLICKS))), expected)
+
+
 def test_last_view_of_earlier_pieces_and_ties(spark):
     far = 2**63 - 1
     rows = [

@@ -68,6 +68,12 @@ def test_clicks_are_moved_once_to_count_steps(spark, tables_small):
     assert len(moved) == 2 and sum("userId" in line for line in moved) == 1
 
 
+def test_clicks_are_moved_once_for_the_funnel(spark, tables_small):
+    plan = physical(q.ordered_funnel_by_day(spark, tables_small))
+    moved = [line for line in plan.split("\n") if "Exchange hashpart" in line]
+    assert len(moved) == 2 and sum("userId" in line for line in moved) == 1
+
+
 def test_log_lines_are_numbered_where_they_are_read(spark, scratch_dir):
     spark.range(50_000).selectExpr("'1|2|view|' || id").repartition(3).write.text(f"{scratch_dir}/logs")
     with_low_limits = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.maxPartitionBytes": "100000"}
