next_event_counts: do not move a second copy of each event name

Symptom: The one shuffle of clicks by user still wrote 170 MB over 10 million clicks.
Evidence: The window's argument, a struct with the event name, was computed before the shuffle, so every name was moved twice.
Fix: Clicks are dealt by user first, and the struct is made after that. Results are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1288 -> 404 s, shuffle 8.22 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.05 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 638 -> 571 MB; at 6 GB of input CPU 5861 -> 2560 s, shuffle 50.16 -> 10.54 GB, spill 0.00 -> 0.00 GB, read 7.72 -> 13.98 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 638 -> 436 MB; with hot keys, at 1 GB of input CPU 920 -> 554 s, shuffle 7.18 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 2.22 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 638 -> 571 MB.

@@ -76,7 +76,10 @@ def next_event_counts(clicks: DataFrame) -> DataFrame:
     others, busy = split_busy(clicks)
     in_order = Window.partitionBy("userId").orderBy("date", F.col("eventName").asc_nulls_first())
     steps = (
-        others.select("eventName", F.lead(F.struct("eventName")).over(in_order).alias("following"))
+        others.select("userId", "date", "eventName")
+        # Dealt here, since the window would also move the column made for it.
+        .repartition("userId")
+        .select("eventName", F.lead(F.struct("eventName")).over(in_order).alias("following"))
         .where("following is not null")
         .select("eventName", F.col("following.eventName").alias("nextEventName"), F.lit(1).cast("long").alias("n"))
     )

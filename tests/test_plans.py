@@ -68,6 +68,12 @@ def test_clicks_are_moved_once_to_count_steps(spark, tables_small):
     assert len(moved) == 2 and sum("userId" in line for line in moved) == 1
 
 
+def test_columns_made_for_a_window_are_not_moved(spark, tables_small):
+    for query in (q.next_event_counts, q.ordered_funnel_by_day):
+        plan = physical(query(spark, tables_small))
+        assert "_w0" in plan and "_w0" not in plan[plan.index("Exchange hashpartitioning(userId") :]
+
+
 def test_clicks_are_moved_once_for_the_funnel(spark, tables_small):
     plan = physical(q.ordered_funnel_by_day(spark, tables_small))
     moved = [line for line in plan.split("\n") if "Exchange hashpart" in line]
